@@ -19,3 +19,14 @@ def distinct_rows(df: DataFrame, table: str) -> DataFrame:
     if table in COPIED_TABLES:
         return df.dropDuplicates([PRIMARY_KEY[table]])
     return df
+
+
+def exact_distinct(df: DataFrame, table: str) -> DataFrame:
+    """One copy of every exact repeated row, comparing all columns.
+
+    Unlike :func:`distinct_rows` this keeps two rows that share an id but
+    differ elsewhere, so a repeated key is still visible to the key checks.
+    """
+    if table in COPIED_TABLES:
+        return df.distinct()
+    return df
