@@ -20,7 +20,9 @@ Deletions flow along the references: payments unblock orders, orders remove
 their lines and so unblock items and diners, items unblock restaurants, and
 a deleted restaurant takes its items with it.  Each step is a join and a
 ``min``/``max`` aggregate, so no key, however hot, is handled by one task,
-and no row passes through the driver.
+and no row passes through the driver.  Each per-key timeline is reused by
+several later steps, so it is checkpointed to the cluster's checkpoint folder
+once instead of being recomputed by every step that reads it.
 """
 
 from __future__ import annotations
@@ -83,7 +85,7 @@ def add_restaurants(tables: Tables, log: DataFrame) -> JobResult:
     req = log.filter(_action() == "add_restaurant").withColumn("reason", _restaurant_reason())
     ids = assign_ids(req.filter(F.col("reason").isNull()).select("seq"), "restaurant_id",
                      max_id(tables.restaurant, "restaurant_id") + 1)
-    outcomes = req.drop("restaurant_id").join(ids, "seq", "left")
+    outcomes = req.drop("restaurant_id").join(ids, "seq", "left").checkpoint()
     new = _new_restaurants(outcomes.filter(F.col("reason").isNull()))
     return JobResult(
         outcomes=outcomes.select("seq", "restaurant_id", "reason"),
@@ -100,7 +102,7 @@ def add_menu_items(tables: Tables, log: DataFrame) -> JobResult:
                *_item_value_checks(), (F.col("_known").isNull(), "unknown_restaurant"))))
     ids = assign_ids(req.filter(F.col("reason").isNull()).select("seq"), "item_id",
                      max_id(tables.menu_item, "item_id") + 1)
-    outcomes = req.join(ids, "seq", "left")
+    outcomes = req.join(ids, "seq", "left").checkpoint()
     new = _new_items(outcomes.filter(F.col("reason").isNull()))
     return JobResult(
         outcomes=outcomes.select("seq", "item_id", "reason"),
@@ -165,7 +167,7 @@ def delete_cascade(tables: Tables, log: DataFrame) -> JobResult:
                                               F.col("item_id").alias("_child"))).unionByName(
         _judge(req, "food_order", orders, tables.payment.select("order_id"),
                lines.select(F.col("order_id").alias("_parent"),
-                            F.col("order_detail_id").alias("_child"))))
+                            F.col("order_detail_id").alias("_child")))).checkpoint()
     gone_restaurants = _deleted_keys(outcomes, "restaurant", "restaurant_id")
     gone_orders = _deleted_keys(outcomes, "food_order", "order_id")
     new = tables.with_tables(
@@ -187,7 +189,7 @@ def delete_restrict(tables: Tables, log: DataFrame) -> JobResult:
         _judge(req, "diner", tables.diner, tables.food_order.select("customer_id"), None),
         _judge(req, "menu_item", tables.menu_item, tables.order_line.select("item_id"), None),
         _judge(req, "payment", tables.payment, None, None),
-    ])
+    ]).checkpoint()
     new = tables.with_tables(**{
         name: tables.get(name).join(_deleted_keys(outcomes, name, PRIMARY_KEY[name]),
                                     PRIMARY_KEY[name], "left_anti")
@@ -273,7 +275,7 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
     # Payments: never blocked.
     pay_keys = _keys(tables.payment.select(F.col("payment_id").alias("key_id")),
                      F.lit(BEFORE_LOG))
-    pay_deleted = _first_delete(del_req("payment"), pay_keys)
+    pay_deleted = _first_delete(del_req("payment"), pay_keys).checkpoint()
 
     # Orders: blocked until their last payment is deleted.
     order_block = _last_removal(
@@ -283,14 +285,14 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
                            F.col("deleted_at").alias("_removed_at")))
     order_keys = _keys(orders.select(F.col("order_id").alias("key_id")), F.lit(BEFORE_LOG),
                        order_block)
-    order_deleted = _first_delete(del_req("food_order"), order_keys)
+    order_deleted = _first_delete(del_req("food_order"), order_keys).checkpoint()
     order_removal = order_deleted.select(F.col("key_id").alias("_child_key"),
                                          F.col("deleted_at").alias("_removed_at"))
 
     # Stored items: blocked until every line naming them left with its order.
     item_block = _last_removal(
         lines.select(F.col("item_id").alias("_parent"), F.col("order_id").alias("_child_key")),
-        order_removal)
+        order_removal).checkpoint()
 
     # Restaurants: blocked until their stored items are unblocked.
     restaurant_block = (
@@ -303,12 +305,12 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
     adds_r = rows.filter(F.col("_act") == "add_restaurant").withColumn(
         "reason", _restaurant_reason())
     new_r = assign_ids(adds_r.filter(F.col("reason").isNull()).select("seq"), "new_id",
-                       max_id(tables.restaurant, "restaurant_id") + 1)
+                       max_id(tables.restaurant, "restaurant_id") + 1).checkpoint()
     restaurant_ids = tables.restaurant.select(
         F.col("restaurant_id").alias("key_id"), F.lit(BEFORE_LOG).alias("born")).unionByName(
         new_r.select(F.col("new_id").alias("key_id"), F.col("seq").alias("born")))
-    restaurant_keys = _keys(restaurant_ids, F.col("born"), restaurant_block)
-    restaurant_deleted = _first_delete(del_req("restaurant"), restaurant_keys)
+    restaurant_keys = _keys(restaurant_ids, F.col("born"), restaurant_block).checkpoint()
+    restaurant_deleted = _first_delete(del_req("restaurant"), restaurant_keys).checkpoint()
     restaurant_life = restaurant_keys.join(restaurant_deleted, "key_id", "left").select(
         F.col("key_id").alias("restaurant_id"), F.col("born").alias("_r_born"),
         F.col("deleted_at").alias("_r_deleted"))
@@ -318,9 +320,9 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
     exists = (F.col("_r_born").isNotNull() & (F.col("_r_born") < F.col("seq"))
               & (F.col("_r_deleted").isNull() | (F.col("_r_deleted") > F.col("seq"))))
     adds_i = adds_i.withColumn("reason", first_reason(
-        *_item_value_checks(), (~exists, "unknown_restaurant")))
+        *_item_value_checks(), (~exists, "unknown_restaurant"))).checkpoint()
     new_i = assign_ids(adds_i.filter(F.col("reason").isNull()).select("seq"), "new_id",
-                       max_id(tables.menu_item, "item_id") + 1)
+                       max_id(tables.menu_item, "item_id") + 1).checkpoint()
     item_ids = tables.menu_item.select(
         F.col("item_id").alias("key_id"), F.lit(BEFORE_LOG).alias("born"), "restaurant_id"
     ).unionByName(
@@ -329,8 +331,9 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
     item_killed = item_ids.join(restaurant_life.select("restaurant_id", "_r_deleted"),
                                 "restaurant_id", "left").select(
         "key_id", F.col("_r_deleted").alias("killed_at"))
-    item_keys = _keys(item_ids.select("key_id", "born"), F.col("born"), item_block, item_killed)
-    item_deleted = _first_delete(del_req("menu_item"), item_keys)
+    item_keys = _keys(item_ids.select("key_id", "born"), F.col("born"), item_block,
+                      item_killed).checkpoint()
+    item_deleted = _first_delete(del_req("menu_item"), item_keys).checkpoint()
 
     # Diners: blocked until their last order is deleted.
     diner_block = _last_removal(
@@ -338,7 +341,7 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
         order_removal)
     diner_keys = _keys(tables.diner.select(F.col("customer_id").alias("key_id")),
                        F.lit(BEFORE_LOG), diner_block)
-    diner_deleted = _first_delete(del_req("diner"), diner_keys)
+    diner_deleted = _first_delete(del_req("diner"), diner_keys).checkpoint()
 
     # Removed rows per successful delete.
     line_counts = (lines.filter(F.col("order_id").isNotNull()).groupBy("order_id")
@@ -385,7 +388,8 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
         F.lit(0).cast("long").alias("removed_rows"),
         F.when(F.col("_act") == "delete", "bad_target").otherwise("bad_action").alias("reason"))
     outcomes = reduce(DataFrame.unionByName, [
-        add_outcomes(adds_r, new_r), add_outcomes(adds_i, new_i), delete_outcomes, other])
+        add_outcomes(adds_r, new_r), add_outcomes(adds_i, new_i), delete_outcomes,
+        other]).checkpoint()
 
     # Final tables.
     def gone(deleted, key):

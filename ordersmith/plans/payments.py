@@ -78,7 +78,7 @@ def new_payments(requests: DataFrame, outcomes: DataFrame, as_of: datetime) -> D
 def record_payments(tables: Tables, requests: DataFrame, as_of: datetime) -> JobResult:
     """Decide every payment request and append the accepted payments."""
     start = max_id(tables.payment, "payment_id") + 1
-    outcomes = decide_payments(tables.food_order, tables.payment, requests, start)
+    outcomes = decide_payments(tables.food_order, tables.payment, requests, start).checkpoint()
     return JobResult(
         outcomes=outcomes,
         rejected=rejected_requests(requests, outcomes),

@@ -60,7 +60,7 @@ def decide_signups(diner: DataFrame, requests: DataFrame, start_id: int,
 def register_customers(tables: Tables, requests: DataFrame) -> JobResult:
     """Turn sign-up requests into new diners; reject known or repeated emails."""
     start = max_id(tables.diner, "customer_id") + 1
-    outcomes = decide_signups(tables.diner, requests, start).drop("_key")
+    outcomes = decide_signups(tables.diner, requests, start).drop("_key").checkpoint()
     new = requests.join(outcomes.filter(F.col("customer_id").isNotNull()), "seq").select(
         *DINER_COLUMNS)
     return JobResult(

@@ -137,62 +137,66 @@ def _keep_known(df: DataFrame, column: str, parent: DataFrame, parent_key: str)
     return df.join(parent.select(F.col(parent_key).alias(column)), column, "left_semi")
 
 
-def bootstrap(tables: Tables, quarantined: DataFrame) -> tuple[Tables, DataFrame]:
-    """Load the clean rows in dependency order and derive every amount.
+def bootstrap_database(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Load the clean rows in dependency order, derive every amount, count per table.
 
-    Returns the loaded tables and the rejected rows
-    (``table_name, row_key, reasons``).  A row is rejected when it is
-    quarantined, when a row it references was rejected, or when its order's
-    total does not fit.
+    A row is rejected when it is quarantined, when a row it references was
+    rejected, or when its order's total does not fit.  Each table is written
+    as soon as it is loaded and read back by the tables that reference it, so
+    every step starts from stored data instead of recomputing the steps
+    before it.  The loaded set is published after all six tables.
     """
+    tables = read_tables(spark, data_dir)
+    write_table(quarantine_reasons(tables), out_dir, "quarantine")
+    quarantined = spark.read.parquet(table_path(out_dir, "quarantine"))
     clean = clean_rows(tables, quarantined)
-    restaurant = clean.restaurant
-    menu_item = _keep_known(clean.menu_item, "restaurant_id", restaurant, "restaurant_id")
-    diner = clean.diner
-    orders = _keep_known(clean.food_order, "customer_id", diner, "customer_id")
-    lines = _keep_known(
-        _keep_known(clean.order_line, "order_id", orders, "order_id"),
-        "item_id", menu_item, "item_id")
-    priced = reprice_lines(lines, menu_item)
+    database = f"{out_dir}/database"
+    work = f"{out_dir}/_work"
+
+    def load(name: str, df: DataFrame, folder: str = database) -> DataFrame:
+        write_table(df, folder, name)
+        return read_table(spark, folder, name) if folder == database else spark.read.parquet(
+            table_path(folder, name))
+
+    restaurant = load("restaurant", clean.restaurant)
+    menu_item = load("menu_item", _keep_known(clean.menu_item, "restaurant_id", restaurant,
+                                              "restaurant_id"))
+    diner = load("diner", clean.diner)
+    orders = load("orders", _keep_known(clean.food_order, "customer_id", diner, "customer_id"),
+                  work)
+    lines = _keep_known(_keep_known(clean.order_line, "order_id", orders, "order_id"),
+                        "item_id", menu_item, "item_id")
+    priced = load("priced_lines", reprice_lines(lines, menu_item), work)
     totals = totals_from_lines(orders, priced.select("order_id", "subtotal", "overflow"))
-    fitting = totals.filter(~F.col("overflow")).select("order_id", "total_amount")
-    orders = with_totals(_keep_known(orders, "order_id", fitting, "order_id"), fitting)
-    lines = _keep_known(priced, "order_id", fitting, "order_id").select(*LINE_COLUMNS)
-    payment = (
-        _keep_known(clean.payment, "order_id", fitting, "order_id").drop("amount")
-        .join(fitting.withColumnRenamed("total_amount", "amount"), "order_id")
-        .select(*STORED_SCHEMAS["payment"].fieldNames())
-    )
-    loaded = Tables(restaurant=restaurant, menu_item=menu_item, diner=diner,
-                    food_order=orders, order_line=lines, payment=payment)
+    fitting = load("totals", totals.filter(~F.col("overflow")).select(
+        "order_id", "total_amount"), work)
+    load("food_order", with_totals(_keep_known(orders, "order_id", fitting, "order_id"), fitting))
+    load("order_line", _keep_known(priced, "order_id", fitting, "order_id").select(*LINE_COLUMNS))
+    # Payments copy their order's derived total, as a payment does when made.
+    load("payment", _keep_known(clean.payment, "order_id", fitting, "order_id").drop("amount")
+         .join(fitting.withColumnRenamed("total_amount", "amount"), "order_id")
+         .select(*STORED_SCHEMAS["payment"].fieldNames()))
+    publish(spark, database, list(STORED_TABLES))
+
+    written = read_tables(spark, database)
     rows = collapse(tables)
+    overflowed = totals.filter(F.col("overflow")).select(F.col("order_id").alias("row_key"))
     rejected = []
     for name in STORED_TABLES:
         key = PRIMARY_KEY[name]
         gone = rows.get(name).select(F.col(key).alias("row_key")).join(
-            loaded.get(name).select(F.col(key).alias("row_key")), "row_key", "left_anti")
+            written.get(name).select(F.col(key).alias("row_key")), "row_key", "left_anti")
         reasons = quarantined.filter(F.col("table_name") == name).select("row_key", "reasons")
-        rejected.append(
-            gone.join(reasons, "row_key", "left").select(
-                F.lit(name).alias("table_name"), "row_key",
-                F.coalesce("reasons", F.array(F.lit("rejected_reference"))).alias("reasons")))
-    return loaded, reduce(DataFrame.unionByName, rejected)
-
-
-def bootstrap_database(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the loaded set and the rejected rows; count both per table."""
-    tables = read_tables(spark, data_dir)
-    write_table(quarantine_reasons(tables), out_dir, "quarantine")
-    quarantined = spark.read.parquet(table_path(out_dir, "quarantine"))
-    loaded, rejected = bootstrap(tables, quarantined)
-    database = f"{out_dir}/database"
-    # Tables are written in load order; payments copy totals derived above.
-    for name in STORED_TABLES:
-        write_table(loaded.get(name), database, name)
-    publish(spark, database, list(STORED_TABLES))
-    write_table(rejected, out_dir, "rejected")
-    written = read_tables(spark, database)
+        fallback = F.array(F.lit("rejected_reference"))
+        if name == "food_order":
+            gone = gone.join(overflowed.withColumn("_overflow", F.lit(True)), "row_key", "left")
+            fallback = F.when(F.col("_overflow"), F.array(F.lit("overflow"))).otherwise(fallback)
+        rejected.append(gone.join(reasons, "row_key", "left").select(
+            F.lit(name).alias("table_name"), "row_key",
+            F.coalesce("reasons", fallback).alias("reasons")))
+    write_table(reduce(DataFrame.unionByName, rejected), out_dir, "rejected")
     rejected = spark.read.parquet(table_path(out_dir, "rejected"))
+
     tally = [written.get(name).select(F.lit(name).alias("table_name"),
                                       F.lit(1).alias("loaded"), F.lit(0).alias("rej"))
              for name in STORED_TABLES]
