@@ -113,7 +113,8 @@ def changed_lines(order_line: DataFrame, decided: DataFrame) -> DataFrame:
 
 def apply_line_changes(tables: Tables, changes: DataFrame) -> JobResult:
     """Apply the whole log; amounts are refreshed once, even if nothing applied."""
-    decided = decide_line_changes(tables, changes, max_id(tables.order_line, "order_detail_id") + 1)
+    decided = decide_line_changes(
+        tables, changes, max_id(tables.order_line, "order_detail_id") + 1).checkpoint()
     return apply_decided(tables, changes, decided)
 
 

@@ -56,8 +56,8 @@ def decide_orders(diner: DataFrame, menu_item: DataFrame, requests: DataFrame,
     """The verdict on every request.
 
     Returns ``seq, order_id, message, reason`` plus the request's
-    ``customer_id`` and ``_first_line``, the first of the consecutive line ids
-    reserved for an accepted order.  First reason wins: ``unknown_customer``,
+    ``customer_id``, and for an accepted order ``_first_line``, the first of
+    the consecutive line ids reserved for it, and ``_lines``, their number.  First reason wins: ``unknown_customer``,
     ``bad_token``, ``bad_quantity``, ``unknown_item``, ``overflow`` (a line or
     the order's total beyond DECIMAL(10,2)).
     """
@@ -91,6 +91,7 @@ def decide_orders(diner: DataFrame, menu_item: DataFrame, requests: DataFrame,
         "seq", "order_id",
         F.when(F.col("order_id").isNotNull(), F.lit(ORDER_PLACED_MESSAGE)).alias("message"),
         "reason", "customer_id", "_first_line",
+        F.coalesce(F.col("_lines"), F.lit(0)).alias("_lines"),
     )
 
 
@@ -137,7 +138,8 @@ def id_starts(tables: Tables) -> tuple[int, int]:
 def place_orders(tables: Tables, requests: DataFrame, as_of: datetime) -> JobResult:
     """Decide every order request and append the accepted orders with their lines."""
     order_start, line_start = id_starts(tables)
-    decided = decide_orders(tables.diner, tables.menu_item, requests, order_start, line_start)
+    decided = decide_orders(tables.diner, tables.menu_item, requests, order_start,
+                            line_start).checkpoint()
     return apply_order_outcomes(tables, requests, decided, as_of)
 
 
