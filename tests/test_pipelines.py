@@ -1,3 +1,4 @@
+from collections import Counter
 from decimal import Decimal as D
 
 import pytest
@@ -58,11 +59,11 @@ def test_restarted_place_orders_equals_one_run(spark, odd, tmp_path, stops):
         with pytest.raises(resumable.Stopped):
             resumable.restart_place_orders(spark, odd, out, chunk_rows=700, max_chunks=n)
     again = resumable.restart_place_orders(spark, odd, out, chunk_rows=700)
-    assert sorted(again.collect()) == sorted(one.collect())
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, one.collect()))
     a = read_published(spark, str(tmp_path / "one" / "tables"))
     b = read_published(spark, f"{out}/final/tables")
     for name in ("food_order", "order_line"):
-        assert sorted(a.get(name).collect()) == sorted(b.get(name).collect())
+        assert Counter(map(tuple, a.get(name).collect())) == Counter(map(tuple, b.get(name).collect()))
 
 
 def test_restarted_line_changes_equals_one_run(spark, odd, tmp_path):
@@ -73,8 +74,8 @@ def test_restarted_line_changes_equals_one_run(spark, odd, tmp_path):
     with pytest.raises(resumable.Stopped):
         resumable.restart_line_changes(spark, odd, out, chunk_rows=300, max_chunks=3)
     again = resumable.restart_line_changes(spark, odd, out, chunk_rows=300)
-    assert sorted(again.collect()) == sorted(one.collect())
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, one.collect()))
     a = read_published(spark, str(tmp_path / "one" / "tables"))
     b = read_published(spark, f"{out}/final/tables")
     for name in ("food_order", "order_line"):
-        assert sorted(a.get(name).collect()) == sorted(b.get(name).collect())
+        assert Counter(map(tuple, a.get(name).collect())) == Counter(map(tuple, b.get(name).collect()))
