@@ -23,16 +23,19 @@ def write_refreshed(tables: Tables, folder: str) -> Tables:
     spark = tables.spark
     lines = pricing.reprice_lines(tables.order_line, tables.menu_item).persist(
         StorageLevel.MEMORY_AND_DISK)
+    paths = {}
     try:
         for name in ("restaurant", "menu_item", "diner", "payment"):
-            write_table(tables.get(name), folder, name)
-        write_table(lines.select(*pricing.LINE_COLUMNS), folder, "order_line")
+            paths[name] = tables.stored_path(name) or write_table(tables.get(name), folder, name)
+        paths["order_line"] = write_table(lines.select(*pricing.LINE_COLUMNS), folder,
+                                          "order_line")
         totals = pricing.totals_from_lines(
             tables.food_order, lines.select("order_id", "subtotal", "overflow"))
-        write_table(pricing.with_totals(tables.food_order, totals), folder, "food_order")
+        paths["food_order"] = write_table(pricing.with_totals(tables.food_order, totals),
+                                          folder, "food_order")
     finally:
         lines.unpersist()
-    publish(spark, folder, list(STORED_TABLES))
+    publish(spark, folder, list(STORED_TABLES), paths)
     return read_tables(spark, folder)
 
 

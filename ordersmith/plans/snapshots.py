@@ -34,7 +34,7 @@ def load_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     mistyped column fails the job before anything is written.
     """
     tables = read_tables(spark, data_dir)
-    write_tables(tables, out_dir)
+    write_tables(tables, out_dir, copy_all=True)
     written = read_tables(spark, out_dir)
     counts = [
         written.get(name).agg(F.count(F.lit(1)).alias("row_count"))

@@ -4,12 +4,17 @@ A table set lives in one folder, one Parquet dataset per table named
 ``<table>.parquet``.  A set written by this package is *published* by a small
 manifest written after all of its tables; readers that need a consistent set
 use :func:`read_published`, which refuses a folder without a manifest.
+
+The manifest names the path of every table.  A job that changes only some
+tables writes those and lets the manifest point at the unchanged ones where
+they already are, so a set costs only the tables that changed; stored
+snapshots are immutable, so a referenced table never changes under it.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -26,7 +31,11 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Tables:
-    """The six stored tables of one database state."""
+    """The six stored tables of one database state.
+
+    ``paths`` records, for tables still exactly as read, where they are
+    stored; replacing a table drops its entry.
+    """
 
     restaurant: DataFrame
     menu_item: DataFrame
@@ -34,15 +43,20 @@ class Tables:
     food_order: DataFrame
     order_line: DataFrame
     payment: DataFrame
+    paths: tuple = ()
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def with_tables(self, **changes: DataFrame) -> "Tables":
-        return replace(self, **changes)
+        kept = tuple((n, p) for n, p in self.paths if n not in changes)
+        return replace(self, paths=kept, **changes)
+
+    def stored_path(self, name: str) -> str | None:
+        return dict(self.paths).get(name)
 
     def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, getattr(self, name)) for name in STORED_TABLES]
 
     @property
     def spark(self) -> SparkSession:
@@ -85,8 +99,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
-    """Read the six stored tables of a folder, each under its declared schema."""
-    return Tables(**{name: read_table(spark, folder, name) for name in STORED_TABLES})
+    """Read the six stored tables of a folder, each under its declared schema.
+
+    A published set is read through its manifest, so tables it references
+    elsewhere are found.
+    """
+    paths = manifest_paths(spark, folder) or {n: table_path(folder, n) for n in STORED_TABLES}
+    return Tables(
+        **{n: conform(spark.read.parquet(paths[n]), STORED_SCHEMAS[n], n) for n in STORED_TABLES},
+        paths=tuple((n, paths[n]) for n in STORED_TABLES),
+    )
 
 
 def read_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,32 +122,46 @@ def write_table(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def write_tables(tables: Tables, folder: str) -> str:
-    """Write all six tables into ``folder``, then publish it with a manifest.
+def write_tables(tables: Tables, folder: str, copy_all: bool = False) -> str:
+    """Write the set into ``folder``, then publish it with a manifest.
 
-    The manifest is written only after every table has been committed, so a
-    reader of :func:`read_published` sees the whole set or nothing.
+    Tables still stored unchanged elsewhere are referenced, not copied,
+    unless ``copy_all``.  The manifest is written only after every table has
+    been committed, so a reader sees the whole set or nothing.
     """
     spark = tables.spark
+    paths = {}
     for name, df in tables.items():
-        write_table(df.select(*STORED_SCHEMAS[name].fieldNames()), folder, name)
-    publish(spark, folder, list(STORED_TABLES))
+        kept = None if copy_all else tables.stored_path(name)
+        if kept is not None:
+            paths[name] = kept
+        else:
+            paths[name] = write_table(df.select(*STORED_SCHEMAS[name].fieldNames()), folder, name)
+    publish(spark, folder, list(STORED_TABLES), paths)
     return folder
 
 
-def publish(spark: SparkSession, folder: str, names: list[str]) -> None:
-    rows = [(name, table_path(folder, name)) for name in names]
+def publish(spark: SparkSession, folder: str, names: list[str],
+            paths: dict[str, str] | None = None) -> None:
+    """Write the manifest naming where each table of the set is stored."""
+    paths = paths or {}
+    rows = [(name, paths.get(name, table_path(folder, name))) for name in names]
     (spark.createDataFrame(rows, "table_name string, path string")
      .coalesce(1).write.mode("overwrite").json(f"{folder.rstrip('/')}/{MANIFEST}"))
 
 
-def is_published(spark: SparkSession, folder: str) -> bool:
+def manifest_paths(spark: SparkSession, folder: str) -> dict[str, str] | None:
+    """Table paths of a published set, or None for a plain folder."""
     try:
-        spark.read.schema("table_name string, path string").json(
-            f"{folder.rstrip('/')}/{MANIFEST}").limit(1).collect()
+        rows = spark.read.schema("table_name string, path string").json(
+            f"{folder.rstrip('/')}/{MANIFEST}").collect()
     except AnalysisException:
-        return False
-    return True
+        return None
+    return {r.table_name: r.path for r in rows} or None
+
+
+def is_published(spark: SparkSession, folder: str) -> bool:
+    return manifest_paths(spark, folder) is not None
 
 
 def read_published(spark: SparkSession, folder: str) -> Tables:
