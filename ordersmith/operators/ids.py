@@ -8,6 +8,11 @@ non-empty bucket) whose running sum gives each bucket's offset, and a
 ``row_number`` inside each bucket finishes the numbering.  The result is a
 pure function of the rows, so it is the same under any partitioning, and a
 recomputed task produces the same ids.
+
+The offset table has one row per non-empty bucket (about N / 2**20 rows for
+a dense log of N rows).  It is joined back on the bucket, and adaptive
+execution turns that join into a broadcast from the table's measured size,
+so no size is guessed.
 """
 
 from __future__ import annotations
@@ -16,8 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_BITS = 20
-# Above this many buckets the offset table is joined instead of broadcast.
-BROADCAST_BUCKETS = 2_000_000
 
 
 def _bucketed(rows: DataFrame, order_col: str, bits: int) -> DataFrame:
@@ -33,20 +36,6 @@ def _offsets(bucketed: DataFrame, weight: Column) -> DataFrame:
     )
 
 
-def _attach(bucketed: DataFrame, offsets: DataFrame, max_buckets: int | None) -> DataFrame:
-    if max_buckets is not None and max_buckets <= BROADCAST_BUCKETS:
-        offsets = F.broadcast(offsets)
-    return bucketed.join(offsets, "_bucket")
-
-
-def _bucket_bound(rows: DataFrame, order_col: str, bits: int) -> int | None:
-    """Upper bound on the number of buckets, from the range of ``order_col``."""
-    lo, hi = rows.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        return 0
-    return (hi >> bits) - (lo >> bits) + 1
-
-
 def assign_ids(
     rows: DataFrame,
     id_col: str,
@@ -83,8 +72,7 @@ def assign_id_ranges(
     offsets = _offsets(b, F.col("_w"))
     within = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
-    bound = _bucket_bound(rows, order_col, bits)
-    out = _attach(b, offsets, bound).withColumn(
+    out = b.join(offsets, "_bucket").withColumn(
         id_col,
         start_col + F.col("_offset") + F.coalesce(F.sum("_w").over(within), F.lit(0)).cast("long"),
     )

@@ -179,6 +179,39 @@ def approx_daily_active_diners(t: Tables, lg_k: int = SKETCH_LG_K) -> DataFrame:
     )
 
 
+def category_sales(t: Tables) -> DataFrame:
+    """Per menu category (case and trailing spaces ignored): items sold, lines, units, amount.
+
+    Lines are priced at current menu prices; a NULL category is its own
+    group; overflowing lines are counted apart and left out of the amount.
+    """
+    lines = distinct_rows(t.order_line, "order_line")
+    items = t.menu_item.select("item_id", text_key("category").alias("category"), "price")
+    amount = line_amount("quantity", "price")
+    priced = lines.join(items, "item_id").select(
+        "category", "item_id", "order_detail_id", "quantity",
+        to_money(amount).alias("subtotal"), money_overflows(amount).alias("overflow"))
+    return priced.groupBy("category").agg(
+        F.countDistinct("item_id").alias("items"),
+        F.count("order_detail_id").alias("lines"),
+        F.sum("quantity").cast("long").alias("units"),
+        F.sum("subtotal").cast(MONEY_SUM).alias("amount"),
+        F.count(F.when(F.col("overflow"), 1)).alias("overflow_lines"),
+    )
+
+
+def payment_method_mix(t: Tables) -> DataFrame:
+    """Payments per month, method and status (labels compared on case and trailing spaces)."""
+    return (
+        t.payment.groupBy(
+            F.trunc(F.to_date("payment_date"), "month").alias("month"),
+            text_key("payment_method").alias("payment_method"),
+            text_key("payment_status").alias("payment_status"))
+        .agg(F.count(F.lit(1)).alias("payments"),
+             F.sum("amount").cast(MONEY_SUM).alias("amount"))
+    )
+
+
 def _job(report):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return report(read_tables(spark, data_dir))
@@ -197,6 +230,8 @@ run_diner_order_stats = _job(diner_order_stats)
 run_daily_order_totals = _job(daily_order_totals)
 run_approx_distinct_diners_per_restaurant = _job(approx_distinct_diners_per_restaurant)
 run_approx_daily_active_diners = _job(approx_daily_active_diners)
+run_category_sales = _job(category_sales)
+run_payment_method_mix = _job(payment_method_mix)
 
 
 # Reference SQL (DuckDB).
@@ -290,6 +325,26 @@ JOIN current_totals t ON t.order_id = o.order_id
 GROUP BY CAST(o.order_date AS DATE)
 """
 
+CATEGORY_SALES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_line),
+x AS (SELECT lower(rtrim(m.category)) AS category, m.item_id, l.order_detail_id, l.quantity,
+             CAST(l.quantity AS DECIMAL(10,0)) * m.price AS amount
+      FROM l JOIN menu_item m ON l.item_id = m.item_id)
+SELECT category, count(DISTINCT item_id) AS items, count(DISTINCT order_detail_id) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(CASE WHEN abs(amount) <= 99999999.99 THEN amount END) AS DECIMAL(20,2)) AS amount,
+       count(*) FILTER (WHERE abs(amount) > 99999999.99) AS overflow_lines
+FROM x GROUP BY category
+"""
+
+PAYMENT_METHOD_MIX_SQL = """
+SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month,
+       lower(rtrim(payment_method)) AS payment_method,
+       lower(rtrim(payment_status)) AS payment_status,
+       count(*) AS payments, CAST(sum(amount) AS DECIMAL(20,2)) AS amount
+FROM payment GROUP BY ALL
+"""
+
 # Exact counts the sketches estimate.
 EXACT_DISTINCT_DINERS_PER_RESTAURANT_SQL = """
 SELECT m.restaurant_id, CAST(count(DISTINCT o.customer_id) AS DOUBLE) AS distinct_diners

@@ -7,6 +7,7 @@ from conftest import assert_same_rows, duck
 EXACT = [
     "payment_reconciliation", "stale_total_audit", "unpaid_orders", "restaurant_sales",
     "item_popularity", "top_items_per_restaurant", "diner_order_stats", "daily_order_totals",
+    "category_sales", "payment_method_mix",
 ]
 
 
