@@ -21,8 +21,9 @@ their lines and so unblock items and diners, items unblock restaurants, and
 a deleted restaurant takes its items with it.  Each step is a join and a
 ``min``/``max`` aggregate, so no key, however hot, is handled by one task,
 and no row passes through the driver.  Each per-key timeline is reused by
-several later steps, so it is checkpointed to the cluster's checkpoint folder
-once instead of being recomputed by every step that reads it.
+several later steps, so it is written once to the cluster's shared work
+folder and read back, instead of being recomputed by every step that reads
+it.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ from ordersmith.operators.dedup import distinct_rows
 from ordersmith.operators.ids import assign_ids, max_id
 from ordersmith.plans.common import JobResult, rejected_requests, write_result
 from ordersmith.schema import LENGTH_LIMITS, MONEY, PRIMARY_KEY, STORED_SCHEMAS
-from ordersmith.sources.snapshot import Tables, new_work_folder, read_log, read_tables
+from ordersmith.sources.snapshot import Tables, materialized, new_work_folder, read_log, read_tables
 
 BEFORE_LOG = -(2 ** 63)   # the time of stored rows: before every seq
 NEVER = 2 ** 63 - 1       # a time after every seq
@@ -85,7 +86,7 @@ def add_restaurants(tables: Tables, log: DataFrame) -> JobResult:
     req = log.filter(_action() == "add_restaurant").withColumn("reason", _restaurant_reason())
     ids = assign_ids(req.filter(F.col("reason").isNull()).select("seq"), "restaurant_id",
                      max_id(tables.restaurant, "restaurant_id") + 1)
-    outcomes = req.drop("restaurant_id").join(ids, "seq", "left").checkpoint()
+    outcomes = req.drop("restaurant_id").join(ids, "seq", "left").transform(materialized)
     new = _new_restaurants(outcomes.filter(F.col("reason").isNull()))
     return JobResult(
         outcomes=outcomes.select("seq", "restaurant_id", "reason"),
@@ -102,7 +103,7 @@ def add_menu_items(tables: Tables, log: DataFrame) -> JobResult:
                *_item_value_checks(), (F.col("_known").isNull(), "unknown_restaurant"))))
     ids = assign_ids(req.filter(F.col("reason").isNull()).select("seq"), "item_id",
                      max_id(tables.menu_item, "item_id") + 1)
-    outcomes = req.join(ids, "seq", "left").checkpoint()
+    outcomes = req.join(ids, "seq", "left").transform(materialized)
     new = _new_items(outcomes.filter(F.col("reason").isNull()))
     return JobResult(
         outcomes=outcomes.select("seq", "item_id", "reason"),
@@ -167,7 +168,7 @@ def delete_cascade(tables: Tables, log: DataFrame) -> JobResult:
                                               F.col("item_id").alias("_child"))).unionByName(
         _judge(req, "food_order", orders, tables.payment.select("order_id"),
                lines.select(F.col("order_id").alias("_parent"),
-                            F.col("order_detail_id").alias("_child")))).checkpoint()
+                            F.col("order_detail_id").alias("_child")))).transform(materialized)
     gone_restaurants = _deleted_keys(outcomes, "restaurant", "restaurant_id")
     gone_orders = _deleted_keys(outcomes, "food_order", "order_id")
     new = tables.with_tables(
@@ -189,7 +190,7 @@ def delete_restrict(tables: Tables, log: DataFrame) -> JobResult:
         _judge(req, "diner", tables.diner, tables.food_order.select("customer_id"), None),
         _judge(req, "menu_item", tables.menu_item, tables.order_line.select("item_id"), None),
         _judge(req, "payment", tables.payment, None, None),
-    ]).checkpoint()
+    ]).transform(materialized)
     new = tables.with_tables(**{
         name: tables.get(name).join(_deleted_keys(outcomes, name, PRIMARY_KEY[name]),
                                     PRIMARY_KEY[name], "left_anti")
@@ -275,7 +276,7 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
     # Payments: never blocked.
     pay_keys = _keys(tables.payment.select(F.col("payment_id").alias("key_id")),
                      F.lit(BEFORE_LOG))
-    pay_deleted = _first_delete(del_req("payment"), pay_keys).checkpoint()
+    pay_deleted = _first_delete(del_req("payment"), pay_keys).transform(materialized)
 
     # Orders: blocked until their last payment is deleted.
     order_block = _last_removal(
@@ -285,14 +286,14 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
                            F.col("deleted_at").alias("_removed_at")))
     order_keys = _keys(orders.select(F.col("order_id").alias("key_id")), F.lit(BEFORE_LOG),
                        order_block)
-    order_deleted = _first_delete(del_req("food_order"), order_keys).checkpoint()
+    order_deleted = _first_delete(del_req("food_order"), order_keys).transform(materialized)
     order_removal = order_deleted.select(F.col("key_id").alias("_child_key"),
                                          F.col("deleted_at").alias("_removed_at"))
 
     # Stored items: blocked until every line naming them left with its order.
     item_block = _last_removal(
         lines.select(F.col("item_id").alias("_parent"), F.col("order_id").alias("_child_key")),
-        order_removal).checkpoint()
+        order_removal).transform(materialized)
 
     # Restaurants: blocked until their stored items are unblocked.
     restaurant_block = (
@@ -305,12 +306,12 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
     adds_r = rows.filter(F.col("_act") == "add_restaurant").withColumn(
         "reason", _restaurant_reason())
     new_r = assign_ids(adds_r.filter(F.col("reason").isNull()).select("seq"), "new_id",
-                       max_id(tables.restaurant, "restaurant_id") + 1).checkpoint()
+                       max_id(tables.restaurant, "restaurant_id") + 1).transform(materialized)
     restaurant_ids = tables.restaurant.select(
         F.col("restaurant_id").alias("key_id"), F.lit(BEFORE_LOG).alias("born")).unionByName(
         new_r.select(F.col("new_id").alias("key_id"), F.col("seq").alias("born")))
-    restaurant_keys = _keys(restaurant_ids, F.col("born"), restaurant_block).checkpoint()
-    restaurant_deleted = _first_delete(del_req("restaurant"), restaurant_keys).checkpoint()
+    restaurant_keys = _keys(restaurant_ids, F.col("born"), restaurant_block).transform(materialized)
+    restaurant_deleted = _first_delete(del_req("restaurant"), restaurant_keys).transform(materialized)
     restaurant_life = restaurant_keys.join(restaurant_deleted, "key_id", "left").select(
         F.col("key_id").alias("restaurant_id"), F.col("born").alias("_r_born"),
         F.col("deleted_at").alias("_r_deleted"))
@@ -320,9 +321,9 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
     exists = (F.col("_r_born").isNotNull() & (F.col("_r_born") < F.col("seq"))
               & (F.col("_r_deleted").isNull() | (F.col("_r_deleted") > F.col("seq"))))
     adds_i = adds_i.withColumn("reason", first_reason(
-        *_item_value_checks(), (~exists, "unknown_restaurant"))).checkpoint()
+        *_item_value_checks(), (~exists, "unknown_restaurant"))).transform(materialized)
     new_i = assign_ids(adds_i.filter(F.col("reason").isNull()).select("seq"), "new_id",
-                       max_id(tables.menu_item, "item_id") + 1).checkpoint()
+                       max_id(tables.menu_item, "item_id") + 1).transform(materialized)
     item_ids = tables.menu_item.select(
         F.col("item_id").alias("key_id"), F.lit(BEFORE_LOG).alias("born"), "restaurant_id"
     ).unionByName(
@@ -332,8 +333,8 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
                                 "restaurant_id", "left").select(
         "key_id", F.col("_r_deleted").alias("killed_at"))
     item_keys = _keys(item_ids.select("key_id", "born"), F.col("born"), item_block,
-                      item_killed).checkpoint()
-    item_deleted = _first_delete(del_req("menu_item"), item_keys).checkpoint()
+                      item_killed).transform(materialized)
+    item_deleted = _first_delete(del_req("menu_item"), item_keys).transform(materialized)
 
     # Diners: blocked until their last order is deleted.
     diner_block = _last_removal(
@@ -341,7 +342,7 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
         order_removal)
     diner_keys = _keys(tables.diner.select(F.col("customer_id").alias("key_id")),
                        F.lit(BEFORE_LOG), diner_block)
-    diner_deleted = _first_delete(del_req("diner"), diner_keys).checkpoint()
+    diner_deleted = _first_delete(del_req("diner"), diner_keys).transform(materialized)
 
     # Removed rows per successful delete.
     line_counts = (lines.filter(F.col("order_id").isNotNull()).groupBy("order_id")
@@ -389,7 +390,7 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
         F.when(F.col("_act") == "delete", "bad_target").otherwise("bad_action").alias("reason"))
     outcomes = reduce(DataFrame.unionByName, [
         add_outcomes(adds_r, new_r), add_outcomes(adds_i, new_i), delete_outcomes,
-        other]).checkpoint()
+        other]).transform(materialized)
 
     # Final tables.
     def gone(deleted, key):

@@ -20,7 +20,7 @@ from ordersmith.operators.dedup import distinct_rows
 from ordersmith.operators.ids import assign_ids, max_id
 from ordersmith.plans.common import JobResult, rejected_requests, write_result
 from ordersmith.operators.pricing import LINE_COLUMNS
-from ordersmith.sources.snapshot import Tables, new_work_folder, read_log, read_tables
+from ordersmith.sources.snapshot import Tables, materialized, new_work_folder, read_log, read_tables
 
 OPS = ("insert", "update", "delete")
 OUTCOME_COLUMNS = ("seq", "order_detail_id", "reason")
@@ -114,7 +114,7 @@ def changed_lines(order_line: DataFrame, decided: DataFrame) -> DataFrame:
 def apply_line_changes(tables: Tables, changes: DataFrame) -> JobResult:
     """Apply the whole log; amounts are refreshed once, even if nothing applied."""
     decided = decide_line_changes(
-        tables, changes, max_id(tables.order_line, "order_detail_id") + 1).checkpoint()
+        tables, changes, max_id(tables.order_line, "order_detail_id") + 1).transform(materialized)
     return apply_decided(tables, changes, decided)
 
 

@@ -24,7 +24,7 @@ from ordersmith.operators.ids import assign_id_ranges, assign_ids, max_id
 from ordersmith.operators.requests import latest_arrival, parse_order_lines, timestamp_literal
 from ordersmith.plans.common import JobResult, rejected_requests, write_result
 from ordersmith.schema import ORDER_PLACED_MESSAGE, STORED_SCHEMAS
-from ordersmith.sources.snapshot import Tables, new_work_folder, read_log, read_tables
+from ordersmith.sources.snapshot import Tables, materialized, new_work_folder, read_log, read_tables
 
 OUTCOME_COLUMNS = ("seq", "order_id", "message", "reason")
 REASONS = ("unknown_customer", "bad_token", "bad_quantity", "unknown_item", "overflow")
@@ -139,7 +139,7 @@ def place_orders(tables: Tables, requests: DataFrame, as_of: datetime) -> JobRes
     """Decide every order request and append the accepted orders with their lines."""
     order_start, line_start = id_starts(tables)
     decided = decide_orders(tables.diner, tables.menu_item, requests, order_start,
-                            line_start).checkpoint()
+                            line_start).transform(materialized)
     return apply_order_outcomes(tables, requests, decided, as_of)
 
 

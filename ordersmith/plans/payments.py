@@ -19,7 +19,7 @@ from ordersmith.operators.ids import assign_ids, max_id
 from ordersmith.operators.requests import apply_defaults, latest_arrival
 from ordersmith.plans.common import JobResult, rejected_requests, write_result
 from ordersmith.schema import PAYMENT_METHODS, PAYMENT_STATUSES, STORED_SCHEMAS
-from ordersmith.sources.snapshot import Tables, new_work_folder, read_log, read_tables
+from ordersmith.sources.snapshot import Tables, materialized, new_work_folder, read_log, read_tables
 
 PAYMENT_COLUMNS = STORED_SCHEMAS["payment"].fieldNames()
 OUTCOME_COLUMNS = ("seq", "payment_id", "amount", "reason")
@@ -78,7 +78,7 @@ def new_payments(requests: DataFrame, outcomes: DataFrame, as_of: datetime) -> D
 def record_payments(tables: Tables, requests: DataFrame, as_of: datetime) -> JobResult:
     """Decide every payment request and append the accepted payments."""
     start = max_id(tables.payment, "payment_id") + 1
-    outcomes = decide_payments(tables.food_order, tables.payment, requests, start).checkpoint()
+    outcomes = decide_payments(tables.food_order, tables.payment, requests, start).transform(materialized)
     return JobResult(
         outcomes=outcomes,
         rejected=rejected_requests(requests, outcomes),

@@ -14,7 +14,7 @@ from ordersmith.functions import first_reason, text_key, too_long
 from ordersmith.operators.ids import assign_ids, max_id
 from ordersmith.plans.common import JobResult, rejected_requests, write_result
 from ordersmith.schema import LENGTH_LIMITS, STORED_SCHEMAS
-from ordersmith.sources.snapshot import Tables, new_work_folder, read_log, read_tables
+from ordersmith.sources.snapshot import Tables, materialized, new_work_folder, read_log, read_tables
 
 DINER_COLUMNS = STORED_SCHEMAS["diner"].fieldNames()
 OUTCOME_COLUMNS = ("seq", "customer_id", "reason")
@@ -60,7 +60,7 @@ def decide_signups(diner: DataFrame, requests: DataFrame, start_id: int,
 def register_customers(tables: Tables, requests: DataFrame) -> JobResult:
     """Turn sign-up requests into new diners; reject known or repeated emails."""
     start = max_id(tables.diner, "customer_id") + 1
-    outcomes = decide_signups(tables.diner, requests, start).drop("_key").checkpoint()
+    outcomes = decide_signups(tables.diner, requests, start).drop("_key").transform(materialized)
     new = requests.join(outcomes.filter(F.col("customer_id").isNotNull()), "seq").select(
         *DINER_COLUMNS)
     return JobResult(

@@ -191,3 +191,15 @@ def work_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:16]}"
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to a fresh folder under the work root and read back.
+
+    This cuts the lineage like a reliable checkpoint, so later steps and
+    recomputed tasks start from stored rows, but computes the plan only once
+    (an eager checkpoint runs it a second time to write its files).
+    """
+    path = new_work_folder(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
