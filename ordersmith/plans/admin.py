@@ -20,7 +20,7 @@ Deletions flow along the references: payments unblock orders, orders remove
 their lines and so unblock items and diners, items unblock restaurants, and
 a deleted restaurant takes its items with it.  Each step is a join and a
 ``min``/``max`` aggregate, so no key, however hot, is handled by one task,
-and no row passes through the driver.  Each per-key timeline is reused by
+and no row passes through the Spark driver.  Each per-key timeline is reused by
 several later steps, so it is written once to the cluster's shared work
 folder and read back, instead of being recomputed by every step that reads
 it.
@@ -37,7 +37,7 @@ from ordersmith.functions import first_reason, money_overflows, text_key, too_lo
 from ordersmith.operators.dedup import distinct_rows
 from ordersmith.operators.ids import assign_ids, max_id
 from ordersmith.plans.common import JobResult, rejected_requests, write_result
-from ordersmith.schema import LENGTH_LIMITS, MONEY, PRIMARY_KEY, STORED_SCHEMAS
+from ordersmith.schema import LENGTH_LIMITS, MONEY, PRIMARY_KEY
 from ordersmith.sources.snapshot import Tables, materialized, new_work_folder, read_log, read_tables
 
 BEFORE_LOG = -(2 ** 63)   # the time of stored rows: before every seq

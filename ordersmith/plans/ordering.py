@@ -23,7 +23,7 @@ from ordersmith.functions import any_true, first_reason, line_amount, money_over
 from ordersmith.operators.ids import assign_id_ranges, assign_ids, max_id
 from ordersmith.operators.requests import latest_arrival, parse_order_lines, timestamp_literal
 from ordersmith.plans.common import JobResult, rejected_requests, write_result
-from ordersmith.schema import ORDER_PLACED_MESSAGE, STORED_SCHEMAS
+from ordersmith.schema import ORDER_PLACED_MESSAGE
 from ordersmith.sources.snapshot import Tables, materialized, new_work_folder, read_log, read_tables
 
 OUTCOME_COLUMNS = ("seq", "order_id", "message", "reason")

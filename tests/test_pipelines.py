@@ -2,10 +2,9 @@ from collections import Counter
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordersmith.plans import line_changes, nightly, ordering, resumable
-from ordersmith.sources.snapshot import read_published, read_tables, write_tables
+from ordersmith.sources.snapshot import read_published, write_tables
 
 from conftest import assert_same_rows
 from seed import AS_OF, log, seed_tables

@@ -1,12 +1,11 @@
 import os
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from ordersmith.operators.ids import assign_ids
 from ordersmith.plans import line_changes, ordering, payments, signups
-from ordersmith.sources.snapshot import read_log, read_published, read_tables
+from ordersmith.sources.snapshot import read_log, read_published
 from ordersmith.streaming import jobs
 
 
