@@ -157,7 +157,11 @@ def _deleted_keys(outcomes: DataFrame, target: str, key: str) -> DataFrame:
 
 def delete_cascade(tables: Tables, log: DataFrame) -> JobResult:
     """Delete restaurants with their items, and orders with their lines, unless referenced."""
-    req = delete_requests(log, CASCADE_TARGETS)
+    return cascade_deletes(tables, delete_requests(log, CASCADE_TARGETS))
+
+
+def cascade_deletes(tables: Tables, req: DataFrame) -> JobResult:
+    """Judge ``(target, key_id)`` deletes of restaurants and orders together and apply them."""
     lines = distinct_rows(tables.order_line, "order_line")
     orders = distinct_rows(tables.food_order, "food_order")
     ordered_items = lines.select("item_id").filter(F.col("item_id").isNotNull()).distinct()
@@ -179,13 +183,17 @@ def delete_cascade(tables: Tables, log: DataFrame) -> JobResult:
     )
     lines_removed = outcomes.filter(
         (F.col("target") == "food_order") & (F.col("removed_rows") > 1)).limit(1).count() > 0
-    return JobResult(outcomes, log.limit(0).withColumn("reason", F.lit(None).cast("string")),
+    return JobResult(outcomes, req.limit(0).withColumn("reason", F.lit(None).cast("string")),
                      new, refresh=lines_removed)
 
 
 def delete_restrict(tables: Tables, log: DataFrame) -> JobResult:
     """Delete diners, menu items and payments that nothing references."""
-    req = delete_requests(log, RESTRICT_TARGETS)
+    return restrict_deletes(tables, delete_requests(log, RESTRICT_TARGETS))
+
+
+def restrict_deletes(tables: Tables, req: DataFrame) -> JobResult:
+    """Judge ``(target, key_id)`` deletes of diners, items and payments together and apply them."""
     outcomes = reduce(DataFrame.unionByName, [
         _judge(req, "diner", tables.diner, tables.food_order.select("customer_id"), None),
         _judge(req, "menu_item", tables.menu_item, tables.order_line.select("item_id"), None),
@@ -196,10 +204,26 @@ def delete_restrict(tables: Tables, log: DataFrame) -> JobResult:
                                     PRIMARY_KEY[name], "left_anti")
         for name in RESTRICT_TARGETS
     })
-    return JobResult(outcomes, log.limit(0).withColumn("reason", F.lit(None).cast("string")),
+    return JobResult(outcomes, req.limit(0).withColumn("reason", F.lit(None).cast("string")),
                      new)
 
 
+def delete_keys(tables: Tables, table: str, keys: DataFrame) -> JobResult:
+    """Delete the rows of ``table`` whose ids are in ``keys.key_id``, by the table's rule.
+
+    Restaurants and orders cascade to their items and lines; diners, items
+    and payments are deleted only when nothing references them.  Outcomes
+    are ``target, key_id, outcome, removed_rows``.
+    """
+    req = keys.filter(F.col("key_id").isNotNull()).select(
+        F.lit(table).alias("target"), F.col("key_id").cast("long").alias("key_id")).distinct()
+    if table in CASCADE_TARGETS:
+        return cascade_deletes(tables, req)
+    if table in RESTRICT_TARGETS:
+        return restrict_deletes(tables, req)
+    raise ValueError(f"unknown table {table}")
+
+
 # The whole log in arrival order ---------------------------------------------
 
 def _first_delete(requests: DataFrame, keys: DataFrame) -> DataFrame:

@@ -194,3 +194,19 @@ def test_earlier_deletes_unblock_later_ones(spark):
     assert {r.restaurant_id for r in t.restaurant.collect()} == {2, 3}
     assert {r.item_id for r in t.menu_item.collect()} == {6, 7, 8, 9, 10, 11, 12}
     assert {r.order_detail_id for r in t.order_line.collect()} == {4, 5}
+
+
+def test_delete_keys_follow_each_tables_rule(spark):
+    from seed import seed_tables
+
+    t = seed_tables(spark)
+    keys = lambda *ids: spark.createDataFrame([(i,) for i in ids], "key_id long")
+    out = {(r.target, r.key_id): (r.outcome, r.removed_rows)
+           for r in admin.delete_keys(t, "restaurant", keys(3, 1, 7)).outcomes.collect()}
+    assert out == {("restaurant", 3): ("deleted", 3), ("restaurant", 1): ("blocked", 0),
+                   ("restaurant", 7): ("not_found", 0)}
+    out = {r.key_id: r.outcome
+           for r in admin.delete_keys(t, "menu_item", keys(1, 2)).outcomes.collect()}
+    assert out == {1: "blocked", 2: "deleted"}
+    assert admin.delete_keys(t, "food_order", keys(1)).outcomes.first().outcome == "blocked"
+    assert admin.delete_keys(t, "diner", keys(1)).outcomes.first().outcome == "blocked"
