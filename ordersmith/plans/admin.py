@@ -44,7 +44,6 @@ BEFORE_LOG = -(2 ** 63)   # the time of stored rows: before every seq
 NEVER = 2 ** 63 - 1       # a time after every seq
 CASCADE_TARGETS = ("restaurant", "food_order")
 RESTRICT_TARGETS = ("diner", "menu_item", "payment")
-DELETE_COLUMNS = ("target", "key_id", "outcome", "removed_rows")
 
 
 def _action() -> Column:

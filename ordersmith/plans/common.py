@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.operators.pricing import refresh_amounts
-from ordersmith.sources.snapshot import Tables, table_path, write_table, write_tables
+from ordersmith.plans.amounts import write_refreshed
+from ordersmith.sources.snapshot import (
+    Tables, read_tables, table_path, write_table, write_tables,
+)
 
 
 @dataclass(frozen=True)
@@ -48,9 +51,6 @@ def write_result(spark: SparkSession, result: JobResult, out_dir: str,
 
 def write_state(result: JobResult, folder: str) -> Tables:
     """Write the job's new table set (refreshed if needed) and return it as read back."""
-    from ordersmith.plans.amounts import write_refreshed
-    from ordersmith.sources.snapshot import read_tables
-
     if result.refresh:
         return write_refreshed(result.tables, folder)
     write_tables(result.tables, folder)

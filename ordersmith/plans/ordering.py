@@ -27,7 +27,6 @@ from ordersmith.schema import ORDER_PLACED_MESSAGE
 from ordersmith.sources.snapshot import Tables, materialized, new_work_folder, read_log, read_tables
 
 OUTCOME_COLUMNS = ("seq", "order_id", "message", "reason")
-REASONS = ("unknown_customer", "bad_token", "bad_quantity", "unknown_item", "overflow")
 
 
 def run_parse_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
