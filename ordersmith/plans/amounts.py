@@ -26,7 +26,8 @@ def write_refreshed(tables: Tables, folder: str) -> Tables:
     paths = {}
     try:
         for name in ("restaurant", "menu_item", "diner", "payment"):
-            paths[name] = tables.stored_path(name) or write_table(tables.get(name), folder, name)
+            paths[name] = (tables.stored_path(name)
+                           or write_table(tables.get(name), folder, name))
         paths["order_line"] = write_table(lines.select(*pricing.LINE_COLUMNS), folder,
                                           "order_line")
         totals = pricing.totals_from_lines(

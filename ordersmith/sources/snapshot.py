@@ -34,7 +34,8 @@ class Tables:
     """The six stored tables of one database state.
 
     ``paths`` records, for tables still exactly as read, where they are
-    stored; replacing a table drops its entry.
+    stored (one or more folders per table); replacing a table drops its
+    entry.
     """
 
     restaurant: DataFrame
@@ -52,7 +53,7 @@ class Tables:
         kept = tuple((n, p) for n, p in self.paths if n not in changes)
         return replace(self, paths=kept, **changes)
 
-    def stored_path(self, name: str) -> str | None:
+    def stored_path(self, name: str) -> tuple[str, ...] | None:
         return dict(self.paths).get(name)
 
     def items(self):
@@ -104,13 +105,20 @@ def read_tables(spark: SparkSession, folder: str) -> Tables:
     A published set is read through its manifest, so tables it references
     elsewhere are found.
     """
-    paths = manifest_paths(spark, folder) or {n: table_path(folder, n) for n in STORED_TABLES}
+    paths = manifest_paths(spark, folder) or {n: (table_path(folder, n),) for n in STORED_TABLES}
     return Tables(
-        **{n: conform(spark.read.parquet(paths[n]), STORED_SCHEMAS[n], n) for n in STORED_TABLES},
-        paths=tuple((n, paths[n]) for n in STORED_TABLES),
+        **{n: read_paths(spark, paths.get(n, ()), n) for n in STORED_TABLES},
+        paths=tuple((n, paths.get(n, ())) for n in STORED_TABLES),
     )
 
 
+def read_paths(spark: SparkSession, paths, name: str) -> DataFrame:
+    """One stored table from the folders that hold it (none: an empty table)."""
+    if not paths:
+        return spark.createDataFrame([], STORED_SCHEMAS[name])
+    return conform(spark.read.parquet(*paths), STORED_SCHEMAS[name], name)
+
+
 def read_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a request log under its declared schema."""
     return read_table(spark, folder, name)
@@ -142,22 +150,34 @@ def write_tables(tables: Tables, folder: str, copy_all: bool = False) -> str:
 
 
 def publish(spark: SparkSession, folder: str, names: list[str],
-            paths: dict[str, str] | None = None) -> None:
-    """Write the manifest naming where each table of the set is stored."""
+            paths: dict[str, str | tuple[str, ...]] | None = None) -> None:
+    """Write the manifest naming where each table of the set is stored.
+
+    A table may be stored in several folders (for example one per bucket),
+    or in none when it is empty; a table without an entry is at its default
+    place in ``folder``.
+    """
     paths = paths or {}
-    rows = [(name, paths.get(name, table_path(folder, name))) for name in names]
+    rows = []
+    for name in names:
+        where = paths.get(name, table_path(folder, name))
+        where = (where,) if isinstance(where, str) else tuple(where)
+        rows += [(name, p) for p in where] or [(name, None)]
     (spark.createDataFrame(rows, "table_name string, path string")
      .coalesce(1).write.mode("overwrite").json(f"{folder.rstrip('/')}/{MANIFEST}"))
 
 
-def manifest_paths(spark: SparkSession, folder: str) -> dict[str, str] | None:
-    """Table paths of a published set, or None for a plain folder."""
+def manifest_paths(spark: SparkSession, folder: str) -> dict[str, tuple[str, ...]] | None:
+    """Table folders of a published set, or None for a plain folder."""
     try:
         rows = spark.read.schema("table_name string, path string").json(
             f"{folder.rstrip('/')}/{MANIFEST}").collect()
     except AnalysisException:
         return None
-    return {r.table_name: r.path for r in rows} or None
+    out: dict[str, tuple[str, ...]] = {}
+    for r in rows:
+        out[r.table_name] = out.get(r.table_name, ()) + ((r.path,) if r.path else ())
+    return out or None
 
 
 def is_published(spark: SparkSession, folder: str) -> bool:

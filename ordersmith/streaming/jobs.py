@@ -28,13 +28,18 @@ from pyspark.sql.utils import AnalysisException
 from ordersmith.functions import text_key
 from ordersmith.operators.dedup import distinct_rows
 from ordersmith.operators.ids import max_id
-from ordersmith.operators.pricing import refresh_amounts, totals_from_lines
+from ordersmith.operators.pricing import (
+    refresh_amounts, reprice_lines, totals_from_lines, with_totals,
+)
 from ordersmith.operators.requests import latest_arrival
 from ordersmith.plans import line_changes, ordering, payments, signups
 from ordersmith.plans.amounts import write_refreshed
 from ordersmith.plans.common import rejected_requests
-from ordersmith.schema import LOG_SCHEMAS, STORED_SCHEMAS
-from ordersmith.sources.snapshot import conform, new_work_folder, read_log, read_tables
+from ordersmith.schema import LOG_SCHEMAS, STORED_SCHEMAS, STORED_TABLES
+from ordersmith.sources.snapshot import (
+    conform, is_published, manifest_paths, materialized, new_work_folder, publish, read_log,
+    read_tables,
+)
 
 BASE = -1  # batch number of the stored rows a stream starts from
 
@@ -233,17 +238,57 @@ def stream_record_payments(spark: SparkSession, data_dir: str, out_dir: str,
 
 # Line changes ---------------------------------------------------------------
 
+DEFAULT_LINE_BUCKETS = 64
+
+
+def _bucket(column: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
+def _bucket_of_path(path: str) -> int:
+    return int(path.rstrip("/").rsplit("bucket=", 1)[1])
+
+
+def _write_buckets(df, folder: str, name: str, key: str, buckets: int) -> dict[int, str]:
+    """Write ``df`` hash-bucketed on ``key``; return the folder of each non-empty bucket."""
+    out = f"{folder}/{name}"
+    df.withColumn("bucket", _bucket(key, buckets)).write.mode("overwrite").partitionBy(
+        "bucket").parquet(out)
+    files = df.sparkSession.read.parquet(out).inputFiles()
+    return {b: f"{out}/bucket={b}" for b in {_bucket_of_path(f.rsplit("/", 1)[0]) for f in files}}
+
+
 def stream_line_changes(spark: SparkSession, data_dir: str, out_dir: str,
-                        source: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                        source: str | None = None, files_per_batch: int = 1,
+                        buckets: int = DEFAULT_LINE_BUCKETS) -> DataFrame:
     """Apply line changes from the change stream; amounts are refreshed per micro-batch.
 
-    After micro-batch ``b`` the folder ``tables/batch=b`` holds the complete
-    refreshed set (published when whole); the last one is the stream's
-    result.
+    Lines and orders are kept in ``buckets`` hash buckets of ``order_id``, so
+    a line and its order share a bucket and an order's total depends only on
+    its bucket.  Prices are fixed during the stream, so refreshing a bucket no
+    change touched would change nothing: each micro-batch rewrites only the
+    buckets of the orders its changes touch (an updated line's old and new
+    order, an inserted line's order) and publishes ``tables/batch=<b>``, whose
+    manifest points at the rewritten buckets and at the unchanged ones where
+    they already are.  The last published set is the stream's result.
+    Choose ``buckets`` so a bucket of lines is around a hundred megabytes.
     """
     tables = read_tables(spark, data_dir)
     line_start = max_id(tables.order_line, "order_detail_id") + 1
     stored = distinct_rows(tables.order_line, "order_line").select("order_detail_id")
+    base = f"{out_dir}/tables/base"
+    if not is_published(spark, base):
+        refreshed = refresh_amounts(tables).tables
+        lines = _write_buckets(refreshed.order_line, base, "order_line", "order_id", buckets)
+        orders = _write_buckets(refreshed.food_order, base, "food_order", "order_id", buckets)
+        publish(spark, base, list(STORED_TABLES), {
+            **{n: tables.stored_path(n) for n in ("restaurant", "menu_item", "diner", "payment")},
+            "order_line": tuple(lines.values()), "food_order": tuple(orders.values())})
+
+    def current(batch_id: int) -> str:
+        done = [b for b in range(batch_id - 1, -1, -1)
+                if is_published(spark, f"{out_dir}/tables/batch={b}")]
+        return f"{out_dir}/tables/batch={done[0]}" if done else base
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = _before(spark, f"{out_dir}/decided", batch_id)
@@ -259,16 +304,50 @@ def stream_line_changes(spark: SparkSession, data_dir: str, out_dir: str,
         _write_part(decided.select(*line_changes.OUTCOME_COLUMNS), f"{out_dir}/outcomes",
                     batch_id)
         _write_part(rejected_requests(batch, decided), f"{out_dir}/rejected", batch_id)
-        so_far = spark.read.parquet(f"{out_dir}/decided").filter(
-            F.col("batch") <= batch_id).drop("batch")
-        result = line_changes.apply_decided(tables, batch, so_far)
-        write_refreshed(result.tables, f"{out_dir}/tables/batch={batch_id}")
+
+        now = current(batch_id)
+        state = read_tables(spark, now)
+        paths = manifest_paths(spark, now)
+        applied = decided.filter(F.col("reason").isNull())
+        named = applied.filter(F.col("_op").isin("update", "delete")).select("order_detail_id")
+        touched_orders = state.order_line.join(named, "order_detail_id", "left_semi").select(
+            "order_id").unionByName(applied.filter(F.col("_op").isin("insert", "update"))
+                                    .select(F.col("_order_id").alias("order_id")))
+        touched = sorted(r[0] for r in touched_orders.select(
+            _bucket("order_id", buckets).alias("b")).distinct().collect())
+        folder = f"{out_dir}/tables/batch={batch_id}"
+        kept = {n: [p for p in paths.get(n, ()) if _bucket_of_path(p) not in touched]
+                for n in ("order_line", "food_order")}
+        new_paths = {n: tuple(paths.get(n, ())) for n in STORED_TABLES}
+        if touched:
+            in_touched = _bucket("order_id", buckets).isin(touched)
+            lines = line_changes.changed_lines(state.order_line.filter(in_touched), decided)
+            repriced = reprice_lines(lines, tables.menu_item).transform(materialized)
+            orders = state.food_order.filter(in_touched)
+            totals = totals_from_lines(orders, repriced.select("order_id", "subtotal", "overflow"))
+            written_lines = _write_buckets(repriced.select(*STORED_SCHEMAS["order_line"].fieldNames()),
+                                           folder, "order_line", "order_id", buckets)
+            written_orders = _write_buckets(with_totals(orders, totals), folder, "food_order",
+                                            "order_id", buckets)
+            new_paths["order_line"] = tuple(kept["order_line"]) + tuple(written_lines.values())
+            new_paths["food_order"] = tuple(kept["food_order"]) + tuple(written_orders.values())
+        publish(spark, folder, list(STORED_TABLES), new_paths)
 
     _run(log_stream(spark, source or stored_log_source(data_dir, "line_change"),
                     "line_change", files_per_batch), handle, out_dir)
     return read_parts(spark, f"{out_dir}/outcomes").select(*line_changes.OUTCOME_COLUMNS)
 
 
+def latest_line_tables(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the last table set a line-change stream published."""
+    b = 0
+    last = f"{out_dir}/tables/base"
+    while is_published(spark, f"{out_dir}/tables/batch={b}"):
+        last = f"{out_dir}/tables/batch={b}"
+        b += 1
+    return last
+
+
 def run_stream_register_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_register_customers(spark, data_dir, new_work_folder(spark, "stream_signups"))
 

@@ -108,13 +108,12 @@ def test_stream_line_changes_equal_batch(spark, odd, tmp_path):
     source, files = split_log(spark, odd, "line_change", str(tmp_path / "src"), 3)
     later = hold_back(files, 1)
     out = str(tmp_path / "out")
-    jobs.stream_line_changes(spark, odd, out, source=source)
+    jobs.stream_line_changes(spark, odd, out, source=source, buckets=8)
     arrive(later)
-    got = jobs.stream_line_changes(spark, odd, out, source=source)
+    got = jobs.stream_line_changes(spark, odd, out, source=source, buckets=8)
     batch = line_changes.run_apply_line_changes(spark, odd, str(tmp_path / "batch"))
     assert rows(got) == rows(batch)
-    last = max(int(d.split("=")[1]) for d in os.listdir(f"{out}/tables") if d.startswith("batch="))
-    mine = read_published(spark, f"{out}/tables/batch={last}")
+    mine = read_published(spark, jobs.latest_line_tables(spark, out))
     want = read_published(spark, str(tmp_path / "batch" / "tables"))
     for name in ("food_order", "order_line"):
         assert rows(mine.get(name)) == rows(want.get(name))
@@ -123,3 +122,33 @@ def test_stream_line_changes_equal_batch(spark, odd, tmp_path):
 def test_stream_reads_a_stored_log_file(spark, sf001):
     got = jobs.run_stream_register_customers(spark, sf001)
     assert got.count() == read_log(spark, sf001, "signup_request").count()
+
+
+def test_line_stream_rewrites_only_touched_buckets(spark, tmp_path):
+    from seed import AS_OF, log, seed_tables
+    from ordersmith.sources.snapshot import manifest_paths, write_tables
+
+    data = str(tmp_path / "data")
+    write_tables(seed_tables(spark), data, copy_all=True)
+    incoming = tmp_path / "incoming"
+    changes = [[(1, "update", 5, 2, 9, 3, AS_OF)], [(2, "delete", 2, None, None, None, AS_OF)]]
+    for k, part_rows in enumerate(changes):
+        log(spark, "line_change", part_rows).coalesce(1).write.parquet(str(tmp_path / f"p{k}"))
+        part = next(f for f in os.listdir(tmp_path / f"p{k}") if f.endswith(".parquet"))
+        target = incoming / f"{k:04d}.parquet"
+        os.makedirs(incoming, exist_ok=True)
+        os.rename(tmp_path / f"p{k}" / part, target)
+        os.utime(target, (1_700_000_000 + k, 1_700_000_000 + k))
+    log(spark, "line_change", changes[0] + changes[1]).write.parquet(f"{data}/line_change.parquet")
+    out = str(tmp_path / "out")
+    got = jobs.stream_line_changes(spark, data, out, source=str(incoming), buckets=16)
+    batch = line_changes.run_apply_line_changes(spark, data, str(tmp_path / "batch"))
+    assert rows(got) == rows(batch)
+    mine = read_published(spark, jobs.latest_line_tables(spark, out))
+    want = read_published(spark, str(tmp_path / "batch" / "tables"))
+    for name in ("food_order", "order_line"):
+        assert rows(mine.get(name)) == rows(want.get(name))
+    first = manifest_paths(spark, f"{out}/tables/batch=0")
+    base = set(manifest_paths(spark, f"{out}/tables/base")["order_line"])
+    assert any(p in base for p in first["order_line"])          # untouched buckets referenced
+    assert any("batch=0" in p for p in first["order_line"])     # the touched one rewritten
