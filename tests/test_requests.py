@@ -1,3 +1,4 @@
+import os
 from decimal import Decimal as D
 
 import pytest
@@ -8,9 +9,10 @@ from ordersmith.operators.pricing import refresh_amounts
 from ordersmith.operators.requests import parse_order_lines
 from ordersmith.plans import ordering, payments, signups
 from ordersmith.plans.reports import order_summary
+from ordersmith.schema import LOG_TABLES, STORED_TABLES
 from ordersmith.sources.snapshot import read_published
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, duck
 from seed import AS_OF, log, seed_tables
 
 
@@ -133,3 +135,30 @@ def test_payments_copy_stored_total(spark):
                    7: (None, None, "duplicate_payment")}
     new = result.tables.payment.filter("payment_id = 3").first()
     assert new.payment_date == AS_OF and new.payment_status == "PENDING "
+
+
+@pytest.fixture(scope="module")
+def hot(odd, tmp_path_factory):
+    """The odd tables with one diner naming a third of the order requests and
+    one order named by a third of the payment requests."""
+    folder = str(tmp_path_factory.mktemp("hot"))
+    con = duck(odd)
+    skewed = {
+        "order_request": "SELECT * REPLACE (CASE WHEN seq % 3 = 0 THEN "
+                         "(SELECT min(customer_id) FROM diner) ELSE customer_id END "
+                         "AS customer_id) FROM order_request",
+        "payment_request": "SELECT * REPLACE (CASE WHEN seq % 3 = 0 THEN "
+                           "(SELECT min(order_id) FROM food_order) ELSE order_id END "
+                           "AS order_id) FROM payment_request",
+    }
+    for name in STORED_TABLES + LOG_TABLES:
+        if os.path.exists(os.path.join(odd, f"{name}.parquet")):
+            query = skewed.get(name, f"SELECT * FROM {name}")
+            con.execute(f"COPY ({query}) TO '{folder}/{name}.parquet' (FORMAT parquet)")
+    return folder
+
+
+@pytest.mark.parametrize("module,name", [(ordering, "place_orders"), (payments, "record_payments")])
+def test_request_job_with_a_hot_key_matches_sql(spark, hot, tmp_path, module, name):
+    got = getattr(module, f"run_{name}")(spark, hot, str(tmp_path))
+    assert assert_same_rows(got, getattr(module, f"{name.upper()}_SQL"), hot) > 0
