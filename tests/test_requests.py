@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ordersmith.operators.ids import assign_ids
 from ordersmith.operators.pricing import refresh_amounts
 from ordersmith.operators.requests import parse_order_lines
-from ordersmith.plans import ordering, payments, signups
+from ordersmith.plans import line_changes, ordering, payments, signups
 from ordersmith.plans.reports import order_summary
 from ordersmith.schema import LOG_TABLES, STORED_TABLES
 from ordersmith.sources.snapshot import read_published
@@ -140,7 +140,7 @@ def test_payments_copy_stored_total(spark):
 @pytest.fixture(scope="module")
 def hot(odd, tmp_path_factory):
     """The odd tables with one diner naming a third of the order requests and
-    one order named by a third of the payment requests."""
+    one order named by a third of the payment requests and line changes."""
     folder = str(tmp_path_factory.mktemp("hot"))
     con = duck(odd)
     skewed = {
@@ -150,6 +150,9 @@ def hot(odd, tmp_path_factory):
         "payment_request": "SELECT * REPLACE (CASE WHEN seq % 3 = 0 THEN "
                            "(SELECT min(order_id) FROM food_order) ELSE order_id END "
                            "AS order_id) FROM payment_request",
+        "line_change": "SELECT * REPLACE (CASE WHEN seq % 3 = 0 THEN "
+                       "(SELECT min(order_id) FROM food_order) ELSE order_id END "
+                       "AS order_id) FROM line_change",
     }
     for name in STORED_TABLES + LOG_TABLES:
         if os.path.exists(os.path.join(odd, f"{name}.parquet")):
@@ -158,7 +161,9 @@ def hot(odd, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("module,name", [(ordering, "place_orders"), (payments, "record_payments")])
+@pytest.mark.parametrize("module,name", [
+    (ordering, "place_orders"), (payments, "record_payments"), (line_changes, "apply_line_changes"),
+])
 def test_request_job_with_a_hot_key_matches_sql(spark, hot, tmp_path, module, name):
     got = getattr(module, f"run_{name}")(spark, hot, str(tmp_path))
     assert assert_same_rows(got, getattr(module, f"{name.upper()}_SQL"), hot) > 0
