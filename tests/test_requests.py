@@ -139,11 +139,14 @@ def test_payments_copy_stored_total(spark):
 
 @pytest.fixture(scope="module")
 def hot(odd, tmp_path_factory):
-    """The odd tables with one diner naming a third of the order requests and
-    one order named by a third of the payment requests and line changes."""
+    """The odd tables with one email in a third of the sign-ups, one diner naming
+    a third of the order requests and one order named by a third of the
+    payment requests and line changes."""
     folder = str(tmp_path_factory.mktemp("hot"))
     con = duck(odd)
     skewed = {
+        "signup_request": "SELECT * REPLACE (CASE WHEN seq % 3 = 0 THEN "
+                          "'hot@example.com' ELSE email END AS email) FROM signup_request",
         "order_request": "SELECT * REPLACE (CASE WHEN seq % 3 = 0 THEN "
                          "(SELECT min(customer_id) FROM diner) ELSE customer_id END "
                          "AS customer_id) FROM order_request",
@@ -162,7 +165,8 @@ def hot(odd, tmp_path_factory):
 
 
 @pytest.mark.parametrize("module,name", [
-    (ordering, "place_orders"), (payments, "record_payments"), (line_changes, "apply_line_changes"),
+    (signups, "register_customers"), (ordering, "place_orders"), (payments, "record_payments"),
+    (line_changes, "apply_line_changes"),
 ])
 def test_request_job_with_a_hot_key_matches_sql(spark, hot, tmp_path, module, name):
     got = getattr(module, f"run_{name}")(spark, hot, str(tmp_path))
