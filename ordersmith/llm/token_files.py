@@ -16,22 +16,25 @@ container: it gives atomic task commits on any storage Spark can write.
 from __future__ import annotations
 
 import os
-import zlib
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ordersmith.llm.documents import read_text_table
+from ordersmith.llm.documents import read_text_table, text_slices
 from ordersmith.sources.snapshot import materialized, new_work_folder
 
 END_ID = 2
 CACHED_CHUNKS = 1_000_000
 CACHED_CHUNK_CHARS = 40
+SLICE_CHARS = 16_000_000
 
 # Four two-bit length codes per control byte -> four byte lengths.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.int64) + 1
@@ -50,25 +53,30 @@ class ChunkTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.cache: dict[str, bytes] = {"": b""}
 
-    def _encode(self, chunks: list[str]) -> Iterator[bytes]:
-        for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False):
-            yield np.array(e.ids, dtype="<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+    def _chunk_ids(self, chunks: list[str]) -> pa.Array:
         known = self.cache
-        new = list({c for chunks in split for c in chunks if c not in known})
+        new = [c for c in chunks if c not in known]
         if len(known) + len(new) > CACHED_CHUNKS:
             known = self.cache = {"": b""}
-            new = list({c for chunks in split for c in chunks if c})
-        found = dict(zip(new, self._encode(new)))
-        known.update(found)
-        out = [b"".join(map(known.__getitem__, chunks)) for chunks in split]
+            new = [c for c in chunks if c]
+        for c, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[c] = struct.pack(f"<{len(e)}I", *e.ids)
+        ids = pa.array([known[c] for c in chunks], pa.large_binary())
         for c in new:
             if len(c) > CACHED_CHUNK_CHARS:
                 del known[c]
-        return out
+        return ids
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        words = pc.split_pattern(
+            pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        ids = self._chunk_ids(coded.dictionary.to_pylist()).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        starts = np.frombuffer(offsets, dtype=np.int64)[words.offsets.to_numpy()] // 4
+        flat = np.frombuffer(data, dtype="<u4") if data else np.zeros(0, "<u4")
+        return [flat[a:b] for a, b in zip(starts, starts[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -102,29 +110,35 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
-    """doc_id and its token ids (little-endian unsigned 32-bit), ``end_id`` last."""
-    end = np.array([end_id], dtype="<u4").tobytes()
+def id_type(tokenizer_path: str, end_id: int) -> str:
+    """The narrowest unsigned type, as numpy names it, that holds every id."""
+    size = chunk_tokenizer(tokenizer_path).tokenizer.get_vocab_size()
+    return "<u2" if max(size - 1, end_id) < 1 << 16 else "<u4"
+
+
+def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, kind: str) -> DataFrame:
+    """doc_id and its token ids as little-endian integers of type ``kind``, ``end_id`` last."""
+    end = np.array([end_id], dtype=kind).tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = chunk_tokenizer(tokenizer_path)
         for pdf in batches:
-            ids = []
-            for i in range(0, len(pdf), 500):
-                ids += [b + end for b in tokenizer.encode(pdf["text"].iloc[i:i + 500].tolist())]
-            yield pd.DataFrame({"doc_id": pdf["doc_id"], "ids": ids})
+            texts = pdf["text"].tolist()
+            for part in text_slices(texts, SLICE_CHARS):
+                ids = [x.astype(kind).tobytes() + end for x in tokenizer.encode(texts[part])]
+                yield pd.DataFrame({"doc_id": pdf["doc_id"].iloc[part], "ids": ids})
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInPandas(run, "doc_id long, ids binary")
 
 
-def token_counts(tokens: DataFrame) -> DataFrame:
+def token_counts(tokens: DataFrame, kind: str) -> DataFrame:
     """How often each token id occurs; at most one row per id leaves a task."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, dtype=np.int64)
         for pdf in batches:
             for ids in pdf["ids"]:
-                c = np.bincount(np.frombuffer(ids, dtype="<u4"))
+                c = np.bincount(np.frombuffer(ids, dtype=kind))
                 if len(c) > len(total):
                     total = np.concatenate([total, np.zeros(len(c) - len(total), np.int64)])
                 total[:len(c)] += c
@@ -144,9 +158,10 @@ def write_token_files(docs: DataFrame, out_dir: str, tokenizer_path: str,
     first.  Other columns are ignored.  An empty table gives an empty set.
     """
     spark = docs.sparkSession
-    tokens = materialized(tokenize(docs, tokenizer_path, end_id))
+    kind = id_type(tokenizer_path, end_id)
+    tokens = materialized(tokenize(docs, tokenizer_path, end_id, kind))
     # At most one row per vocabulary entry reaches the driver.
-    ids = token_counts(tokens).orderBy(F.desc("n"), "id").toPandas()["id"].to_numpy(np.int64)
+    ids = token_counts(tokens, kind).orderBy(F.desc("n"), "id").toPandas()["id"].to_numpy(np.int64)
     spark.createDataFrame(
         pd.DataFrame({"rank": np.arange(len(ids)), "id": ids}), "rank long, id long",
     ).coalesce(1).write.parquet(f"{out_dir}/ranks")
@@ -158,7 +173,7 @@ def write_token_files(docs: DataFrame, out_dir: str, tokenizer_path: str,
         for pdf in batches:
             rows = []
             for part, doc_id, raw in zip(pdf["part"], pdf["doc_id"], pdf["ids"]):
-                values = rank[np.frombuffer(raw, dtype="<u4")]
+                values = rank[np.frombuffer(raw, dtype=kind)]
                 rows.append((part, doc_id, first, len(values), *pack(values)))
                 first += len(values)
             out = pd.DataFrame(rows, columns=["part", "doc_id", "first", "n_tokens",
