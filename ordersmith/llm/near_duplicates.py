@@ -6,12 +6,14 @@
 3. Representatives that agree on a whole band of minima share a bucket.  Each
    is paired with the smallest of its bucket, which is linear in the bucket's
    size, and confirmed pairs are joined into components.
+   A pair is compared by its signatures first and confirmed on the full
+   shingle sets of both texts.
 4. What is left are buckets whose members still lie in different components.
-   There every pair across components is tried, so no link is lost; a large
-   group of copies is one component by then and costs nothing.
+   There the members outside the largest component are compared with all
+   others on their full sets, in blocks of bounded size, so no link is lost.
+   Each gives at most one link per component, never all pairs.
 
-A pair is compared by its signatures first and confirmed on the full shingle
-sets of both texts.  With 32 bands of 4 minima a pair at similarity 0.75
+With 32 bands of 4 minima a pair at similarity 0.75
 shares no bucket with a probability of five in a million.
 """
 
@@ -35,6 +37,7 @@ WIDTH = 5
 PERCENT = 75
 # Five standard deviations below the threshold, for 128 minima.
 LEAST_AGREEMENT = 0.55
+BLOCK = 500
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 FACTORS, SHIFTS = _SEEDS[0::2] | np.uint64(1), _SEEDS[1::2]
@@ -135,24 +138,67 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").mapInPandas(run, "a long, b long")
 
 
-def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a bucket but lie in different components and are untried.
+def _links_to_others(asked: list[str], others: list[str], asked_in: np.ndarray,
+                     others_in: np.ndarray) -> Iterator[tuple[int, int]]:
+    """For each asked text, one similar text in every component but its own.
 
-    The largest component of a bucket is never paired with itself, so the
-    rows made are those outside it times the bucket's size.
+    A sorted list of all other texts' shingles counts the members shared with
+    all of them at once.
     """
+    queries, query_sizes = shingle_sets(asked, WIDTH)
+    sets, sizes = shingle_sets(others, WIDTH)
+    order = np.argsort(sets, kind="stable")
+    keys, owner = sets[order], np.repeat(np.arange(len(others)), sizes)[order]
+    stops = np.cumsum(query_sizes)
+    for i, (stop, size) in enumerate(zip(stops, query_sizes)):
+        mine = queries[stop - size:stop]
+        first, last = np.searchsorted(keys, mine), np.searchsorted(keys, mine, side="right")
+        runs = last - first
+        at = np.repeat(first - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+        shared = np.bincount(owner[at], minlength=len(others))
+        near = np.flatnonzero((100 * shared >= PERCENT * (size + sizes - shared))
+                              & (others_in != asked_in[i]))
+        for j in np.unique(others_in[near], return_index=True)[1]:
+            yield i, int(near[j])
+
+
+def _across_components(members: DataFrame, components: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) between documents that share a bucket but not yet a component."""
     placed = members.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "key", "rep", "least", F.coalesce("component", "rep").alias("component"))
-    main = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.max(F.struct("n", "component"))["component"].alias("main"),
-        F.count("*").alias("parts")).filter("parts > 1").select("key", "main")
-    mixed = placed.join(main, "key")
-    one = mixed.filter("component <> main and rep <> least").select(
-        "key", F.col("rep").alias("a"), F.col("component").alias("of_a"))
-    other = mixed.filter("rep <> least").select(
-        "key", F.col("rep").alias("b"), F.col("component").alias("of_b"), "main")
-    return (one.join(other, "key").filter("of_a <> of_b and (of_b = main or a > b)")
-            .select("a", "b").distinct())
+        "key", "rep", F.coalesce("component", "rep").alias("component"))
+    parts = placed.groupBy("key", "component").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("rep")).alias("who"))
+    mixed = parts.groupBy("key").agg(
+        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"),
+        F.bit_xor("who").alias("who"), F.count("*").alias("parts")).filter("parts > 1")
+    # Documents that share several bands meet in several buckets; one is enough.
+    mixed = mixed.groupBy("who", "n").agg(F.min(F.struct("key", "main")).alias("one")).select(
+        "one.key", F.col("one.main.component").alias("main"),
+        F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
+        F.ceil((F.col("n") - F.col("one.main.n")) / BLOCK).cast("int").alias("asked_blocks"))
+    rows = materialized(placed.join(mixed, "key"))
+    own, asked_own = (F.pmod(F.xxhash64("rep"), F.col(c)).cast("int")
+                      for c in ("blocks", "asked_blocks"))
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    asked = rows.filter("component <> main").select(
+        "key", "rep", "component", F.lit(True).alias("asked"), asked_own.alias("i"),
+        every("blocks").alias("j"))
+    others = rows.select("key", "rep", "component", F.lit(False).alias("asked"),
+                         every("asked_blocks").alias("i"), own.alias("j"))
+    texts = docs.join(rows, F.col("doc_id") == F.col("rep"), "left_semi").distinct()
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        one, other = pdf[pdf["asked"]], pdf[~pdf["asked"]]
+        ids, other_ids = one["rep"].to_numpy(), other["rep"].to_numpy()
+        found = _links_to_others(one["text"].tolist(), other["text"].tolist(),
+                                 one["component"].to_numpy(), other["component"].to_numpy())
+        return pd.DataFrame([(ids[i], other_ids[j]) for i, j in found], columns=["a", "b"])
+
+    return (asked.union(others).join(texts, F.col("rep") == F.col("doc_id"))
+            .groupBy("key", "i", "j").applyInPandas(run, "a long, b long"))
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -177,14 +223,11 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
                                       F.max("rep").alias("most")).filter("least < most")
     members = materialized(found.join(shared, "key").select("key", "rep", "least"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        likely = materialized(_agreeing(pairs, classes))
-        return materialized(_confirmed(likely, rows))
-
-    links = confirmed(members.filter("rep <> least").select(
-        F.col("rep").alias("a"), F.col("least").alias("b")).distinct())
-    components = connected_components(links)
-    more = confirmed(_across_components(members, components))
+    pairs = members.filter("rep <> least").select(
+        F.col("rep").alias("a"), F.col("least").alias("b")).distinct()
+    likely = materialized(_agreeing(pairs, classes))
+    components = connected_components(_confirmed(likely, rows))
+    more = materialized(_across_components(members, components, rows))
     if not more.isEmpty():
         components = connected_components(components.union(more))
 
