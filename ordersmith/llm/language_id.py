@@ -64,7 +64,14 @@ class LanguageModels:
 
     def word_costs(self, words: list[str]) -> np.ndarray:
         """Negative log-likelihood of each word in each language."""
-        hashes, place, owner = grams(words)
+        out = np.zeros((len(words), len(self.languages)))
+        np.add.at(out, np.repeat(np.arange(len(words)), [len(w) + 2 for w in words]),
+                  self.character_costs(words))
+        return out
+
+    def character_costs(self, words: list[str]) -> np.ndarray:
+        """The same by character, with the spaces before (cost 0) and after each word."""
+        hashes, place, _ = grams(words)
         cost = np.full((len(place), len(self.languages)), self.floor)
         before = None
         for k, (keys, chance, backoff) in enumerate(zip(self.keys, self.chance, self.backoff)):
@@ -77,9 +84,7 @@ class LanguageModels:
             cost[known] = -chance[at[known]]
             before = np.where(known[:, None], backoff[at], 0.0)
         cost[place == 0] = 0.0
-        out = np.zeros((len(words), len(self.languages)))
-        np.add.at(out, owner, cost)
-        return out
+        return cost
 
     @property
     def floor(self) -> float:

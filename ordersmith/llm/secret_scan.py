@@ -30,6 +30,8 @@ WORD = r"[A-Za-z]{8,}"
 # Position 0 stands for any character outside the alphabet.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 MARGIN = 12.0
+# How many characters the general frequencies count for after each character.
+PRIOR = 20
 SAMPLE_DOCUMENTS = 20_000
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -73,7 +75,8 @@ def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of all character pairs from samples (value, is_random).
 
     Entry ``a * n + b`` is the log of how much likelier ``b`` follows ``a`` in
-    random strings than in identifiers, each pair counted once more than seen.
+    random strings than in identifiers.  A character seldom seen before is
+    followed by what is common in its kind of string.
     Null values count for nothing; without any samples all ratios are zero.
     """
     n = len(ALPHABET) + 1
@@ -85,11 +88,10 @@ def train_ratios(samples: DataFrame) -> list[float]:
               for r in pairs.filter("pair is not null").groupBy("is_random", "pair").count().collect()}
 
     def chances(label: bool) -> list[float]:
-        out = []
-        for a in range(n):
-            row = [counts.get((label, a * n + b), 0) + 1 for b in range(n)]
-            out += [c / sum(row) for c in row]
-        return out
+        rows = [[counts.get((label, a * n + b), 0) for b in range(n)] for a in range(n)]
+        overall = [sum(column) + 1 for column in zip(*rows)]
+        return [(c + PRIOR * o / sum(overall)) / (sum(row) + PRIOR)
+                for row in rows for c, o in zip(row, overall)]
 
     return [math.log(r / i) for r, i in zip(chances(True), chances(False))]
 
