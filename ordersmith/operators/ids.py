@@ -9,10 +9,12 @@ non-empty bucket) whose running sum gives each bucket's offset, and a
 pure function of the rows, so it is the same under any partitioning, and a
 recomputed task produces the same ids.
 
-The offset table has one row per non-empty bucket (about N / 2**20 rows for
-a dense log of N rows).  It is joined back on the bucket, and adaptive
-execution turns that join into a broadcast from the table's measured size,
-so no size is guessed.
+The offset table has one row per non-empty bucket: about N / 2**20 rows for a
+dense log of N rows, but up to N for widely spaced numbers such as times.  So
+its running sum is itself taken in two levels, within ranges of 2**22 buckets
+and over the ranges, and no task sorts more than 2**22 rows however the
+numbers are spread.  The table is joined back on the bucket, and adaptive
+execution turns that join into a broadcast if its measured size allows.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_BITS = 20
+RANGE_BITS = 22
 
 
 def _bucketed(rows: DataFrame, order_col: str, bits: int) -> DataFrame:
@@ -29,11 +32,17 @@ def _bucketed(rows: DataFrame, order_col: str, bits: int) -> DataFrame:
 
 def _offsets(bucketed: DataFrame, weight: Column) -> DataFrame:
     """Per bucket, the total weight of all earlier buckets."""
-    sizes = bucketed.groupBy("_bucket").agg(F.sum(weight).alias("_size"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return sizes.select(
-        "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).cast("long").alias("_offset")
-    )
+    sizes = bucketed.groupBy("_bucket").agg(F.sum(weight).alias("_size")).withColumn(
+        "_range", F.shiftright("_bucket", RANGE_BITS))
+
+    def earlier(window) -> Column:
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_size").over(before), F.lit(0))
+
+    ranges = sizes.groupBy("_range").agg(F.sum("_size").alias("_size")).select(
+        "_range", earlier(Window.orderBy("_range")).alias("_start"))
+    return sizes.join(ranges, "_range").select("_bucket", (F.col("_start") + earlier(
+        Window.partitionBy("_range").orderBy("_bucket"))).cast("long").alias("_offset"))
 
 
 def assign_ids(

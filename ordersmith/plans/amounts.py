@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.operators import pricing
 from ordersmith.plans.reports import CURRENT_TOTALS_CTE
 from ordersmith.sources.snapshot import (
-    Tables, new_work_folder, publish, read_tables, write_table,
+    Tables, materialized, new_work_folder, publish, read_tables, write_table,
 )
 from ordersmith.schema import STORED_TABLES
 
@@ -18,24 +17,18 @@ def write_refreshed(tables: Tables, folder: str) -> Tables:
     """Reprice all lines, recompute all totals, and write the six tables as a set.
 
     The repriced lines feed both the written order_line and the totals, so
-    they are persisted once instead of being joined twice.
+    they are written once, with their overflow flag, as a stage of their own.
     """
     spark = tables.spark
-    lines = pricing.reprice_lines(tables.order_line, tables.menu_item).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    lines = materialized(pricing.reprice_lines(tables.order_line, tables.menu_item))
     paths = {}
-    try:
-        for name in ("restaurant", "menu_item", "diner", "payment"):
-            paths[name] = (tables.stored_path(name)
-                           or write_table(tables.get(name), folder, name))
-        paths["order_line"] = write_table(lines.select(*pricing.LINE_COLUMNS), folder,
-                                          "order_line")
-        totals = pricing.totals_from_lines(
-            tables.food_order, lines.select("order_id", "subtotal", "overflow"))
-        paths["food_order"] = write_table(pricing.with_totals(tables.food_order, totals),
-                                          folder, "food_order")
-    finally:
-        lines.unpersist()
+    for name in ("restaurant", "menu_item", "diner", "payment"):
+        paths[name] = tables.stored_path(name) or write_table(tables.get(name), folder, name)
+    paths["order_line"] = write_table(lines.select(*pricing.LINE_COLUMNS), folder, "order_line")
+    totals = pricing.totals_from_lines(
+        tables.food_order, lines.select("order_id", "subtotal", "overflow"))
+    paths["food_order"] = write_table(pricing.with_totals(tables.food_order, totals),
+                                      folder, "food_order")
     publish(spark, folder, list(STORED_TABLES), paths)
     return read_tables(spark, folder)
 

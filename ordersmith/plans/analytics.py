@@ -91,16 +91,13 @@ def restaurant_sales(t: Tables) -> DataFrame:
 
 def item_counts(t: Tables) -> DataFrame:
     """Per menu item named by a line: restaurant, lines, orders and units."""
-    lines = distinct_rows(t.order_line, "order_line")
-    return (
-        lines.join(t.menu_item.select("item_id", "restaurant_id"), "item_id")
-        .groupBy("item_id", "restaurant_id")
-        .agg(
-            F.count("order_detail_id").alias("lines"),
-            F.countDistinct("order_id").alias("orders"),
-            F.sum("quantity").cast("long").alias("units"),
-        )
+    # Lines are counted before the join, so a dish on very many lines joins as one row.
+    counts = distinct_rows(t.order_line, "order_line").groupBy("item_id").agg(
+        F.count("order_detail_id").alias("lines"),
+        F.countDistinct("order_id").alias("orders"),
+        F.sum("quantity").cast("long").alias("units"),
     )
+    return t.menu_item.select("item_id", "restaurant_id").join(counts, "item_id")
 
 
 def item_popularity(t: Tables) -> DataFrame:

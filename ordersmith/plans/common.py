@@ -35,9 +35,12 @@ class JobResult:
 
 
 def rejected_requests(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The requests whose outcome carries a reason, with that reason."""
+    """The requests whose outcome carries a reason, with that reason.
+
+    Password hashes are left out: nobody who looks into rejects needs them.
+    """
     reasons = outcomes.filter(F.col("reason").isNotNull()).select("seq", "reason")
-    return requests.join(reasons, "seq")
+    return requests.drop("password_hash").join(reasons, "seq")
 
 
 def write_result(spark: SparkSession, result: JobResult, out_dir: str,

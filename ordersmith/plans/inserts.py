@@ -20,17 +20,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.functions import first_reason, text_key
 from ordersmith.operators import integrity
 from ordersmith.operators.ids import assign_ids, max_id
-from ordersmith.operators.requests import apply_defaults
+from ordersmith.operators.requests import apply_defaults, latest_arrival
 from ordersmith.plans import line_changes
-from ordersmith.plans.common import JobResult
+from ordersmith.plans.common import JobResult, rejected_requests, write_result
 from ordersmith.schema import PRIMARY_KEY, REFERENCES, STORED_SCHEMAS
-from ordersmith.sources.snapshot import Tables, materialized
+from ordersmith.sources.snapshot import (
+    Tables, materialized, new_work_folder, read_log, read_tables,
+)
 
 UNIQUE_KEYS = {"diner": ("email", "duplicate_email"), "payment": ("order_id", "second_payment")}
 
@@ -106,7 +108,7 @@ def insert_rows(tables: Tables, table: str, rows: DataFrame, as_of: datetime,
         if field.name != key and field.name not in batch.columns:
             batch = batch.withColumn(field.name, F.lit(None).cast(field.dataType))
     verdicts = check_batch(tables, table, batch).transform(materialized)
-    rejected = batch.join(verdicts.filter(F.col("reason").isNotNull()), "seq")
+    rejected = rejected_requests(batch, verdicts)
     if strict and rejected.limit(1).count():
         raise RejectedRows(f"{table}: rows break the table's rules")
     ids = assign_ids(verdicts.filter(F.col("reason").isNull()).select("seq"), key,
@@ -115,3 +117,37 @@ def insert_rows(tables: Tables, table: str, rows: DataFrame, as_of: datetime,
     new = batch.join(ids, "seq").select(*STORED_SCHEMAS[table].fieldNames())
     grown = tables.with_tables(**{table: tables.get(table).unionByName(new)})
     return JobResult(outcomes, rejected, grown)
+
+
+def run_insert_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Insert the sign-up log as one batch of diners; write outcomes, rejects and new tables."""
+    requests = read_log(spark, data_dir, "signup_request")
+    batch = requests.select("seq", "name", "email", "phone", "address", "password_hash")
+    result = insert_rows(read_tables(spark, data_dir), "diner", batch,
+                         latest_arrival(requests, "requested_at"))
+    return write_result(spark, result, out_dir or new_work_folder(spark, "insert_rows"), "outcomes")
+
+
+# Reference SQL (DuckDB).
+
+INSERT_ROWS_SQL = """
+WITH base AS (SELECT * FROM diner),
+batch AS (SELECT * EXCLUDE (requested_at) FROM signup_request),
+r AS (
+  SELECT seq, lower(rtrim(email)) AS key,
+         CASE WHEN name IS NULL OR email IS NULL OR password_hash IS NULL THEN 'not_null'
+              WHEN length(rtrim(name)) > 100 OR length(rtrim(email)) > 150
+                   OR length(rtrim(phone)) > 20 OR length(rtrim(address)) > 300
+                   OR length(rtrim(password_hash)) > 256 THEN 'too_long'
+              WHEN lower(rtrim(email)) IN (SELECT lower(rtrim(email)) FROM base WHERE email IS NOT NULL)
+                THEN 'duplicate_email' END AS r1
+  FROM batch),
+w AS (SELECT min(seq) AS seq FROM r WHERE r1 IS NULL AND key IS NOT NULL GROUP BY key),
+d AS (SELECT seq, coalesce(r1, CASE WHEN key IS NOT NULL AND seq NOT IN (SELECT seq FROM w)
+                                    THEN 'duplicate_email' END) AS reason FROM r)
+SELECT seq,
+       CASE WHEN reason IS NULL THEN (SELECT coalesce(max(customer_id), 0) FROM base)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY seq) END AS customer_id,
+       reason
+FROM d
+"""

@@ -85,6 +85,23 @@ def customer_directory(tables: Tables) -> DataFrame:
     return distinct_rows(tables.diner, "diner").select("customer_id", "name", "email")
 
 
+def register_views(tables: Tables) -> dict[str, DataFrame]:
+    """Offer ``order_summary`` and ``full_menu`` to SQL queries of this session by name."""
+    views = {"order_summary": order_summary(tables), "full_menu": full_menu(tables)}
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return views
+
+
+def run_named_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register both views and report what a query by name finds in each."""
+    views = register_views(read_tables(spark, data_dir))
+    counted = [
+        spark.sql(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}").withColumn(
+            "column_names", F.array(*map(F.lit, df.columns))) for name, df in views.items()]
+    return counted[0].unionByName(counted[1])
+
+
 def run_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_summary(read_tables(spark, data_dir))
 

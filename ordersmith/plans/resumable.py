@@ -1,148 +1,102 @@
 """Resumable versions of order placement and line changes.
 
-The log is cut into chunks of consecutive ``seq`` (the chunk plan is written
-once, on the first run).  Each chunk is decided against the state the
-earlier chunks left, and its verdicts are written under ``chunks/chunk=<k>``;
-only then is a one-row progress record for ``k`` written.  A restarted run
-reads the progress records, skips the chunks they name and decides the rest,
-so no request is decided twice and none is lost; a chunk whose verdicts were
-written but whose record was not is simply decided again, with the same
-result.  When every chunk is decided, the tables are assembled from all
-verdicts at once and published as one set, exactly as one uninterrupted run
-would leave them.
-
-The state carried between chunks is small: for orders the next order and
-line ids; for line changes the next line id and the lines deleted so far.
+A whole log is decided in one set-based pass, so a job has two stages: the
+verdicts, and the tables that follow from them.  Each stage is written to a
+folder of its own attempt and recorded when it is complete.  A restarted run
+reads the records, reuses completed stages and repeats the one that was cut
+short, so every request is decided exactly once and the cost of a restart is
+at most one stage.  When the last stage is recorded the job is finished, and
+running it again only returns its result.
+
+Readers find the finished tables with :func:`finished_folder`; a stop never
+shows them a partly written table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from ordersmith.operators.dedup import distinct_rows
-from ordersmith.operators.ids import assign_ids, max_id
+from ordersmith.operators.ids import max_id
 from ordersmith.operators.requests import latest_arrival
 from ordersmith.plans import line_changes, ordering
-from ordersmith.plans.common import write_result
-from ordersmith.sources.snapshot import new_work_folder, read_log, read_tables
+from ordersmith.plans.common import JobResult, write_result
+from ordersmith.sources.records import attempt_folder, read_record, write_record
+from ordersmith.sources.snapshot import new_work_folder, read_log, read_tables, table_path
 
-DEFAULT_CHUNK_ROWS = 1_000_000
+DECIDED, FINISHED = "decided", "finished"
 
 
 class Stopped(Exception):
-    """Raised when a run stops on purpose after a number of chunks."""
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema  # resolves the files now
-        return df
-    except AnalysisException:
-        return None
-
-
-def chunk_plan(spark: SparkSession, log: DataFrame, out: str, chunk_rows: int) -> DataFrame:
-    """``seq, chunk`` for the whole log, written on the first run and reused after."""
-    path = f"{out}/plan"
-    plan = _read_or_none(spark, path)
-    if plan is None:
-        (assign_ids(log.select("seq"), "_pos", 0)
-         .select("seq", F.floor(F.col("_pos") / chunk_rows).cast("long").alias("chunk"))
-         .write.mode("overwrite").parquet(path))
-        plan = spark.read.parquet(path)
-    return plan
-
-
-def decided_chunks(spark: SparkSession, out: str) -> set[int]:
-    """Chunks whose verdicts are complete, from their progress records."""
-    progress = _read_or_none(spark, f"{out}/progress")
-    if progress is None:
-        return set()
-    return {r.chunk for r in progress.select("chunk").distinct().collect()}
-
-
-def _record(spark: SparkSession, out: str, k: int) -> None:
-    (spark.createDataFrame([(k,)], "done long").coalesce(1)
-     .write.mode("overwrite").parquet(f"{out}/progress/chunk={k}"))
-
-
-def _run_chunks(spark, out, plan, decide_chunk, max_chunks):
-    """Decide every chunk not yet recorded, in order; stop after ``max_chunks`` if given."""
-    n_chunks = (plan.agg(F.max("chunk")).first()[0] or 0) + 1 if plan.limit(1).count() else 0
-    done = decided_chunks(spark, out)
-    ran = 0
-    for k in range(n_chunks):
-        if k in done:
-            continue
-        if max_chunks is not None and ran >= max_chunks:
-            raise Stopped(f"stopped before chunk {k}")
-        earlier = _read_or_none(spark, f"{out}/chunks")
-        if earlier is not None:
-            earlier = earlier.filter(F.col("chunk") < k)
-        decide_chunk(k, earlier).write.mode("overwrite").parquet(f"{out}/chunks/chunk={k}")
-        _record(spark, out, k)
-        ran += 1
-    return _read_or_none(spark, f"{out}/chunks")
+    """Raised when a run stops on purpose after a stage."""
+
+
+def finished_folder(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of a finished job's outputs, or None before it has finished."""
+    record = read_record(spark, out_dir, FINISHED)
+    return record["path"] if record else None
+
+
+def _resume(spark: SparkSession, out_dir: str, outcome_name: str, facts: Callable[[], dict],
+            decide: Callable[[dict], DataFrame], apply: Callable[[DataFrame, dict], JobResult],
+            stop_after: str | None) -> DataFrame:
+    """Run what is not recorded yet; ``facts`` are fixed by the first completed stage."""
+    final = finished_folder(spark, out_dir)
+    if final is None:
+        decided = read_record(spark, out_dir, DECIDED)
+        if decided is None:
+            path, known = attempt_folder(out_dir, DECIDED), facts()
+            decide(known).write.parquet(path)
+            decided = write_record(spark, out_dir, DECIDED, path=path, **known)
+        if stop_after == DECIDED:
+            raise Stopped("stopped after the verdicts")
+        final = attempt_folder(out_dir, FINISHED)
+        write_result(spark, apply(spark.read.parquet(decided["path"]), decided), final,
+                     outcome_name)
+        write_record(spark, out_dir, FINISHED, path=final)
+    return spark.read.parquet(table_path(final, outcome_name))
 
 
 def restart_place_orders(spark: SparkSession, data_dir: str, out_dir: str,
-                         as_of: datetime | None = None, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                         max_chunks: int | None = None) -> DataFrame:
-    """Place orders chunk by chunk; rerun with the same arguments to resume."""
+                         as_of: datetime | None = None, stop_after: str | None = None
+                         ) -> DataFrame:
+    """Place orders; rerun with the same arguments to resume.
+
+    The date of new orders is fixed by the run that decides them, so requests
+    that arrive between two runs do not change it.
+    """
     tables = read_tables(spark, data_dir)
     requests = read_log(spark, data_dir, "order_request")
-    as_of = as_of or latest_arrival(requests, "requested_at")
-    order_start, line_start = ordering.id_starts(tables)
-    plan = chunk_plan(spark, requests, out_dir, chunk_rows)
-
-    def decide_chunk(k: int, earlier: DataFrame | None) -> DataFrame:
-        next_order, next_line = order_start, line_start
-        if earlier is not None:
-            used = earlier.filter(F.col("order_id").isNotNull()).agg(
-                F.count(F.lit(1)), F.sum("_lines")).first()
-            next_order += used[0]
-            next_line += used[1] or 0
-        chunk = requests.join(plan.filter(F.col("chunk") == k).select("seq"), "seq", "left_semi")
-        return ordering.decide_orders(tables.diner, tables.menu_item, chunk, next_order, next_line)
-
-    decided = _run_chunks(spark, out_dir, plan, decide_chunk, max_chunks)
-    if decided is None:
-        decided = ordering.decide_orders(tables.diner, tables.menu_item, requests.limit(0),
-                                         order_start, line_start)
-    result = ordering.apply_order_outcomes(tables, requests, decided.drop("chunk"), as_of)
-    return write_result(spark, result, f"{out_dir}/final", "receipts")
+
+    def facts() -> dict:
+        return {"as_of": (as_of or latest_arrival(requests, "requested_at")).isoformat()}
+
+    def decide(_: dict) -> DataFrame:
+        return ordering.decide_orders(tables.diner, tables.menu_item, requests,
+                                      *ordering.id_starts(tables))
+
+    def apply(decided: DataFrame, known: dict) -> JobResult:
+        return ordering.apply_order_outcomes(tables, requests, decided,
+                                             datetime.fromisoformat(known["as_of"]))
+
+    return _resume(spark, out_dir, "receipts", facts, decide, apply, stop_after)
 
 
 def restart_line_changes(spark: SparkSession, data_dir: str, out_dir: str,
-                         chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                         max_chunks: int | None = None) -> DataFrame:
-    """Apply line changes chunk by chunk; rerun with the same arguments to resume."""
+                         stop_after: str | None = None) -> DataFrame:
+    """Apply line changes; rerun with the same arguments to resume."""
     tables = read_tables(spark, data_dir)
     changes = read_log(spark, data_dir, "line_change")
-    line_start = max_id(tables.order_line, "order_detail_id") + 1
-    stored = distinct_rows(tables.order_line, "order_line").select("order_detail_id")
-    plan = chunk_plan(spark, changes, out_dir, chunk_rows)
-
-    def decide_chunk(k: int, earlier: DataFrame | None) -> DataFrame:
-        next_line, present = line_start, stored
-        if earlier is not None:
-            applied = earlier.filter(F.col("reason").isNull())
-            next_line += applied.filter(F.col("_op") == "insert").count()
-            present = stored.join(applied.filter(F.col("_op") == "delete").select(
-                "order_detail_id"), "order_detail_id", "left_anti")
-        chunk = changes.join(plan.filter(F.col("chunk") == k).select("seq"), "seq", "left_semi")
-        return line_changes.decide_line_changes(tables, chunk, next_line, present)
-
-    decided = _run_chunks(spark, out_dir, plan, decide_chunk, max_chunks)
-    if decided is None:
-        decided = line_changes.decide_line_changes(tables, changes.limit(0), line_start)
-    result = line_changes.apply_decided(tables, changes, decided.drop("chunk"))
-    return write_result(spark, result, f"{out_dir}/final", "outcomes")
+
+    def decide(_: dict) -> DataFrame:
+        return line_changes.decide_line_changes(
+            tables, changes, max_id(tables.order_line, "order_detail_id") + 1)
+
+    return _resume(spark, out_dir, "outcomes", dict, decide,
+                   lambda decided, _: line_changes.apply_decided(tables, changes, decided),
+                   stop_after)
 
 
 def run_restart_place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None

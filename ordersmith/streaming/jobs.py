@@ -36,6 +36,7 @@ from ordersmith.plans import line_changes, ordering, payments, signups
 from ordersmith.plans.amounts import write_refreshed
 from ordersmith.plans.common import rejected_requests
 from ordersmith.schema import LOG_SCHEMAS, STORED_SCHEMAS, STORED_TABLES
+from ordersmith.sources.records import read_record, write_record
 from ordersmith.sources.snapshot import (
     conform, is_published, manifest_paths, materialized, new_work_folder, publish, read_log,
     read_tables,
@@ -86,6 +87,24 @@ def read_parts(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return conform(df, schema, path) if schema is not None else df
 
 
+def _start_from(stored: DataFrame, out_dir: str, name: str) -> None:
+    """Write the stored rows a stream starts from, unless an earlier start completed this."""
+    spark = stored.sparkSession
+    if read_record(spark, out_dir, f"base_{name}") is None:
+        _write_part(stored, f"{out_dir}/{name}", BASE)
+        write_record(spark, out_dir, f"base_{name}")
+
+
+def _fixed_as_of(spark: SparkSession, out_dir: str, as_of: datetime | None, data_dir: str,
+                 log_name: str) -> datetime:
+    """The date of a stream's new rows: chosen at its first start and kept by every later one."""
+    known = read_record(spark, out_dir, "as_of")
+    if known is None:
+        chosen = as_of or latest_arrival(read_log(spark, data_dir, log_name), "requested_at")
+        known = write_record(spark, out_dir, "as_of", value=chosen.isoformat())
+    return datetime.fromisoformat(known["value"])
+
+
 def _run(stream: DataFrame, handler, out_dir: str) -> None:
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -101,8 +120,7 @@ def stream_register_customers(spark: SparkSession, data_dir: str, out_dir: str,
     """Register diners from the sign-up stream; the diner table grows per micro-batch."""
     stored = read_tables(spark, data_dir).diner
     start = max_id(stored, "customer_id") + 1
-    if _parts(spark, f"{out_dir}/diner") is None:
-        _write_part(stored, f"{out_dir}/diner", BASE)
+    _start_from(stored, out_dir, "diner")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = _before(spark, f"{out_dir}/diner", batch_id)
@@ -157,11 +175,13 @@ def stream_place_orders(spark: SparkSession, data_dir: str, out_dir: str,
     lines and totals its own orders, and the stored part is refreshed once.
     """
     tables = read_tables(spark, data_dir)
-    as_of = as_of or latest_arrival(read_log(spark, data_dir, "order_request"), "requested_at")
+    as_of = _fixed_as_of(spark, out_dir, as_of, data_dir, "order_request")
     order_start, line_start = ordering.id_starts(tables)
-    if _parts(spark, f"{out_dir}/food_order") is None:
-        _write_part(tables.food_order, f"{out_dir}/food_order", BASE)
-        _write_part(tables.order_line, f"{out_dir}/order_line", BASE)
+    _start_from(tables.food_order, out_dir, "food_order")
+    _start_from(tables.order_line, out_dir, "order_line")
+    # Stored lines that already name an order still to come count towards its total.
+    early_lines = materialized(distinct_rows(tables.order_line, "order_line").filter(
+        F.col("order_id") >= order_start))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = _before(spark, f"{out_dir}/decided", batch_id)
@@ -191,11 +211,9 @@ def stream_place_orders(spark: SparkSession, data_dir: str, out_dir: str,
             _write_part(stored.order_line, f"{out_dir}/order_line", BASE)
         new = result.tables
         _write_part(refresh_amounts(new).tables.order_line, f"{out_dir}/order_line", batch_id)
-        # A new order's total also counts stored lines that already named its id.
-        lines = spark.read.parquet(f"{out_dir}/order_line").filter(
-            (F.col("batch") == BASE) | (F.col("batch") == batch_id)).join(
-            new.food_order.select("order_id"), "order_id", "left_semi")
-        totals = totals_from_lines(new.food_order, lines.select("order_id", "subtotal"))
+        named = early_lines.join(new.food_order.select("order_id"), "order_id", "left_semi")
+        lines = reprice_lines(new.order_line.unionByName(named), tables.menu_item)
+        totals = totals_from_lines(new.food_order, lines.select("order_id", "subtotal", "overflow"))
         orders = new.food_order.drop("total_amount").join(
             totals.select("order_id", "total_amount"), "order_id", "left")
         _write_part(orders.select(*STORED_SCHEMAS["food_order"].fieldNames()),
@@ -213,11 +231,9 @@ def stream_record_payments(spark: SparkSession, data_dir: str, out_dir: str,
                            files_per_batch: int = 1) -> DataFrame:
     """Record payments from the request stream; the payment table grows per micro-batch."""
     tables = read_tables(spark, data_dir)
-    as_of = as_of or latest_arrival(read_log(spark, data_dir, "payment_request"),
-                                    "requested_at")
+    as_of = _fixed_as_of(spark, out_dir, as_of, data_dir, "payment_request")
     start = max_id(tables.payment, "payment_id") + 1
-    if _parts(spark, f"{out_dir}/payment") is None:
-        _write_part(tables.payment, f"{out_dir}/payment", BASE)
+    _start_from(tables.payment, out_dir, "payment")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = _before(spark, f"{out_dir}/payment", batch_id)

@@ -1,4 +1,4 @@
-"""A tiny hand-built database for edge-case tests (all values made up for the tests)."""
+"""The food-ordering database's own sample rows, few enough to check results by hand."""
 
 from datetime import datetime
 from decimal import Decimal as D

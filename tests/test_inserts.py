@@ -4,7 +4,9 @@ import pytest
 
 from ordersmith.plans import inserts
 from ordersmith.plans.reports import order_summary
+from ordersmith.sources.snapshot import read_published
 
+from conftest import assert_same_rows
 from seed import AS_OF, seed_tables
 
 
@@ -69,3 +71,13 @@ def test_lines_keep_the_good_row_or_raise_when_strict(spark):
     assert totals[1] == D("1280.00")
     with pytest.raises(inserts.RejectedRows):
         inserts.insert_rows(t, "order_line", batch, AS_OF, strict=True)
+
+
+def test_sign_up_batch_is_written_without_hashes_in_rejects(spark, odd, tmp_path):
+    got = inserts.run_insert_rows(spark, odd, str(tmp_path))
+    assert_same_rows(got, inserts.INSERT_ROWS_SQL, odd)
+    accepted = {r.customer_id for r in got.collect() if r.customer_id is not None}
+    diners = read_published(spark, str(tmp_path / "tables")).diner
+    assert accepted and accepted <= {r.customer_id for r in diners.select("customer_id").collect()}
+    rejected = spark.read.parquet(str(tmp_path / "rejected.parquet"))
+    assert rejected.count() > 0 and "password_hash" not in rejected.columns

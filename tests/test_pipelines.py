@@ -1,10 +1,12 @@
+import pathlib
 from collections import Counter
 from decimal import Decimal as D
 
 import pytest
 
 from ordersmith.plans import line_changes, nightly, ordering, resumable
-from ordersmith.sources.snapshot import read_published, write_tables
+from ordersmith.sources.records import attempt_folder
+from ordersmith.sources.snapshot import read_log, read_published, write_tables
 
 from conftest import assert_same_rows
 from seed import AS_OF, log, seed_tables
@@ -50,31 +52,32 @@ def test_nightly_batch_sees_each_earlier_step(spark, tmp_path):
     assert summary[2].total_amount == D("120.00") and summary[2].item_count == 1
 
 
-@pytest.mark.parametrize("stops", [[1], [1, 2], [3]])
-def test_restarted_place_orders_equals_one_run(spark, odd, tmp_path, stops):
-    one = ordering.run_place_orders(spark, odd, str(tmp_path / "one"))
-    out = str(tmp_path / "restart")
-    for n in stops:
-        with pytest.raises(resumable.Stopped):
-            resumable.restart_place_orders(spark, odd, out, chunk_rows=700, max_chunks=n)
-    again = resumable.restart_place_orders(spark, odd, out, chunk_rows=700)
-    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, one.collect()))
-    a = read_published(spark, str(tmp_path / "one" / "tables"))
-    b = read_published(spark, f"{out}/final/tables")
-    for name in ("food_order", "order_line"):
-        assert Counter(map(tuple, a.get(name).collect())) == Counter(map(tuple, b.get(name).collect()))
+def _half_written(spark, out, stage, table):
+    """What a stop in the middle of a stage leaves: some rows, and no record of it."""
+    folder = attempt_folder(out, stage)
+    table.limit(3).write.parquet(folder)
+    (pathlib.Path(out) / "_records" / stage / "_temporary").mkdir(parents=True)
 
 
-def test_restarted_line_changes_equals_one_run(spark, odd, tmp_path):
-    one = line_changes.run_apply_line_changes(spark, odd, str(tmp_path / "one"))
+@pytest.mark.parametrize("restart, once, log_name", [
+    (resumable.restart_place_orders, ordering.run_place_orders, "order_request"),
+    (resumable.restart_line_changes, line_changes.run_apply_line_changes, "line_change")])
+def test_a_restarted_job_equals_one_run(spark, odd, tmp_path, restart, once, log_name):
+    one = once(spark, odd, str(tmp_path / "one"))
     out = str(tmp_path / "restart")
+    requests = read_log(spark, odd, log_name)
+    _half_written(spark, out, resumable.DECIDED, requests)
     with pytest.raises(resumable.Stopped):
-        resumable.restart_line_changes(spark, odd, out, chunk_rows=300, max_chunks=2)
-    with pytest.raises(resumable.Stopped):
-        resumable.restart_line_changes(spark, odd, out, chunk_rows=300, max_chunks=3)
-    again = resumable.restart_line_changes(spark, odd, out, chunk_rows=300)
+        restart(spark, odd, out, stop_after=resumable.DECIDED)
+    _half_written(spark, out, resumable.FINISHED, requests)
+    assert resumable.finished_folder(spark, out) is None
+    again = restart(spark, odd, out)
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, one.collect()))
+    folder = resumable.finished_folder(spark, out)
     a = read_published(spark, str(tmp_path / "one" / "tables"))
-    b = read_published(spark, f"{out}/final/tables")
+    b = read_published(spark, f"{folder}/tables")
     for name in ("food_order", "order_line"):
         assert Counter(map(tuple, a.get(name).collect())) == Counter(map(tuple, b.get(name).collect()))
+    # A finished job is not run again, so its published tables are never rewritten.
+    assert restart(spark, odd, out).count() == again.count()
+    assert resumable.finished_folder(spark, out) == folder

@@ -6,6 +6,7 @@ from ordersmith.plans import amounts, reports
 from ordersmith.sources.snapshot import read_tables
 
 from conftest import assert_same_rows
+from seed import seed_tables
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -49,3 +50,11 @@ def test_refresh_amounts_writes_and_is_idempotent(spark, odd, tmp_path):
     assert sorted(lines1, key=lambda r: r.order_detail_id) == sorted(
         lines2, key=lambda r: r.order_detail_id)
     assert any(r.total_amount == Decimal("0.00") for r in got.collect())
+
+
+def test_views_are_read_by_name(spark):
+    tables = seed_tables(spark)
+    for _ in range(2):
+        reports.register_views(tables)
+    assert spark.sql("SELECT * FROM order_summary").collect() == reports.order_summary(tables).collect()
+    assert spark.sql("SELECT * FROM full_menu").columns == reports.full_menu(tables).columns

@@ -48,6 +48,13 @@ def test_ids_do_not_depend_on_partitioning(spark):
     assert {r.seq: r.new_id for r in a} == want == {r.seq: r.new_id for r in b}
 
 
+def test_ids_of_widely_spaced_numbers(spark):
+    step = 3_000_000_000_007  # every number has a bucket, and most a range, of its own
+    rows = spark.range(-200, 300).select((F.col("id") * step).alias("seq"))
+    got = {r.seq: r.new_id for r in assign_ids(rows.repartition(9), "new_id", 1).collect()}
+    assert got == {(i - 200) * step: i + 1 for i in range(500)}
+
+
 def test_parse_keeps_empty_tokens_and_cuts_to_shorter(spark):
     req = log(spark, "order_request", [
         (1, 1, "1,2,3", "1,1", AS_OF), (2, 1, "", "", AS_OF), (3, 1, None, "1", AS_OF),

@@ -1,3 +1,4 @@
+from datetime import datetime
 import os
 from collections import Counter
 
@@ -93,6 +94,22 @@ def test_stream_orders_equal_batch_and_resume(spark, odd, tmp_path):
         assert rows(jobs.read_parts(spark, f"{out}/{name}")) == rows(want.get(name))
 
 
+def test_restarted_order_stream_keeps_its_date_and_completes_its_base(spark, odd, tmp_path):
+    source, files = split_log(spark, odd, "order_request", str(tmp_path / "src"), 3)
+    later = hold_back(files, 1)
+    out = str(tmp_path / "out")
+    # What a stop leaves while the stored rows are still being written.
+    read_log(spark, odd, "order_request").limit(0).write.parquet(f"{out}/food_order/batch=-1")
+    first, second = datetime(2026, 1, 1), datetime(2026, 2, 2)
+    jobs.stream_place_orders(spark, odd, out, as_of=first, source=source)
+    arrive(later)
+    jobs.stream_place_orders(spark, odd, out, as_of=second, source=source)
+    orders = spark.read.parquet(f"{out}/food_order")
+    assert {r[0] for r in orders.filter("batch >= 0").select("order_date").distinct().collect()} \
+        == {first}
+    assert orders.filter("batch = -1").count() > 0
+
+
 def test_stream_payments_equal_batch(spark, odd, tmp_path):
     source, files = split_log(spark, odd, "payment_request", str(tmp_path / "src"), 4)
     out = str(tmp_path / "out")
