@@ -13,6 +13,8 @@ snapshots are immutable, so a referenced table never changes under it.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from dataclasses import dataclass, replace
 
@@ -196,11 +198,15 @@ def work_root(spark: SparkSession) -> str:
 
     Job outputs must live on storage every executor and a restarted driver
     can see, so the session's ``spark.checkpoint.dir`` is used and never a
-    machine-local temporary folder.
+    machine-local temporary folder.  Only a session that runs in a single
+    process on one machine gets a temporary folder when it names none.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder for their outputs"
