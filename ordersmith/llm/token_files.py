@@ -32,9 +32,9 @@ from ordersmith.llm.documents import read_text_table, text_slices
 from ordersmith.sources.snapshot import materialized, new_work_folder
 
 END_ID = 2
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 600_000
 CACHED_CHUNK_CHARS = 40
-SLICE_CHARS = 16_000_000
+SLICE_CHARS = 8_000_000
 
 # Four two-bit length codes per control byte -> four byte lengths.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.int64) + 1
@@ -204,7 +204,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("part").agg(F.sum("n_tokens").alias("size")).select(
         "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    return (rows.join(offsets, "part").withColumn("start", F.col("offset") + F.col("first"))
+    # One row per part, and there are as many parts as shuffle partitions.
+    return (rows.join(F.broadcast(offsets), "part").withColumn("start", F.col("offset") + F.col("first"))
             .select("doc_id", "start", "n_tokens", "control", "data")
             .mapInPandas(run, "doc_id long, start long, n_tokens long, ids binary"))
 
