@@ -63,48 +63,51 @@ def reprice_lines(order_line: DataFrame, menu_item: DataFrame) -> DataFrame:
     )
 
 
-def totals_from_lines(food_order: DataFrame, lines: DataFrame) -> DataFrame:
-    """``order_id, total_amount, overflow`` for every distinct order.
-
-    ``lines`` carries ``order_id, subtotal`` and optionally a per-line
-    ``overflow`` flag.  The total is the sum of the subtotals with NULLs
-    ignored, 0.00 for an order without lines, and NULL with ``overflow`` true
-    when a line or the sum does not fit.  Lines of unknown orders are ignored.
+def orders_with_totals(food_order: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every distinct order with its total derived from ``lines``.
+
+    ``lines`` holds distinct lines with ``order_id, subtotal`` and optionally
+    a per-line ``overflow`` flag.  ``total_amount`` is the sum of the subtotals with
+    NULLs ignored, 0.00 for an order without lines, and NULL with ``overflow``
+    true when a line or the sum does not fit.  Lines of unknown orders are
+    ignored.  ``stored_total`` keeps the total as it was stored and
+    ``item_count`` is the number of lines, so a report needs one pass over
+    the orders and one over the lines.
     """
     line_flag = F.col("overflow") if "overflow" in lines.columns else F.lit(False)
     per_order = (
         lines.filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.sum("subtotal").alias("_sum"), any_true(line_flag).alias("_line_overflow"))
+        .agg(F.sum("subtotal").alias("_sum"), any_true(line_flag).alias("_line_overflow"),
+             F.count(F.lit(1)).alias("_lines"))
     )
-    orders = distinct_rows(food_order, "food_order").select("order_id")
-    joined = orders.join(per_order, "order_id", "left")
+    joined = distinct_rows(food_order, "food_order").join(per_order, "order_id", "left")
     overflow = F.coalesce(F.col("_line_overflow"), F.lit(False)) | money_overflows("_sum")
     total = F.coalesce(F.col("_sum"), F.lit(0)).cast("decimal(20,2)")
     return joined.select(
-        "order_id",
+        "order_id", "customer_id", "order_date", "status",
         F.when(~overflow, total.try_cast(MONEY)).alias("total_amount"),
+        F.col("total_amount").alias("stored_total"),
         overflow.alias("overflow"),
+        F.coalesce("_lines", F.lit(0)).cast("long").alias("item_count"),
     )
 
 
+def totals_from_lines(food_order: DataFrame, lines: DataFrame) -> DataFrame:
+    """``order_id, total_amount, overflow`` for every distinct order."""
+    return orders_with_totals(food_order, lines).select("order_id", "total_amount", "overflow")
+
+
 def order_totals(food_order: DataFrame, order_line: DataFrame) -> DataFrame:
     """Each order's total from its lines' *stored* subtotals (lines not repriced)."""
     lines = distinct_rows(order_line, "order_line").select("order_id", "subtotal")
     return totals_from_lines(food_order, lines)
 
 
-def current_totals(tables: Tables) -> DataFrame:
-    """Each order's total at current prices, as a refresh would store it."""
-    lines = reprice_lines(tables.order_line, tables.menu_item)
-    return totals_from_lines(tables.food_order, lines.select("order_id", "subtotal", "overflow"))
-
-
-def with_totals(food_order: DataFrame, totals: DataFrame) -> DataFrame:
-    """``food_order`` (copies collapsed) with ``total_amount`` replaced by ``totals``."""
-    orders = distinct_rows(food_order, "food_order").drop("total_amount")
-    return orders.join(totals.select("order_id", "total_amount"), "order_id", "left").select(
-        *ORDER_COLUMNS)
+def current_orders(tables: Tables) -> DataFrame:
+    """Every order with its total at current prices, as :func:`orders_with_totals` gives it."""
+    return orders_with_totals(
+        tables.food_order, reprice_lines(tables.order_line, tables.menu_item))
 
 
 @dataclass(frozen=True)
@@ -121,11 +124,9 @@ def refresh_amounts(tables: Tables) -> Refreshed:
     subtotal they already have.
     """
     lines = reprice_lines(tables.order_line, tables.menu_item)
-    totals = totals_from_lines(tables.food_order, lines.select("order_id", "subtotal", "overflow"))
+    orders = orders_with_totals(tables.food_order, lines)
     return Refreshed(
-        tables.with_tables(
-            order_line=lines.select(*LINE_COLUMNS),
-            food_order=with_totals(tables.food_order, totals),
-        ),
-        totals,
+        tables.with_tables(order_line=lines.select(*LINE_COLUMNS),
+                           food_order=orders.select(*ORDER_COLUMNS)),
+        orders.select("order_id", "total_amount", "overflow"),
     )

@@ -25,10 +25,8 @@ def write_refreshed(tables: Tables, folder: str) -> Tables:
     for name in ("restaurant", "menu_item", "diner", "payment"):
         paths[name] = tables.stored_path(name) or write_table(tables.get(name), folder, name)
     paths["order_line"] = write_table(lines.select(*pricing.LINE_COLUMNS), folder, "order_line")
-    totals = pricing.totals_from_lines(
-        tables.food_order, lines.select("order_id", "subtotal", "overflow"))
-    paths["food_order"] = write_table(pricing.with_totals(tables.food_order, totals),
-                                      folder, "food_order")
+    orders = pricing.orders_with_totals(tables.food_order, lines)
+    paths["food_order"] = write_table(orders.select(*pricing.ORDER_COLUMNS), folder, "food_order")
     publish(spark, folder, list(STORED_TABLES), paths)
     return read_tables(spark, folder)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.functions import line_amount, money_overflows, text_key, to_money
 from ordersmith.operators.dedup import distinct_rows
-from ordersmith.operators.pricing import current_totals
+from ordersmith.operators.pricing import current_orders
 from ordersmith.operators.ranking import rank_by_count, top_k_per_group
 from ordersmith.plans.reports import CURRENT_TOTALS_CTE
 from ordersmith.schema import MONEY_SUM
@@ -34,7 +34,7 @@ def approx_distinct(c: str, lg_k: int) -> Column:
 
 def payment_reconciliation(t: Tables) -> DataFrame:
     """Each payment of a known order against the order's total at current prices."""
-    totals = current_totals(t).select("order_id", F.col("total_amount").alias("recomputed_total"))
+    totals = current_orders(t).select("order_id", F.col("total_amount").alias("recomputed_total"))
     paid = t.payment.select("payment_id", "order_id", "amount").join(totals, "order_id")
     difference = F.col("amount") - F.col("recomputed_total")
     return paid.select(
@@ -47,11 +47,8 @@ def payment_reconciliation(t: Tables) -> DataFrame:
 
 def stale_total_audit(t: Tables) -> DataFrame:
     """Orders whose stored total differs from the total at current prices."""
-    orders = distinct_rows(t.food_order, "food_order").select(
-        "order_id", F.col("total_amount").alias("stored_total"))
-    totals = current_totals(t).withColumnRenamed("total_amount", "recomputed_total")
     return (
-        orders.join(totals, "order_id")
+        current_orders(t).withColumnRenamed("total_amount", "recomputed_total")
         .filter(~F.col("stored_total").eqNullSafe(F.col("recomputed_total")))
         .select("order_id", "stored_total", "recomputed_total", "overflow")
     )
@@ -60,10 +57,9 @@ def stale_total_audit(t: Tables) -> DataFrame:
 def unpaid_orders(t: Tables) -> DataFrame:
     """Orders no payment names, with their total at current prices."""
     paid = t.payment.filter(F.col("order_id").isNotNull()).select("order_id")
-    orders = distinct_rows(t.food_order, "food_order").join(paid, "order_id", "left_anti")
-    totals = current_totals(t).select("order_id", F.col("total_amount").alias("recomputed_total"))
-    return orders.join(totals, "order_id", "left").select(
-        "order_id", "customer_id", "order_date", "status", "recomputed_total")
+    return current_orders(t).join(paid, "order_id", "left_anti").select(
+        "order_id", "customer_id", "order_date", "status",
+        F.col("total_amount").alias("recomputed_total"))
 
 
 def restaurant_sales(t: Tables) -> DataFrame:
@@ -117,11 +113,8 @@ def top_items_per_restaurant(t: Tables, k: int = 3) -> DataFrame:
 
 def diner_order_stats(t: Tables) -> DataFrame:
     """Per diner with orders: order count, first and last date, value at current prices."""
-    orders = distinct_rows(t.food_order, "food_order").join(
-        t.diner.select("customer_id"), "customer_id", "left_semi")
-    totals = current_totals(t).select("order_id", "total_amount")
     return (
-        orders.drop("total_amount").join(totals, "order_id", "left")
+        current_orders(t).join(t.diner.select("customer_id"), "customer_id", "left_semi")
         .groupBy("customer_id")
         .agg(
             F.count("order_id").alias("orders"),
@@ -134,20 +127,13 @@ def diner_order_stats(t: Tables) -> DataFrame:
 
 def daily_order_totals(t: Tables) -> DataFrame:
     """Per calendar day: orders, their lines, and their value at current prices."""
-    orders = distinct_rows(t.food_order, "food_order").filter(F.col("order_date").isNotNull())
-    per_order_lines = (
-        distinct_rows(t.order_line, "order_line").filter(F.col("order_id").isNotNull())
-        .groupBy("order_id").agg(F.count("order_detail_id").alias("_lines"))
-    )
-    totals = current_totals(t).select("order_id", "total_amount")
     return (
-        orders.select("order_id", F.to_date("order_date").alias("day"))
-        .join(per_order_lines, "order_id", "left")
-        .join(totals, "order_id", "left")
+        current_orders(t).filter(F.col("order_date").isNotNull())
+        .withColumn("day", F.to_date("order_date"))
         .groupBy("day")
         .agg(
             F.count("order_id").alias("orders"),
-            F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("lines"),
+            F.sum("item_count").alias("lines"),
             F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY_SUM).alias("order_value"),
         )
     )

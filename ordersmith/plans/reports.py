@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.operators.dedup import distinct_rows
-from ordersmith.operators.pricing import current_totals
+from ordersmith.operators.pricing import current_orders
 from ordersmith.sources.snapshot import Tables, read_tables
 
 SUMMARY_COLUMNS = (
@@ -42,32 +42,27 @@ def line_counts(order_line: DataFrame) -> DataFrame:
     )
 
 
-def order_summary(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
-    """One row per order of a known diner: who, when, status, total, payment, lines.
-
-    ``total_amount`` is the stored total unless ``totals`` (``order_id,
-    total_amount``) is given, as for the summary over freshly derived amounts.
-    """
-    orders = distinct_rows(tables.food_order, "food_order")
-    if totals is not None:
-        orders = orders.drop("total_amount").join(
-            totals.select("order_id", "total_amount"), "order_id", "left")
+def summarize(orders: DataFrame, tables: Tables) -> DataFrame:
+    """One row per order of a known diner, from orders that carry their ``item_count``."""
     diners = tables.diner.select("customer_id", F.col("name").alias("customer_name"), "email")
-    summary = (
+    return (
         orders.join(first_payments(tables.payment), "order_id", "left")
-        .join(line_counts(tables.order_line), "order_id", "left")
         .join(diners, "customer_id")
+        .select("order_id", "customer_name", "email", "order_date", "status", "total_amount",
+                "payment_method", "payment_status",
+                F.coalesce("item_count", F.lit(0)).cast("long").alias("item_count"))
     )
-    return summary.select(
-        "order_id", "customer_name", "email", "order_date", "status", "total_amount",
-        "payment_method", "payment_status",
-        F.coalesce(F.col("item_count"), F.lit(0)).cast("long").alias("item_count"),
-    )
+
+
+def order_summary(tables: Tables) -> DataFrame:
+    """Per order of a known diner: who, when, status, stored total, payment, lines."""
+    orders = distinct_rows(tables.food_order, "food_order")
+    return summarize(orders.join(line_counts(tables.order_line), "order_id", "left"), tables)
 
 
 def refreshed_order_summary(tables: Tables) -> DataFrame:
     """The order summary with every total recomputed at current prices."""
-    return order_summary(tables, current_totals(tables))
+    return summarize(current_orders(tables), tables)
 
 
 def full_menu(tables: Tables) -> DataFrame:

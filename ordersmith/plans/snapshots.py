@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from ordersmith.operators import integrity
 from ordersmith.operators.dedup import exact_distinct
-from ordersmith.operators.pricing import reprice_lines, totals_from_lines, with_totals, LINE_COLUMNS
+from ordersmith.operators.pricing import (
+    LINE_COLUMNS, ORDER_COLUMNS, orders_with_totals, reprice_lines,
+)
 from ordersmith.schema import PRIMARY_KEY, STORED_SCHEMAS, STORED_TABLES
 from ordersmith.sources.snapshot import (
     Tables, new_work_folder, publish, read_log, read_table, read_tables, table_path,
@@ -167,10 +169,9 @@ def bootstrap_database(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     lines = _keep_known(_keep_known(clean.order_line, "order_id", orders, "order_id"),
                         "item_id", menu_item, "item_id")
     priced = load("priced_lines", reprice_lines(lines, menu_item), work)
-    totals = totals_from_lines(orders, priced.select("order_id", "subtotal", "overflow"))
-    fitting = load("totals", totals.filter(~F.col("overflow")).select(
-        "order_id", "total_amount"), work)
-    load("food_order", with_totals(_keep_known(orders, "order_id", fitting, "order_id"), fitting))
+    totaled = orders_with_totals(orders, priced)
+    food_order = load("food_order", totaled.filter(~F.col("overflow")).select(*ORDER_COLUMNS))
+    fitting = food_order.select("order_id", "total_amount")
     load("order_line", _keep_known(priced, "order_id", fitting, "order_id").select(*LINE_COLUMNS))
     # Payments copy their order's derived total, as a payment does when made.
     load("payment", _keep_known(clean.payment, "order_id", fitting, "order_id").drop("amount")

@@ -8,8 +8,9 @@ Spark logs in the query's checkpoint before the batch runs, so:
 * every output of micro-batch ``b`` goes to a ``batch=b`` folder, written
   with overwrite: a micro-batch re-run after a failure replaces its own
   partial output instead of adding to it;
-* the state a micro-batch reads (ids used, keys claimed, lines deleted)
-  comes only from folders of batches before it;
+* the state a micro-batch reads (next ids, keys claimed, current lines) comes
+  only from batches before it; next ids are a one-row record of the batch
+  before, so they cost the same however long the stream has run;
 * a restarted query resumes after the last committed micro-batch, so no
   request is decided twice or skipped.
 
@@ -29,7 +30,7 @@ from ordersmith.functions import text_key
 from ordersmith.operators.dedup import distinct_rows
 from ordersmith.operators.ids import max_id
 from ordersmith.operators.pricing import (
-    refresh_amounts, reprice_lines, totals_from_lines, with_totals,
+    orders_with_totals, refresh_amounts, reprice_lines,
 )
 from ordersmith.operators.requests import latest_arrival
 from ordersmith.plans import line_changes, ordering, payments, signups
@@ -105,6 +106,11 @@ def _fixed_as_of(spark: SparkSession, out_dir: str, as_of: datetime | None, data
     return datetime.fromisoformat(known["value"])
 
 
+def _ids_after(spark: SparkSession, out_dir: str, batch_id: int, **starts: int) -> dict[str, int]:
+    """The next free ids after a micro-batch; ``starts`` before the first one."""
+    return starts if batch_id < 0 else read_record(spark, out_dir, f"ids_after_{batch_id}")
+
+
 def _run(stream: DataFrame, handler, out_dir: str) -> None:
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -124,15 +130,14 @@ def stream_register_customers(spark: SparkSession, data_dir: str, out_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = _before(spark, f"{out_dir}/diner", batch_id)
-        claimed = None
-        next_id = start
-        if added is not None and added.limit(1).count():
-            claimed = added.select(text_key("email").alias("_key")).filter(
-                F.col("_key").isNotNull())
-            next_id = max(start, max_id(added, "customer_id") + 1)
+        claimed = None if added is None else added.select(
+            text_key("email").alias("_key")).filter(F.col("_key").isNotNull())
+        next_id = _ids_after(spark, out_dir, batch_id - 1, diner=start)["diner"]
         outcomes = signups.decide_signups(stored, batch, next_id, claimed).drop("_key")
         _write_part(outcomes, f"{out_dir}/outcomes", batch_id)
         decided = spark.read.parquet(f"{out_dir}/outcomes/batch={batch_id}")
+        write_record(spark, out_dir, f"ids_after_{batch_id}",
+                     diner=next_id + decided.filter(F.col("customer_id").isNotNull()).count())
         _write_part(batch.join(decided.filter(F.col("customer_id").isNotNull()), "seq")
                     .select(*signups.DINER_COLUMNS), f"{out_dir}/diner", batch_id)
         _write_part(rejected_requests(batch, decided), f"{out_dir}/rejected", batch_id)
@@ -184,18 +189,17 @@ def stream_place_orders(spark: SparkSession, data_dir: str, out_dir: str,
         F.col("order_id") >= order_start))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = _before(spark, f"{out_dir}/decided", batch_id)
-        next_order, next_line, refreshed = order_start, line_start, False
-        if earlier is not None:
-            used = earlier.filter(F.col("order_id").isNotNull()).agg(
-                F.count(F.lit(1)), F.sum("_lines")).first()
-            next_order += used[0]
-            next_line += used[1] or 0
-            refreshed = used[0] > 0
+        ids = _ids_after(spark, out_dir, batch_id - 1, order=order_start, line=line_start)
+        next_order, next_line = ids["order"], ids["line"]
+        refreshed = next_order > order_start
         ordering.decide_orders(tables.diner, tables.menu_item, batch, next_order,
                                next_line).write.mode("overwrite").parquet(
             f"{out_dir}/decided/batch={batch_id}")
         decided = spark.read.parquet(f"{out_dir}/decided/batch={batch_id}")
+        placed, placed_lines = decided.filter(F.col("order_id").isNotNull()).agg(
+            F.count(F.lit(1)), F.coalesce(F.sum("_lines"), F.lit(0))).first()
+        write_record(spark, out_dir, f"ids_after_{batch_id}",
+                     order=next_order + placed, line=next_line + placed_lines)
         _write_part(decided.select(*ordering.OUTCOME_COLUMNS), f"{out_dir}/outcomes", batch_id)
         _write_part(rejected_requests(batch, decided), f"{out_dir}/rejected", batch_id)
         result = ordering.apply_order_outcomes(tables.with_tables(
@@ -213,9 +217,7 @@ def stream_place_orders(spark: SparkSession, data_dir: str, out_dir: str,
         _write_part(refresh_amounts(new).tables.order_line, f"{out_dir}/order_line", batch_id)
         named = early_lines.join(new.food_order.select("order_id"), "order_id", "left_semi")
         lines = reprice_lines(new.order_line.unionByName(named), tables.menu_item)
-        totals = totals_from_lines(new.food_order, lines.select("order_id", "subtotal", "overflow"))
-        orders = new.food_order.drop("total_amount").join(
-            totals.select("order_id", "total_amount"), "order_id", "left")
+        orders = orders_with_totals(new.food_order, lines)
         _write_part(orders.select(*STORED_SCHEMAS["food_order"].fieldNames()),
                     f"{out_dir}/food_order", batch_id)
 
@@ -237,13 +239,13 @@ def stream_record_payments(spark: SparkSession, data_dir: str, out_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = _before(spark, f"{out_dir}/payment", batch_id)
-        paid, next_id = tables.payment, start
-        if added is not None and added.limit(1).count():
-            paid = paid.unionByName(added)
-            next_id = max(start, max_id(added, "payment_id") + 1)
+        paid = tables.payment if added is None else tables.payment.unionByName(added)
+        next_id = _ids_after(spark, out_dir, batch_id - 1, payment=start)["payment"]
         outcomes = payments.decide_payments(tables.food_order, paid, batch, next_id)
         _write_part(outcomes, f"{out_dir}/outcomes", batch_id)
         decided = spark.read.parquet(f"{out_dir}/outcomes/batch={batch_id}")
+        write_record(spark, out_dir, f"ids_after_{batch_id}",
+                     payment=next_id + decided.filter(F.col("payment_id").isNotNull()).count())
         _write_part(payments.new_payments(batch, decided, as_of), f"{out_dir}/payment", batch_id)
         _write_part(rejected_requests(batch, decided), f"{out_dir}/rejected", batch_id)
 
@@ -291,7 +293,6 @@ def stream_line_changes(spark: SparkSession, data_dir: str, out_dir: str,
     """
     tables = read_tables(spark, data_dir)
     line_start = max_id(tables.order_line, "order_detail_id") + 1
-    stored = distinct_rows(tables.order_line, "order_line").select("order_detail_id")
     base = f"{out_dir}/tables/base"
     if not is_published(spark, base):
         refreshed = refresh_amounts(tables).tables
@@ -301,19 +302,13 @@ def stream_line_changes(spark: SparkSession, data_dir: str, out_dir: str,
             **{n: tables.stored_path(n) for n in ("restaurant", "menu_item", "diner", "payment")},
             "order_line": tuple(lines.values()), "food_order": tuple(orders.values())})
 
-    def current(batch_id: int) -> str:
-        done = [b for b in range(batch_id - 1, -1, -1)
-                if is_published(spark, f"{out_dir}/tables/batch={b}")]
-        return f"{out_dir}/tables/batch={done[0]}" if done else base
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = _before(spark, f"{out_dir}/decided", batch_id)
-        next_line, present = line_start, stored
-        if earlier is not None:
-            applied = earlier.filter(F.col("reason").isNull())
-            next_line += applied.filter(F.col("_op") == "insert").count()
-            present = stored.join(applied.filter(F.col("_op") == "delete").select(
-                "order_detail_id"), "order_detail_id", "left_anti")
+        # Every micro-batch publishes its set, so the one before holds the current lines.
+        now = f"{out_dir}/tables/batch={batch_id - 1}" if batch_id else base
+        state = read_tables(spark, now)
+        next_line = _ids_after(spark, out_dir, batch_id - 1, line=line_start)["line"]
+        # Only lines stored before the log began can be named by it.
+        present = state.order_line.filter(F.col("order_detail_id") < line_start)
         line_changes.decide_line_changes(tables, batch, next_line, present).write.mode(
             "overwrite").parquet(f"{out_dir}/decided/batch={batch_id}")
         decided = spark.read.parquet(f"{out_dir}/decided/batch={batch_id}")
@@ -321,10 +316,10 @@ def stream_line_changes(spark: SparkSession, data_dir: str, out_dir: str,
                     batch_id)
         _write_part(rejected_requests(batch, decided), f"{out_dir}/rejected", batch_id)
 
-        now = current(batch_id)
-        state = read_tables(spark, now)
         paths = manifest_paths(spark, now)
         applied = decided.filter(F.col("reason").isNull())
+        write_record(spark, out_dir, f"ids_after_{batch_id}",
+                     line=next_line + applied.filter(F.col("_op") == "insert").count())
         named = applied.filter(F.col("_op").isin("update", "delete")).select("order_detail_id")
         touched_orders = state.order_line.join(named, "order_detail_id", "left_semi").select(
             "order_id").unionByName(applied.filter(F.col("_op").isin("insert", "update"))
@@ -339,15 +334,15 @@ def stream_line_changes(spark: SparkSession, data_dir: str, out_dir: str,
             in_touched = _bucket("order_id", buckets).isin(touched)
             lines = line_changes.changed_lines(state.order_line.filter(in_touched), decided)
             repriced = reprice_lines(lines, tables.menu_item).transform(materialized)
-            orders = state.food_order.filter(in_touched)
-            totals = totals_from_lines(orders, repriced.select("order_id", "subtotal", "overflow"))
+            orders = orders_with_totals(state.food_order.filter(in_touched), repriced)
             written_lines = _write_buckets(repriced.select(*STORED_SCHEMAS["order_line"].fieldNames()),
                                            folder, "order_line", "order_id", buckets)
-            written_orders = _write_buckets(with_totals(orders, totals), folder, "food_order",
-                                            "order_id", buckets)
+            written_orders = _write_buckets(orders.select(*STORED_SCHEMAS["food_order"].fieldNames()),
+                                            folder, "food_order", "order_id", buckets)
             new_paths["order_line"] = tuple(kept["order_line"]) + tuple(written_lines.values())
             new_paths["food_order"] = tuple(kept["food_order"]) + tuple(written_orders.values())
         publish(spark, folder, list(STORED_TABLES), new_paths)
+        write_record(spark, out_dir, "latest_tables", batch=batch_id)
 
     _run(log_stream(spark, source or stored_log_source(data_dir, "line_change"),
                     "line_change", files_per_batch), handle, out_dir)
@@ -356,12 +351,8 @@ def stream_line_changes(spark: SparkSession, data_dir: str, out_dir: str,
 
 def latest_line_tables(spark: SparkSession, out_dir: str) -> str:
     """The folder of the last table set a line-change stream published."""
-    b = 0
-    last = f"{out_dir}/tables/base"
-    while is_published(spark, f"{out_dir}/tables/batch={b}"):
-        last = f"{out_dir}/tables/batch={b}"
-        b += 1
-    return last
+    latest = read_record(spark, out_dir, "latest_tables")
+    return f"{out_dir}/tables/batch={latest['batch']}" if latest else f"{out_dir}/tables/base"
 
 
 def run_stream_register_customers(spark: SparkSession, data_dir: str) -> DataFrame:

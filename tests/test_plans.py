@@ -43,6 +43,17 @@ def test_only_the_bounded_histogram_is_single_partition(spark, sf001):
     assert len(re.findall(r"Exchange SinglePartition", text)) <= 1
 
 
+@pytest.mark.parametrize("build", [
+    reports.order_summary, reports.refreshed_order_summary, analytics.payment_reconciliation,
+    analytics.stale_total_audit, analytics.unpaid_orders, analytics.diner_order_stats,
+    analytics.daily_order_totals,
+])
+def test_reports_read_orders_and_lines_once(spark, sf001, build):
+    text = plan_text(build(read_tables(spark, sf001)))
+    for table in ("food_order", "order_line"):
+        assert len(re.findall(rf"Location: .*{table}\.parquet", text)) == 1, table
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(reports.order_summary(read_tables(spark, sf001)))
     line_scans = [s for s in re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
