@@ -181,7 +181,7 @@ def bootstrap_database(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
     written = read_tables(spark, database)
     rows = collapse(tables)
-    overflowed = totals.filter(F.col("overflow")).select(F.col("order_id").alias("row_key"))
+    overflowed = totaled.filter(F.col("overflow")).select(F.col("order_id").alias("row_key"))
     rejected = []
     for name in STORED_TABLES:
         key = PRIMARY_KEY[name]
