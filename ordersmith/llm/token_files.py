@@ -16,7 +16,6 @@ container: it gives atomic task commits on any storage Spark can write.
 from __future__ import annotations
 
 import os
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,6 +33,7 @@ from ordersmith.sources.snapshot import materialized, new_work_folder
 END_ID = 2
 CACHED_CHUNKS = 600_000
 CACHED_CHUNK_CHARS = 40
+MARKED_CHUNKS = 64
 SLICE_CHARS = 8_000_000
 
 # Four two-bit length codes per control byte -> four byte lengths.
@@ -43,34 +43,61 @@ LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.in
 class ChunkTokenizer:
     """A ``tokenizers`` vocabulary applied to space-separated chunks, with a cache.
 
-    For vocabularies that normalise white space away and never build a token
-    across it, the ids of a text are the ids of its chunks in order, so a
-    chunk seen before needs no work.
+    For vocabularies that lower-case text, normalise white space away and
+    never build a token across it or across a letter and a punctuation mark,
+    the ids of a text are the ids of its chunks in order, so a chunk seen
+    before needs no work.
+
+    New chunks are tokenized many at a time, with a special token between
+    them that shows where each one's ids end.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.cache: dict[str, bytes] = {"": b""}
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.mark_id, self.mark = next(
+            (i, t.content) for i, t in added.items()
+            if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word))
+
+    def _tokenize(self, chunks: list[str]) -> None:
+        plain = [c for c in chunks if self.mark not in c]
+        groups = [self.mark.join(plain[i:i + MARKED_CHUNKS])
+                  for i in range(0, len(plain), MARKED_CHUNKS)]
+        ids = [np.array([*e.ids, self.mark_id], dtype="<u4")
+               for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)]
+        flat = np.concatenate(ids) if ids else np.zeros(0, dtype="<u4")
+        data = flat.tobytes()
+        start = 0
+        for c, end in zip(plain, (np.flatnonzero(flat == self.mark_id) * 4).tolist(), strict=True):
+            self.cache[c] = data[start:end]
+            start = end + 4
+        for c in chunks:
+            if self.mark in c:
+                found = self.tokenizer.encode(c, add_special_tokens=False).ids
+                self.cache[c] = np.array(found, dtype="<u4").tobytes()
 
     def _chunk_ids(self, chunks: list[str]) -> pa.Array:
-        known = self.cache
-        new = [c for c in chunks if c not in known]
-        if len(known) + len(new) > CACHED_CHUNKS:
-            known = self.cache = {"": b""}
-            new = [c for c in chunks if c]
-        for c, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[c] = struct.pack(f"<{len(e)}I", *e.ids)
-        ids = pa.array([known[c] for c in chunks], pa.large_binary())
+        # Words that differ only in the case of ASCII letters share their ids.
+        keys = [c.lower() if c.isascii() and c.isalpha() else c for c in chunks]
+        new = {c for c in keys if c not in self.cache}
+        if len(self.cache) + len(new) > CACHED_CHUNKS:
+            self.cache = {"": b""}
+            new = {c for c in keys if c}
+        self._tokenize(list(new))
+        ids = pa.array([self.cache[c] for c in keys], pa.large_binary())
         for c in new:
             if len(c) > CACHED_CHUNK_CHARS:
-                del known[c]
+                del self.cache[c]
         return ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
+        spaced = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
+        # A full stop or comma that ends a word is a chunk of its own.
         words = pc.split_pattern(
-            pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+            pc.replace_substring_regex(spaced, r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,]) ", r"\1 \2 "), " ")
         coded = words.flatten().dictionary_encode()
         ids = self._chunk_ids(coded.dictionary.to_pylist()).take(coded.indices)
         _, offsets, data = ids.buffers()

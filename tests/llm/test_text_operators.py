@@ -52,6 +52,16 @@ def test_token_files_hold_the_library_ids_in_order(spark, tmp_path):
         start += len(want)
 
 
+@needs_tokenizers
+def test_cached_chunks_give_the_library_ids_of_odd_texts():
+    cached = token_files.ChunkTokenizer(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    rnd = random.Random(4)
+    parts = [*"aBsTH9.,'<|>é中İÉ× \n\t\u0301\u0308\u0331", "<|endoftext|>", "<|EndOfText|>", ". ", ", "]
+    texts = ["", *("".join(rnd.choices(parts, k=30)) for _ in range(5000))]
+    for text, ids in zip(texts, cached.encode(texts), strict=True):
+        assert ids.tolist() == cached.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packed_integers_round_trip():
     values = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1] * 3, dtype=np.uint32)
     for n in range(len(values)):
