@@ -8,15 +8,29 @@ identifiers follow one another in that sequence.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.llm.documents import read_text_table
 
-# Licence sentences by identifier, as their licences state them.
+# Names of the GNU licences, and the versions that notices of each state.
+GNU = {
+    "GPL": ("GNU General Public License", ("2", "3")),
+    "LGPL": ("GNU Lesser General Public License", ("2", "2.1", "3")),
+    "AGPL": ("GNU Affero General Public License", ("3",)),
+}
+GNU_TERMS = "you can redistribute it and/or modify it under the terms of the "
+PUBLISHED = "as published by the Free Software Foundation"
+
+# Licence sentences by identifier, as their licences state them.  None contains
+# a place where texts are cut.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-header": "Licensed under the Apache License, Version 2.0 (the \"License\");",
+    "apache-foundation": "The ASF licenses this file to You under the Apache License, Version 2.0 "
+                         "(the \"License\");",
     "apache-use": "you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at",
     "mit-notice": "Released under the MIT License.",
@@ -30,10 +44,25 @@ SENTENCES = {
     "mit-condition": "The above copyright notice and this permission notice shall be included in "
                      "all copies or substantial portions of the Software.",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-grant": "This program is free software: you can redistribute it and/or modify it under "
-                 "the terms of the GNU General Public License as published by the Free Software "
-                 "Foundation, either version 3 of the License, or (at your option) any later "
-                 "version.",
+    "gpl2-notice": "This work is licensed under the GNU General Public License, version 2.",
+    **{f"{key.lower()}-terms": f"{GNU_TERMS}{name} {PUBLISHED}" for key, (name, _) in GNU.items()},
+    **{f"{key.lower()}-{v}-terms": f"{GNU_TERMS}{name} version {v} {PUBLISHED}."
+       for key, (name, versions) in GNU.items() for v in versions},
+    **{f"version-{v}-or-later": f"either version {v} of the License, or (at your option) any "
+                                "later version." for v in ("2", "2.1", "3")},
+    **{f"version-{v}": f"version {v} of the License." for v in ("2", "2.1", "3")},
+    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, "
+                  "v. 2.0.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose "
+                 "with or without fee is hereby granted, provided that the above copyright notice "
+                 "and this permission notice appear in all copies.",
+    "isc-grant-2": "Permission to use, copy, modify, and distribute this software for any purpose "
+                   "with or without fee is hereby granted, provided that the above copyright "
+                   "notice and this permission notice appear in all copies.",
+    "cc0-notice": "Licensed under CC0 1.0.",
+    "cc0-dedication": "To the extent possible under law, the author(s) have dedicated all copyright "
+                      "and related and neighboring rights to this software to the public domain "
+                      "worldwide.",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "cc-by-notice": "Licensed under CC BY 4.0.",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
@@ -53,11 +82,22 @@ SENTENCES = {
 RULES = (
     ("Apache-2.0", ("apache-notice",)),
     ("Apache-2.0", ("apache-header", "apache-use", "apache-copy")),
+    ("Apache-2.0", ("apache-foundation", "apache-use", "apache-copy")),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-notice-2",)),
     ("MIT", ("mit-grant", "mit-condition")),
     ("GPL-3.0-only", ("gpl3-notice",)),
-    ("GPL-3.0-or-later", ("gpl-grant",)),
+    ("GPL-2.0-only", ("gpl2-notice",)),
+    *((f"{key}-{v if '.' in v else v + '.0'}-{kind}", rule)
+      for key, (_, versions) in GNU.items() for v in versions for kind, rule in (
+          ("or-later", (f"{key.lower()}-terms", f"version-{v}-or-later")),
+          ("only", (f"{key.lower()}-terms", f"version-{v}")),
+          ("only", (f"{key.lower()}-{v}-terms",)))),
+    ("MPL-2.0", ("mpl-notice",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-2",)),
+    ("CC0-1.0", ("cc0-notice",)),
+    ("CC0-1.0", ("cc0-dedication",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
@@ -69,9 +109,18 @@ FULLER = {"BSD-2-Clause": "BSD-3-Clause"}
 
 # Every known sentence contains one of these words; texts without any are not cut up.
 ANCHORS = r"(?i)licen[sc]e|copyright|permission|permitted"
-# A sentence ends at a full stop, colon or semicolon before white space, or at a blank line.
-SENTENCE_END = r"(?<=[.:;!?])\s+|\n\s*\n"
-LINE_END = r"\n"
+# Comment marks and white space before the first word of a line.
+MARKS = r"(?m)^[^\p{L}\p{N}\n]*+(?:(?:dnl|rem|REM)\b[^\p{L}\p{N}\n]*+)?"
+# A sentence ends at a full stop, colon or semicolon before white space (not at
+# "v. 2.0"), at a blank line, and before an address or the version of a licence,
+# which notices set off in different ways.
+STOPS = (r"(?<=[.:;!?])(?<!\bv\.)\s+|\n\s*\n|\s(?=<?https?://)"
+         r"|\s(?=either\s+version\s)")
+# A line with the first words of a known sentence begins one, whatever came before.
+OPENINGS = "|".join(sorted({re.escape(" ".join(s.split()[:3])) for s in SENTENCES.values()
+                            if s[0].isupper()}))
+SENTENCE_END = rf"{STOPS}|\n(?={OPENINGS})"
+LINE_END = rf"{STOPS}|\n"
 
 
 def normalised(sentence: Column) -> Column:
@@ -94,7 +143,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     ``licenses`` lists the licences found, each once; ``sentences`` the
     identifiers of the known sentences in order.  Sentences may run over
-    several lines, and a notice may stand on a line of its own after a line
+    several lines, also in source comments, and a notice may follow a line
     without a full stop.  Both lists are empty for a null text and for one
     that names no licence.  Repeated rows are scanned like any other, and
     other columns are ignored.
@@ -102,10 +151,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     none = F.array().cast("array<string>")
     hopeful = F.coalesce(text.rlike(ANCHORS), F.lit(False))
+    bare = F.regexp_replace(text, MARKS, "")
     found = docs.select(
         F.col("doc_id").cast("long"),
-        F.when(hopeful, sentence_ids(text, SENTENCE_END)).otherwise(none).alias("sentences"),
-        F.when(hopeful, sentence_ids(text, LINE_END)).otherwise(none).alias("lines"))
+        F.when(hopeful, sentence_ids(bare, SENTENCE_END)).otherwise(none).alias("sentences"),
+        F.when(hopeful, sentence_ids(bare, LINE_END)).otherwise(none).alias("lines"))
 
     def holds(column: str, rule: tuple[str, ...]) -> Column:
         joined = F.concat(F.lit(","), F.array_join(column, ","), F.lit(","))
