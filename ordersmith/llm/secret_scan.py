@@ -33,6 +33,9 @@ MARGIN = 12.0
 # How many characters the general frequencies count for after each character.
 PRIOR = 20
 SAMPLE_DOCUMENTS = 20_000
+# What joins the words of ordinary identifiers, and how many words of a text are joined.
+SEPARATORS = "-_/=+"
+NAME_WORDS = 30
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -96,18 +99,41 @@ def train_ratios(samples: DataFrame) -> list[float]:
     return [math.log(r / i) for r, i in zip(chances(True), chances(False))]
 
 
+def _identifiers(text: Column, day: Column) -> Column:
+    """Ordinary identifiers made of a text's first words: slugs, paths, constants, rule lines.
+
+    Words that touch digits may be parts of keys and are left out.
+    """
+    text = F.substring(text, 1, 20 * NAME_WORDS)
+    for _, pattern, *_ in KINDS:
+        text = F.regexp_replace(text, pattern, " ")
+    words = F.slice(F.regexp_extract_all(text, F.lit(r"\b[A-Za-z]+\b"), F.lit(0)), 1, NAME_WORDS)
+    date = F.split(day.cast("string"), "-")
+    joined = [F.concat(F.repeat(F.lit(c), 20), F.array_join(F.concat(date, words), c))
+              for c in SEPARATORS]
+    return F.array(*joined, F.upper(F.array_join(words, "_")),
+                   F.regexp_replace(F.initcap(F.array_join(words, " ")), " ", ""))
+
+
 def label_samples(docs: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Labelled strings from about ``limit`` documents: assigned secrets, and long words."""
+    """Labelled strings from about ``limit`` documents: assigned secrets, and ordinary names.
+
+    Ordinary are long words, and what the words of a text give when joined in
+    the ways of paths, slugs and names in programs, so that every character a
+    key may have is also known from ordinary strings.
+    """
     total = docs.count()
-    chosen = docs.filter(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(1 << 20))
-                         < (1 << 20) * min(1.0, limit / max(total, 1)))
+    pick = F.crc32(F.col("doc_id").cast("string"))
+    chosen = docs.filter(F.pmod(pick, F.lit(1 << 20)) < (1 << 20) * min(1.0, limit / max(total, 1)))
     _, assigned, group, least = KINDS[0]
     random = chosen.select(F.explode(F.regexp_extract_all(
         "text", F.lit(assigned), F.lit(group))).alias("value")).filter(F.length("value") >= least)
     words = chosen.select(F.explode(F.regexp_extract_all(
         "text", F.lit(WORD), F.lit(0))).alias("value"))
+    day = F.date_add(F.lit("1990-01-01").cast("date"), F.pmod(pick, F.lit(18_000)).cast("int"))
+    names = chosen.select(F.explode(_identifiers(F.col("text"), day)).alias("value"))
     return random.withColumn("is_random", F.lit(True)).union(
-        words.withColumn("is_random", F.lit(False)))
+        words.union(names).withColumn("is_random", F.lit(False)))
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], margin: float = MARGIN) -> DataFrame:
