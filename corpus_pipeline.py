@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ordersmith.llm.decontamination import with_passages
 from ordersmith.llm.documents import read_text_table
 from ordersmith.llm.language_id import fit_language_models, identify_languages
-from ordersmith.llm.near_duplicates import near_duplicate_components
+from ordersmith.llm.near_duplicates import place_rows, text_key
 from ordersmith.llm.pieces import encode_pieces
 from ordersmith.llm.secret_scan import find_secrets, label_samples, redacted, train_ratios
 from ordersmith.sources.snapshot import materialized
@@ -29,10 +29,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, and one of repeated rows."""
-    found = materialized(near_duplicate_components(docs))
-    kept = found.filter("kept and doc_id is not null").groupBy("doc_id").agg(
+    found = materialized(place_rows(docs))
+    kept = found.filter("kept and doc_id is not null").groupBy("doc_id", "text_key").agg(
         F.count("*").alias("rows"))
-    chosen = docs.join(kept.select("doc_id"), "doc_id", "left_semi").unionByName(
+    chosen = docs.withColumn("text_key", text_key()).join(
+        kept, ["doc_id", "text_key"], "left_semi").select(*docs.columns).unionByName(
         docs.filter("doc_id is null"))
     if not kept.filter("rows > 1").isEmpty():
         chosen = chosen.dropDuplicates(["doc_id", "text"])

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.llm.components import connected_components
@@ -72,7 +72,7 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_digest (null for an empty set) and minima of each document."""
+    """doc_id, text_key, n_shingles, set_digest (null for an empty set) and minima of each row."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             texts = pdf["text"].tolist()
@@ -82,14 +82,26 @@ def signatures(docs: DataFrame) -> DataFrame:
                 ends = np.cumsum(sizes)
                 yield pd.DataFrame({
                     "doc_id": pdf["doc_id"].iloc[part].to_numpy(),
+                    "text_key": pdf["text_key"].iloc[part].to_numpy(),
                     "n_shingles": sizes,
                     "set_digest": [hashlib.blake2b(sets[e - n:e], digest_size=16).digest()
                                    if n else None for e, n in zip(ends, sizes)],
                     "minima": [row.tobytes() for row in found],
                 })
 
-    return docs.mapInPandas(run, "doc_id long, n_shingles long, set_digest binary, "
-                                 "minima binary")
+    return docs.mapInPandas(run, "doc_id long, text_key long, n_shingles long, "
+                                 "set_digest binary, minima binary")
+
+
+def text_key() -> Column:
+    """Tells rows with the same ``doc_id`` apart by their text."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def _texts(reps: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """rep and text of the first document of every class in ``reps`` (rep)."""
+    wanted = classes.select("rep", "first.*").join(reps, "rep", "left_semi")
+    return docs.join(wanted, ["doc_id", "text_key"]).select("rep", "text").distinct()
 
 
 def buckets(classes: DataFrame) -> DataFrame:
@@ -116,7 +128,7 @@ def _agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").mapInPandas(run, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity threshold."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -131,10 +143,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                     keep.append(100 * shared >= PERCENT * (len(left) + len(right) - shared))
             yield pdf.loc[keep, ["a", "b"]]
 
-    left = docs.join(pairs, F.col("doc_id") == F.col("a"), "left_semi").distinct().select(
-        F.col("doc_id").alias("a"), F.col("text").alias("left"))
-    right = docs.join(pairs, F.col("doc_id") == F.col("b"), "left_semi").distinct().select(
-        F.col("doc_id").alias("b"), F.col("text").alias("right"))
+    left, right = (_texts(pairs.select(F.col(side).alias("rep")), classes, docs).select(
+        F.col("rep").alias(side), F.col("text").alias(name))
+        for side, name in (("a", "left"), ("b", "right")))
     return pairs.join(left, "a").join(right, "b").mapInPandas(run, "a long, b long")
 
 
@@ -162,8 +173,9 @@ def _links_to_others(asked: list[str], others: list[str], asked_in: np.ndarray,
             yield i, int(near[j])
 
 
-def _across_components(members: DataFrame, components: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (a, b) between documents that share a bucket but not yet a component."""
+def _across_components(members: DataFrame, components: DataFrame, classes: DataFrame,
+                       docs: DataFrame) -> DataFrame:
+    """Links (a, b) between classes that share a bucket but not yet a component."""
     placed = members.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
         "key", "rep", F.coalesce("component", "rep").alias("component"))
     parts = placed.groupBy("key", "component").agg(
@@ -188,7 +200,7 @@ def _across_components(members: DataFrame, components: DataFrame, docs: DataFram
         every("blocks").alias("j"))
     others = rows.select("key", "rep", "component", F.lit(False).alias("asked"),
                          every("asked_blocks").alias("i"), own.alias("j"))
-    texts = docs.join(rows, F.col("doc_id") == F.col("rep"), "left_semi").distinct()
+    texts = _texts(rows.select("rep"), classes, docs)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         one, other = pdf[pdf["asked"]], pdf[~pdf["asked"]]
@@ -197,26 +209,20 @@ def _across_components(members: DataFrame, components: DataFrame, docs: DataFram
                                  one["component"].to_numpy(), other["component"].to_numpy())
         return pd.DataFrame([(ids[i], other_ids[j]) for i, j in found], columns=["a", "b"])
 
-    return (asked.union(others).join(texts, F.col("rep") == F.col("doc_id"))
+    return (asked.union(others).join(texts, "rep")
             .groupBy("key", "i", "j").applyInPandas(run, "a long, b long"))
 
 
-def near_duplicate_components(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
-
-    Two documents are linked when their shingle sets have a Jaccard
-    similarity of at least 0.75; a component is everything reachable by
-    links, named by its smallest ``doc_id``, whose document is the one kept.
-    Texts that are null or have no word are linked with nothing.  Rows that
-    repeat a ``doc_id`` are placed by their own text.  A row without a
-    ``doc_id`` is linked with nothing; its component is null and it is kept.
-    Other columns are ignored; an empty table gives an empty result.
-    """
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+def place_rows(docs: DataFrame) -> DataFrame:
+    """:func:`near_duplicate_components` with the ``text_key`` of every row."""
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
+                       text_key().alias("text_key"))
     signed = materialized(signatures(rows))
-    classes = materialized(signed.filter("doc_id is not null and set_digest is not null")
-                           .groupBy("set_digest").agg(F.min("doc_id").alias("rep"),
-                                                      F.first("minima").alias("minima")))
+    # Classes are numbered, as different texts may share a doc_id.
+    classes = materialized(
+        signed.filter("doc_id is not null and set_digest is not null").groupBy("set_digest").agg(
+            F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("minima").alias("minima"))
+        .withColumn("rep", F.monotonically_increasing_id()))
 
     found = buckets(classes)
     shared = found.groupBy("key").agg(F.min("rep").alias("least"),
@@ -226,20 +232,39 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     pairs = members.filter("rep <> least").select(
         F.col("rep").alias("a"), F.col("least").alias("b")).distinct()
     likely = materialized(_agreeing(pairs, classes))
-    components = connected_components(_confirmed(likely, rows))
-    more = materialized(_across_components(members, components, rows))
+    components = connected_components(_confirmed(likely, classes, rows))
+    more = materialized(_across_components(members, components, classes, rows))
     if not more.isEmpty():
         components = connected_components(components.union(more))
 
-    placed = classes.select("set_digest", "rep").join(
-        components.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "set_digest", F.coalesce("component", "rep").alias("component"))
-    linked = F.col("doc_id").isNotNull() & F.col("set_digest").isNotNull()
-    return signed.select("doc_id", "n_shingles", "set_digest").join(
+    linked = components.join(classes.select(F.col("rep").alias("node"), "first"), "node")
+    heads = linked.groupBy("component").agg(F.min("first").alias("head"))
+    placed = classes.select("set_digest", "rep", "first").join(
+        components.join(heads, "component").select(F.col("node").alias("rep"), "head"),
+        "rep", "left").select("set_digest", F.coalesce("head", "first").alias("head"))
+    own = F.struct("doc_id", "text_key")
+    head = F.when(F.col("doc_id").isNotNull(), F.col("head"))
+    return signed.select("doc_id", "text_key", "n_shingles", "set_digest").join(
         placed, "set_digest", "left").select(
-        "doc_id", "n_shingles",
-        F.when(linked, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"),
-    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+        "doc_id", "text_key", "n_shingles",
+        F.coalesce(head["doc_id"], "doc_id").alias("component_id"),
+        F.coalesce(head == own, F.lit(True)).alias("kept"))
+
+
+def near_duplicate_components(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
+
+    Two documents are linked when their shingle sets have a Jaccard
+    similarity of at least 0.75; a component is everything reachable by
+    links, named by its smallest ``doc_id``, whose document is the one kept.
+    Texts that are null or have no word are linked with nothing.  Rows that
+    repeat a ``doc_id`` are placed by their own text, so components without a
+    link may have the same name; rows that repeat the text as well are kept
+    or not together.  A row without a ``doc_id`` is linked with nothing; its
+    component is null and it is kept.  Other columns are ignored; an empty
+    table gives an empty result.
+    """
+    return place_rows(docs).drop("text_key")
 
 
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
