@@ -189,10 +189,11 @@ def fit_language_models(labelled: DataFrame,
     """Models from (doc_id, text, lang); about ``per_language`` documents of each are read.
 
     Three quarters of the chosen documents are counted, the rest calibrate.
+    The choice is independent of checksums (CRC-32) by which callers may have split the table.
     Rows without text or language are left out; with none left, there are no languages.
     """
     rows = labelled.filter("text is not null and lang is not null").select(
-        "text", "lang", F.crc32(F.concat_ws("-", F.lit("pick"), "doc_id")).alias("pick"))
+        "text", "lang", F.pmod(F.xxhash64(F.lit("pick"), "doc_id"), F.lit(1 << 32)).alias("pick"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     share = F.lit(0.0)
     for lang, size in sizes.items():
