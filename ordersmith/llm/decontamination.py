@@ -8,6 +8,7 @@ text.  There the whole item is compared by Myers' bit-parallel edit distance.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,6 +20,12 @@ from ordersmith.llm.documents import read_text_table
 ERROR_RATE = 0.05
 BLOCK_CHARS = 4_000_000
 WHITE = str.maketrans("\t\n\v\f\r", "     ")
+# White space and invisible characters at either end of an item.
+AROUND = r"^[\s\p{Z}\p{C}]+|[\s\p{Z}\p{C}]+\z"
+# Letters and digits, but for scripts that put no space between words (Thai to
+# Khmer, Chinese, Japanese, Korean).
+JOINING = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uac00-\ud7ff"
+                     r"\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def comparable(text: str) -> str:
@@ -29,6 +36,12 @@ def comparable(text: str) -> str:
     return low.translate(WHITE)
 
 
+def inside_word(text: str, start: int, end: int) -> bool:
+    """Whether the passage begins or ends in the middle of a word."""
+    return any(0 < at < len(text) and JOINING.match(text, at - 1) and JOINING.match(text, at)
+               for at in (start, end))
+
+
 def best_end(pattern: str, text: str, limit: int) -> tuple[int, int] | None:
     """(distance, end) of the passage of ``text`` closest to ``pattern``, if within ``limit``.
 
@@ -88,6 +101,8 @@ class PieceSearch:
                 tried.add((n, start))
                 pattern = self.items[n][1]
                 limit = int(len(pattern) * self.rate)
+                if not limit and inside_word(text, start, start + len(pattern)):
+                    continue
                 first = max(0, start - limit)
                 hit = best_end(pattern, text[first:max(0, start + len(pattern) + limit)], limit)
                 if hit and (n not in found or hit[0] < found[n][0]):
@@ -101,12 +116,14 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, rate: float = ERROR_RAT
 
     Of an item found several times the closest passage is given.  Letter case
     and the kind of white space do not count as edits; everything else does.
-    Items shorter than 1 / ``rate`` characters must occur exactly.  Null and
-    blank items and null texts match nothing; a repeated item is reported as
-    often as it is listed.  Items are searched in blocks of bounded size, so
-    any number of them fits.  An old column ``passages`` is replaced.
+    Items shorter than 1 / ``rate`` characters must occur exactly and as whole
+    words.  White space around an item does not count.  Null and blank items
+    and null texts match nothing; a repeated item is reported as often as it
+    is listed.  Items are searched in blocks of bounded size, so any number of
+    them fits.  An old column ``passages`` is replaced.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.trim("text").alias("text")).filter(
+    items = benchmark.select(
+        F.col("item_id").cast("long"), F.regexp_replace("text", AROUND, "").alias("text")).filter(
         F.length("text") > 0)
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // BLOCK_CHARS + 1
