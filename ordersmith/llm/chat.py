@@ -9,9 +9,10 @@ one with the smallest id stays.  Only what is left is rendered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersmith.llm.arrays import gathered
 from ordersmith.llm.documents import read_text_table
 from ordersmith.sources.snapshot import materialized
 
@@ -26,10 +27,12 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
     shown = F.md5(F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"}))
     ordered = turns.select("conv_id", F.struct("turn", shown.alias("hash")).alias("step")).groupBy(
         "conv_id").agg(F.sort_array(F.collect_set("step")).alias("steps"))
-    rolled = F.aggregate(
-        "steps", F.array().cast("array<string>"),
-        lambda done, step: F.concat(done, F.array(F.md5(F.concat(
-            F.coalesce(F.get(done, F.size(done) - 1), F.lit("")), step["hash"])))))
+
+    def roll(state: Column, step: Column) -> tuple[dict[str, Column], Column]:
+        hashed = F.md5(F.concat(state["hash"], step["hash"]))
+        return {"hash": hashed}, F.array(hashed)
+
+    rolled = gathered(F.col("steps"), {"hash": F.lit("")}, "string", roll)
     return ordered.select("conv_id", rolled.alias("prefixes"))
 
 
@@ -38,7 +41,9 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     hashed = materialized(prefix_hashes(turns))
     whole = hashed.groupBy(F.element_at("prefixes", -1).alias("hash")).agg(
         F.min("conv_id").alias("conv_id"))
-    shorter = hashed.select(F.explode(F.slice("prefixes", 1, F.size("prefixes") - 1)).alias("hash"))
+    # A common opening is a prefix of very many conversations; one row of it is enough.
+    shorter = hashed.select(F.explode(F.slice("prefixes", 1, F.size("prefixes") - 1)).alias(
+        "hash")).distinct()
     return whole.join(shorter, "hash", "left_anti").select("conv_id")
 
 

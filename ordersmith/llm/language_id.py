@@ -2,8 +2,8 @@
 
 One interpolated Kneser-Ney model per language predicts the characters of a
 word from up to four before them.  The n-grams of all languages lie in one
-sorted hash array per order, next to a column of log-probabilities and one of
-back-off weights for each language, so that scoring a word is a few binary
+sorted hash array per order, each with the log-probability and back-off weight
+in the languages where it occurs, so that scoring a word is a few binary
 searches.  A text gets the language with the lowest cross-entropy per
 character.  The scale of the confidence, and the cross-entropy beyond which a
 text is rejected as no known language, are fitted on labelled documents that
@@ -13,17 +13,18 @@ the models have not counted.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.llm.documents import read_text_table
+from ordersmith.llm.documents import read_text_table, text_slices
 from ordersmith.llm.shingles import STEP, mix
+from ordersmith.sources.snapshot import materialized
 
 ORDER = 5
 DISCOUNT = 0.75
@@ -32,7 +33,12 @@ UNKNOWN = "und"
 # Texts may stray this much further from a language than any calibration text.
 SLACK = 1.5
 WORD = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 CACHED_WORDS = 1_000_000
+# How many characters times languages are scored at once.
+COST_CELLS = 4_000_000
+# Cost of a character that no language knows.
+FLOOR = float(np.log(1 << 16))
 
 
 def grams(words: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -55,44 +61,80 @@ def grams(words: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageModels:
+    """N-grams of all languages, one sorted hash array per order.
+
+    The rows of n-gram ``i`` of an order lie between ``starts[i]`` and
+    ``starts[i + 1]``: one for each language in which it occurs, with its
+    log-probability and the weight it gives to shorter ones as a context.
+    ``unseen`` has per language the cost of a character known elsewhere only.
+    """
+
     languages: list[str]
+    unseen: np.ndarray = field(default_factory=lambda: np.zeros(0))
     keys: list[np.ndarray] = field(default_factory=list)
+    starts: list[np.ndarray] = field(default_factory=list)
+    owner: list[np.ndarray] = field(default_factory=list)
     chance: list[np.ndarray] = field(default_factory=list)
     backoff: list[np.ndarray] = field(default_factory=list)
     scale: float = 1.0
     limit: float = np.inf
 
+    @classmethod
+    def of_rows(cls, rows: pd.DataFrame) -> LanguageModels:
+        """Models from rows (lang, size, gram, chance, backoff) of :func:`train_language`."""
+        languages = sorted(rows["lang"].unique())
+        column = rows["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.int32)
+        grams, size = rows["gram"].to_numpy(np.int64).view(np.uint64), rows["size"].to_numpy()
+        models = cls(languages, np.zeros(len(languages)))
+        models.unseen[column[size == 0]] = -rows["chance"].to_numpy()[size == 0]
+        for k in range(1, ORDER + 1 if languages else 1):
+            own = np.flatnonzero(size == k)
+            own = own[np.argsort(grams[own], kind="stable")]
+            keys, starts = np.unique(grams[own], return_index=True)
+            models.keys.append(keys)
+            models.starts.append(np.append(starts, len(own)))
+            models.owner.append(column[own])
+            models.chance.append(rows["chance"].to_numpy()[own])
+            models.backoff.append(rows["backoff"].to_numpy()[own])
+        return models
+
     def word_costs(self, words: list[str]) -> np.ndarray:
         """Negative log-likelihood of each word in each language."""
         out = np.zeros((len(words), len(self.languages)))
-        np.add.at(out, np.repeat(np.arange(len(words)), [len(w) + 2 for w in words]),
-                  self.character_costs(words))
+        # As many words at once as their characters times the languages allow.
+        for part in text_slices(words, max(1, COST_CELLS // len(self.languages))):
+            some = words[part]
+            np.add.at(out, np.repeat(np.arange(part.start, part.stop), [len(w) + 2 for w in some]),
+                      self.character_costs(some))
         return out
 
     def character_costs(self, words: list[str]) -> np.ndarray:
         """The same by character, with the spaces before (cost 0) and after each word."""
         hashes, place, _ = grams(words)
-        cost = np.full((len(place), len(self.languages)), self.floor)
-        before = None
-        for k, (keys, chance, backoff) in enumerate(zip(self.keys, self.chance, self.backoff)):
-            at = np.minimum(np.searchsorted(keys, hashes[k]), len(keys) - 1)
-            known = (keys[at] == hashes[k]) & (place >= k)
-            if before is not None:
+        cost = np.full((len(place), len(self.languages)), FLOOR)
+        before = np.zeros_like(cost)
+        for k, (keys, starts) in enumerate(zip(self.keys, self.starts)):
+            at = np.searchsorted(keys, hashes[k])
+            at[at == len(keys)] = 0
+            known = np.flatnonzero((keys[at] == hashes[k]) & (place >= k) if len(keys) else at)
+            if k:
                 # An unseen n-gram falls back on the shorter one, weighted by its context.
-                context = np.roll(before, 1, axis=0)
-                cost = np.where((place >= k)[:, None], cost - context, cost)
-            cost[known] = -chance[at[known]]
-            before = np.where(known[:, None], backoff[at], 0.0)
+                cost = np.where((place >= k)[:, None], cost - np.roll(before, 1, axis=0), cost)
+            else:
+                cost[known] = self.unseen
+            counts = starts[at[known] + 1] - starts[at[known]]
+            rows = np.arange(counts.sum()) + np.repeat(
+                starts[at[known]] - (counts.cumsum() - counts), counts)
+            cells = np.repeat(known, counts), self.owner[k][rows]
+            cost[cells] = -self.chance[k][rows]
+            before = np.zeros_like(cost)
+            before[cells] = self.backoff[k][rows]
         cost[place == 0] = 0.0
         return cost
 
-    @property
-    def floor(self) -> float:
-        return float(np.log(1 << 16))
-
     def cost_of_texts(self, texts: list[str], known: dict[str, np.ndarray]) -> np.ndarray:
         """Cross-entropy per character of each text in each language; nan without letters."""
-        words = [WORD.findall(t.lower()) for t in texts]
+        words = [words_of(t) for t in texts]
         new = list({w for ws in words for w in ws if w not in known})
         if len(known) + len(new) > CACHED_WORDS:
             known.clear()
@@ -107,17 +149,23 @@ class LanguageModels:
         return out
 
 
-def train(words: pd.DataFrame) -> LanguageModels:
-    """Models from rows (lang, word, n): interpolated Kneser-Ney with one discount.
+def words_of(text: str) -> list[str]:
+    """The runs of letters of a text in lower case."""
+    low = text.lower()
+    words = WORD.findall(low)
+    # The fast pattern also takes fractions and raised or circled numbers for letters.
+    return words if "".join(words).isalpha() else LETTERS.findall(low)
+
+
+def train_language(words: pd.DataFrame) -> pd.DataFrame:
+    """Rows of one language's model from its (lang, word, n): interpolated Kneser-Ney.
 
     The longest n-grams count occurrences, shorter ones the different
     characters seen before them; those at the start of a word, which have
-    nothing before them, count occurrences too.
+    nothing before them, count occurrences too.  One discount is taken from
+    all counts.  The row of size 0 has the chance of a character never seen.
     """
-    languages = sorted(words["lang"].unique())
-    models = LanguageModels(languages)
     hashes, place, owner = grams(words["word"].tolist())
-    column = words["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy()[owner]
     times = words["n"].to_numpy(np.float64)[owner]
     keys, index = [], []
     for k in range(ORDER):
@@ -125,62 +173,75 @@ def train(words: pd.DataFrame) -> LanguageModels:
         keys.append(found)
         index.append(np.full(len(place), -1))
         index[k][place >= k] = at
-    count = len(languages)
-    chance = None
+
+    def add(at: np.ndarray, size: int, weights: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(at, weights, minlength=size).astype(np.float64)
+
+    chances, weights = [], []
     for k in range(ORDER):
-        # The leading space is context only and is never predicted.
-        inside = place >= max(k, 1)
-        grams_at, lang_at = index[k][inside], column[inside]
-        counts = np.zeros((len(keys[k]), count))
+        size = len(keys[k])
         if k == ORDER - 1:
-            np.add.at(counts, (grams_at, lang_at), times[inside])
+            counts = add(index[k][place >= k], size, times[place >= k])
         else:
-            wider = place > max(k, 1) if k == 0 else place > k
-            pairs = np.unique(np.stack([index[k + 1][wider], column[wider], index[k][wider]]),
-                              axis=1)
-            np.add.at(counts, (pairs[2], pairs[1]), 1.0)
+            # The leading space is context only and is never predicted.
+            wider = place > max(k, 1)
+            _, first = np.unique(index[k + 1][wider], return_index=True)
+            counts = add(index[k][wider][first], size)
             if k:
-                start = place == k
-                np.add.at(counts, (index[k][start], column[start]), times[start])
+                counts += add(index[k][place == k], size, times[place == k])
+        left = np.maximum(counts - DISCOUNT, 0)
         if k == 0:
-            total = counts.sum(axis=0)
-            kinds = (counts > 0).sum(axis=0)
-            smooth = np.maximum(counts - DISCOUNT, 0) / total + (
-                DISCOUNT * kinds / total) * np.exp(-models.floor)
-            weight = None
-        else:
-            # Context and shorter n-gram of each n-gram, by one place where it occurs.
-            where = np.zeros(len(keys[k]), np.int64)
-            where[index[k][place >= k]] = np.flatnonzero(place >= k)
-            context, shorter = index[k - 1][where - 1], index[k - 1][where]
-            total = np.zeros((len(keys[k - 1]), count))
-            kinds = np.zeros_like(total)
-            np.add.at(total, context, counts)
-            np.add.at(kinds, context, (counts > 0).astype(float))
-            with np.errstate(divide="ignore", invalid="ignore"):
-                weight = np.where(total > 0, DISCOUNT * kinds / total, 1.0)
-                seen = np.where(total[context] > 0,
-                                np.maximum(counts - DISCOUNT, 0) / total[context], 0.0)
-            smooth = seen + weight[context] * chance[shorter]
-            models.backoff.append(np.log(weight))
-        chance = smooth
-        models.keys.append(keys[k])
-        models.chance.append(np.log(smooth))
-    models.backoff.append(np.zeros_like(chance))
-    return models
+            # Languages of one-letter words only have nothing to count here.
+            total = max(counts.sum(), 1.0)
+            unseen = max(DISCOUNT * (counts > 0).sum() / total, 1 / total) * np.exp(-FLOOR)
+            chances.append(left / total + unseen)
+            continue
+        # Context and shorter n-gram of each n-gram, by one place where it occurs.
+        where = np.zeros(size, np.int64)
+        where[index[k][place >= k]] = np.flatnonzero(place >= k)
+        context, shorter = index[k - 1][where - 1], index[k - 1][where]
+        total = add(context, len(keys[k - 1]), counts)
+        kinds = add(context[counts > 0], len(keys[k - 1]))
+        weight = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+        chances.append(left / np.maximum(total[context], 1) + weight[context] * chances[-1][shorter])
+        weights.append(np.log(weight))
+    weights.append(np.zeros(len(keys[-1])))
+    return pd.DataFrame({
+        "lang": words["lang"].iloc[0],
+        "size": np.repeat(np.arange(ORDER + 1), [1, *map(len, keys)]),
+        "gram": np.concatenate([np.zeros(1, np.uint64), *keys]).view(np.int64),
+        "chance": np.concatenate([[np.log(unseen)], *map(np.log, chances)]),
+        "backoff": np.concatenate([[0.0], *weights])})
 
 
-def calibrate(models: LanguageModels, costs: np.ndarray, truth: np.ndarray) -> LanguageModels:
-    """Fit the confidence scale and the rejection limit on labelled texts' cross-entropies."""
-    def loss(scale: float) -> float:
-        gaps = -scale * (costs - costs.min(axis=1, keepdims=True))
-        return float(np.mean(np.log(np.exp(gaps).sum(axis=1)) - gaps[np.arange(len(truth)), truth]))
+def calibrated(models: LanguageModels, checks: DataFrame) -> LanguageModels:
+    """``models`` with confidence scale and rejection limit fitted on labelled (lang, text).
+
+    The texts are scored in tasks; only sums over all of them come back.
+    """
+    scales = [2.0 ** e for e in range(9)]
+    place = {x: i for i, x in enumerate(models.languages)}
+    shared = checks.sparkSession.sparkContext.broadcast(models)  # bounded by the training sample
+
+    @F.pandas_udf("losses array<double>, least double")
+    def judge(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
+        costs = shared.value.cost_of_texts(texts.tolist(), {})
+        truth = langs.map(place).fillna(-1).to_numpy(np.int64)
+        gaps = costs - costs.min(axis=1, keepdims=True)
+        own = gaps[np.arange(len(truth)), truth]
+        losses = np.stack([np.log(np.exp(-s * gaps).sum(axis=1)) + s * own for s in scales], axis=1)
+        usable = (truth >= 0) & ~np.isnan(own)
+        right = usable & (costs.argmin(axis=1) == truth)
+        return pd.DataFrame({"losses": [x if u else None for x, u in zip(losses, usable)],
+                             "least": np.where(right, costs.min(axis=1), np.nan)})
 
-    if len(truth):
-        models.scale = min((2.0 ** e for e in range(0, 9)), key=loss)
-        right = costs.argmin(axis=1) == truth
-        if right.any():
-            models.limit = float(costs[right].min(axis=1).max()) * SLACK
+    judged = checks.select(judge("text", "lang").alias("found")).select("found.*")
+    sums = judged.agg(*[F.avg(F.col("losses")[i]) for i in range(len(scales))],
+                      F.max(F.nanvl("least", F.lit(None)))).first()
+    if sums[0] is not None:
+        models.scale = scales[int(np.argmin(sums[:-1]))]
+    if sums[-1] is not None:
+        models.limit = sums[-1] * SLACK
     return models
 
 
@@ -191,27 +252,21 @@ def fit_language_models(labelled: DataFrame,
     Three quarters of the chosen documents are counted, the rest calibrate.
     The choice is independent of checksums (CRC-32) by which callers may have split the table.
     Rows without text or language are left out; with none left, there are no languages.
+    Each language is trained in a task of its own.
     """
     rows = labelled.filter("text is not null and lang is not null").select(
         "text", "lang", F.pmod(F.xxhash64(F.lit("pick"), "doc_id"), F.lit(1 << 32)).alias("pick"))
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    share = F.lit(0.0)
-    for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, per_language / size)).otherwise(share)
-    chosen = rows.filter(F.col("pick") < share * (1 << 32))
+    sizes = materialized(rows.groupBy("lang").agg(F.count("*").alias("size")))
+    chosen = materialized(rows.join(sizes, "lang").filter(
+        F.col("pick") < F.least(F.lit(1.0), per_language / F.col("size")) * (1 << 32)))
     held = F.col("pick") % 4 == 3
     words = chosen.filter(~held).select("lang", F.explode(F.regexp_extract_all(
         F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-    counted = words.groupBy("lang", "word").agg(F.count("*").alias("n")).orderBy(
-        "lang", "word").toPandas()
-    if counted.empty:
-        return LanguageModels([])
-    models = train(counted)
-    checks = chosen.filter(held).select("lang", "text").toPandas()
-    costs = models.cost_of_texts(checks["text"].tolist(), {})
-    truth = checks["lang"].map({x: i for i, x in enumerate(models.languages)})
-    usable = (~np.isnan(costs[:, 0]) & truth.notna().to_numpy()) if len(checks) else []
-    return calibrate(models, costs[usable], truth[usable].to_numpy(np.int64))
+    trained = words.groupBy("lang", "word").agg(F.count("*").alias("n")).groupBy(
+        "lang").applyInPandas(train_language,
+                              "lang string, size int, gram long, chance double, backoff double")
+    models = LanguageModels.of_rows(trained.toPandas())
+    return calibrated(models, chosen.filter(held)) if models.languages else models
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:

@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersmith.llm.arrays import gathered, once, parts
 from ordersmith.llm.documents import read_text_table
 
 # Kind, pattern, group whose length counts, least length; kinds sort in this order.
@@ -33,10 +34,14 @@ MARGIN = 12.0
 # How many characters the general frequencies count for after each character.
 PRIOR = 20
 SAMPLE_DOCUMENTS = 20_000
-# What joins the words of ordinary identifiers, and how many words of a text are joined.
+# What joins the words of ordinary identifiers, and how many words are joined to one.
 SEPARATORS = "-_/=+"
 NAME_WORDS = 30
-SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
+SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+
+
+def _no_spans() -> Column:
+    return F.array().cast(f"array<{SPAN}>")
 
 
 def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int,
@@ -48,10 +53,10 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"),
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"),
                          values.alias("value"))
 
-    def add(state: Column, part: Column) -> Column:
+    def add(state: Column, part: Column) -> tuple[dict[str, Column], Column]:
         start = state["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
         good = F.length(part["value"]) >= least
@@ -59,13 +64,34 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least:
             good = good & keep(part["value"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                         F.lit(kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(good, F.concat(state["out"], F.array(span)))
-                        .otherwise(state["out"]).alias("out"))
+        return {"at": end}, F.when(good, F.array(span)).otherwise(_no_spans())
+
+    return F.when(text.rlike(pattern), gathered(pieces, {"at": F.lit(0)}, SPAN, add)).otherwise(
+        _no_spans())
+
+
+def _apart(spans: Column) -> Column:
+    """Sorted spans without the random strings that overlap a pattern match.
+
+    One pass: a random string waits until the next span shows whether a match
+    begins inside it.
+    """
+    none = F.lit(None).cast(SPAN)
 
-    empty = F.array().cast(SPAN)
-    return F.when(text.rlike(pattern), F.aggregate(
-        parts, F.struct(F.lit(0).alias("at"), empty.alias("out")), add, lambda s: s["out"],
-    )).otherwise(empty)
+    def some(waiting: Column) -> Column:
+        return F.when(waiting.isNull(), _no_spans()).otherwise(F.array(waiting))
+
+    def add(state: Column, span: Column) -> tuple[dict[str, Column], Column]:
+        is_random, waiting = span["kind"] == RANDOM, state["waiting"]
+        before = some(F.when(is_random | (waiting["end"] <= span["start"]), waiting))
+        return {
+            "reach": F.when(is_random, state["reach"]).otherwise(
+                F.greatest(state["reach"], span["end"])),
+            "waiting": F.when(is_random & (span["start"] >= state["reach"]), span).otherwise(none),
+        }, F.when(is_random, before).otherwise(F.concat(before, F.array(span)))
+
+    return gathered(spans, {"reach": F.lit(0), "waiting": none}, SPAN, add,
+                    lambda s: some(s["waiting"]))
 
 
 def _codes(value: Column) -> Column:
@@ -99,20 +125,30 @@ def train_ratios(samples: DataFrame) -> list[float]:
     return [math.log(r / i) for r, i in zip(chances(True), chances(False))]
 
 
-def _identifiers(text: Column, day: Column) -> Column:
-    """Ordinary identifiers made of a text's first words: slugs, paths, constants, rule lines.
+def _identifiers(text: Column, pick: Column) -> Column:
+    """Ordinary identifiers made of all words of a text: slugs, paths, constants, rule lines.
 
-    Words that touch digits may be parts of keys and are left out.
+    Each run of some words is joined in one of these ways, in turn from
+    ``pick`` on.  Words that touch digits may be parts of keys and are left out.
     """
-    text = F.substring(text, 1, 20 * NAME_WORDS)
     for _, pattern, *_ in KINDS:
         text = F.regexp_replace(text, pattern, " ")
-    words = F.slice(F.regexp_extract_all(text, F.lit(r"\b[A-Za-z]+\b"), F.lit(0)), 1, NAME_WORDS)
+    words = F.regexp_extract_all(text, F.lit(r"\b[A-Za-z]+\b"), F.lit(0))
+    day = F.date_add(F.lit("1990-01-01").cast("date"), F.pmod(pick, F.lit(18_000)).cast("int"))
     date = F.split(day.cast("string"), "-")
-    joined = [F.concat(F.repeat(F.lit(c), 20), F.array_join(F.concat(date, words), c))
-              for c in SEPARATORS]
-    return F.array(*joined, F.upper(F.array_join(words, "_")),
-                   F.regexp_replace(F.initcap(F.array_join(words, " ")), " ", ""))
+
+    def name(some: Column, place: Column) -> Column:
+        way = F.pmod(place + pick, F.lit(len(SEPARATORS) + 2))
+        out = F.when(way == len(SEPARATORS), F.upper(F.array_join(some, "_"))).when(
+            way > len(SEPARATORS), F.regexp_replace(F.initcap(F.array_join(some, " ")), " ", ""))
+        for i, c in enumerate(SEPARATORS):
+            out = out.when(way == i, F.concat(F.repeat(F.lit(c), 20),
+                                              F.array_join(F.concat(date, some), c)))
+        return out
+
+    return F.transform(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(NAME_WORDS)),
+        lambda start: F.slice(words, start + 1, NAME_WORDS)), name)
 
 
 def label_samples(docs: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> DataFrame:
@@ -130,8 +166,7 @@ def label_samples(docs: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> DataFrame:
         "text", F.lit(assigned), F.lit(group))).alias("value")).filter(F.length("value") >= least)
     words = chosen.select(F.explode(F.regexp_extract_all(
         "text", F.lit(WORD), F.lit(0))).alias("value"))
-    day = F.date_add(F.lit("1990-01-01").cast("date"), F.pmod(pick, F.lit(18_000)).cast("int"))
-    names = chosen.select(F.explode(_identifiers(F.col("text"), day)).alias("value"))
+    names = chosen.select(F.explode(_identifiers(F.col("text"), pick)).alias("value"))
     return random.withColumn("is_random", F.lit(True)).union(
         words.union(names).withColumn("is_random", F.lit(False)))
 
@@ -160,10 +195,8 @@ def find_secrets(docs: DataFrame, ratios: list[float], margin: float = MARGIN) -
     base = F.concat(*[_spans(text, kind, rank, pattern, group, least)
                       for rank, (kind, pattern, group, least) in enumerate(KINDS)])
     likely = _spans(text, RANDOM, len(KINDS), CANDIDATE, 0, 20, is_random)
-    apart = F.filter("_likely", lambda r: ~F.exists(
-        "base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return (docs.withColumn("base", F.sort_array(base)).withColumn("_likely", likely)
-            .withColumn("spans", F.sort_array(F.concat("base", apart))).drop("_likely"))
+    return docs.withColumn("base", F.sort_array(base)).withColumn(
+        "spans", _apart(F.sort_array(F.concat("base", likely))))
 
 
 def written(spans: str) -> Column:
@@ -174,15 +207,22 @@ def written(spans: str) -> Column:
 
 def redacted(text: str, spans: str, mark: str = "[secret]") -> Column:
     """The text with every span, or run of overlapping spans, replaced by ``mark``."""
-    def cut(state: Column, s: Column) -> Column:
-        gap = F.col(text).substr(state["at"] + 1, s["start"] - state["at"])
-        return F.when(s["start"] < state["at"], F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"), state["out"].alias("out"))).otherwise(
-            F.struct(s["end"].alias("at"), F.concat(state["out"], gap, F.lit(mark)).alias("out")))
-
-    cleaned = F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
-        lambda s: F.concat(s["out"], F.col(text).substr(s["at"] + 1, F.length(text))))
+    def cut(state: Column, s: Column) -> tuple[dict[str, Column], Column]:
+        gap = F.struct(state["at"].alias("start"), s["start"].alias("end"))
+        return {"at": F.greatest(state["at"], s["end"])}, F.when(
+            s["start"] >= state["at"], F.array(gap)).otherwise(F.array())
+
+    gaps = gathered(F.col(spans), {"at": F.lit(0)}, "struct<start:int,end:int>", cut,
+                    lambda s: F.array(F.struct(s["at"].alias("start"),
+                                               F.length(text).alias("end"))))
+
+    def strings(some: Column) -> Column:
+        # Places count from the start of a text, so they are looked up in short sections.
+        first, last = some[0]["start"], F.element_at(some, -1)["end"]
+        return once(F.col(text).substr(first + 1, last - first), lambda section: F.transform(
+            some, lambda g: section.substr(g["start"] - first + 1, g["end"] - g["start"])))
+
+    cleaned = F.array_join(F.flatten(F.transform(parts(gaps), strings)), mark)
     return F.when(F.size(spans) > 0, cleaned).otherwise(F.col(text))
 
 

@@ -238,7 +238,7 @@ def test_language_models_tell_held_out_texts_apart(spark):
 
 def test_predictions_of_a_model_sum_to_one():
     words = pd.DataFrame({"lang": "x", "word": ["banana", "bandana", "an", "nab"], "n": [3, 1, 2, 5]})
-    models = language_id.train(words)
+    models = language_id.LanguageModels.of_rows(language_id.train_language(words))
     # What is missing to one is the share of characters never seen.
     for context in ("b", "ba", "an"):
         whole = sum(np.exp(-_last(models, context, c)) for c in "band ")
