@@ -21,40 +21,72 @@ from ordersmith.llm.secret_scan import find_secrets, label_samples, redacted, tr
 from ordersmith.sources.snapshot import materialized
 
 
+def beside(docs: DataFrame, *names: str) -> DataFrame:
+    """The whole rows as one column, next to those a stage works on.
+
+    Columns that a stage adds can't take the place of a corpus's own.
+    """
+    return docs.select(F.struct("*").alias("row"), *names)
+
+
+def whole_rows(found: DataFrame, docs: DataFrame, **changed: str) -> DataFrame:
+    """The columns of ``docs`` again, some of them from an expression."""
+    return found.select(*[
+        (F.expr(changed[c]) if c in changed else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no known language; fill in missing language labels."""
-    judged = identify_languages(docs, fit_language_models(docs)).filter("not rejected")
-    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop texts in no known language; fill in missing language labels.
+
+    Null and empty texts, and those without a letter, are in no language.
+    Repeated rows all stay or all go.  Without any labelled text every text
+    with a letter stays.
+    """
+    judged = identify_languages(beside(docs, "text"), fit_language_models(docs)).filter(
+        "not rejected")
+    return whole_rows(judged, docs, lang="coalesce(row.lang, lang_pred)")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and one of repeated rows."""
+    """Keep the first document of each group of near duplicates, and one of repeated rows.
+
+    Null and empty texts resemble nothing and stay.  So does every row without
+    a ``doc_id``, as it could not be told from others.  Of rows that repeat
+    both ``doc_id`` and text, one stays.
+    """
     found = materialized(place_rows(docs))
     kept = found.filter("kept and doc_id is not null").groupBy("doc_id", "text_key").agg(
         F.count("*").alias("rows"))
-    chosen = docs.withColumn("text_key", text_key()).join(
-        kept, ["doc_id", "text_key"], "left_semi").select(*docs.columns).unionByName(
-        docs.filter("doc_id is null"))
+    known = docs.filter("doc_id is not null")
+    chosen = whole_rows(beside(known, "doc_id", text_key().alias("text_key")).join(
+        kept, ["doc_id", "text_key"], "left_semi"), docs)
     if not kept.filter("rows > 1").isEmpty():
         chosen = chosen.dropDuplicates(["doc_id", "text"])
-    return chosen.select(*docs.columns)
+    return chosen.unionByName(docs.filter("doc_id is null"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    marked = with_passages(docs, read_text_table(spark, sf_dir, "benchmark"))
-    return marked.filter(F.size("passages") == 0).select(*docs.columns)
+    """Drop documents that contain a benchmark item; null and empty texts contain none."""
+    marked = with_passages(beside(docs, "text"), read_text_table(spark, sf_dir, "benchmark"))
+    return whole_rows(marked.filter(F.size("passages") == 0), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark; no document is dropped."""
+    """Replace secrets in the texts by a mark; no document is dropped.
+
+    ``n_chars`` is counted again; it is null for a null text.
+    """
     ratios = train_ratios(label_samples(docs))
-    cleaned = find_secrets(docs, ratios).withColumn("text", redacted("text", "spans"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cleaned = find_secrets(beside(docs, "text"), ratios).withColumn(
+        "text", redacted("text", "spans"))
+    return whole_rows(cleaned, docs, text="text", n_chars="cast(length(text) as bigint)")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and the digest of what they decode to."""
+    """Token ids of every document, and the digest of what they decode to.
+
+    A null text is encoded like an empty one: as the marks of begin and end.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_pieces(docs, path).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
