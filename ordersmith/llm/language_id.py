@@ -132,20 +132,33 @@ class LanguageModels:
         cost[place == 0] = 0.0
         return cost
 
-    def cost_of_texts(self, texts: list[str], known: dict[str, np.ndarray]) -> np.ndarray:
+
+class TextCosts:
+    """Scores texts and remembers the words met so far, in one array of their costs."""
+
+    def __init__(self, models: LanguageModels):
+        self.models = models
+        self.forget()
+
+    def forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.costs = np.zeros((0, len(self.models.languages)), np.float32)
+
+    def of(self, texts: list[str]) -> np.ndarray:
         """Cross-entropy per character of each text in each language; nan without letters."""
         words = [words_of(t) for t in texts]
-        new = list({w for ws in words for w in ws if w not in known})
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = list({w for ws in words for w in ws})
-        if new:
-            known.update(zip(new, self.word_costs(new).astype(np.float32)))
-        out = np.full((len(texts), len(self.languages)), np.nan)
+        met = set().union(*words)
+        new = list(met - self.place.keys())
+        if len(self.place) + len(new) > CACHED_WORDS:
+            self.forget()
+            new = list(met)
+        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+        self.costs = np.concatenate([self.costs, self.models.word_costs(new).astype(np.float32)])
+        out = np.full((len(texts), len(self.models.languages)), np.nan)
         for i, ws in enumerate(words):
             if ws:
-                out[i] = np.sum([known[w] for w in ws], axis=0, dtype=np.float64) / (
-                    sum(map(len, ws)) + len(ws))
+                at = np.fromiter(map(self.place.__getitem__, ws), np.int64, len(ws))
+                out[i] = self.costs[at].sum(axis=0, dtype=np.float64) / (sum(map(len, ws)) + len(ws))
         return out
 
 
@@ -225,7 +238,7 @@ def calibrated(models: LanguageModels, checks: DataFrame) -> LanguageModels:
 
     @F.pandas_udf("losses array<double>, least double")
     def judge(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
-        costs = shared.value.cost_of_texts(texts.tolist(), {})
+        costs = TextCosts(shared.value).of(texts.tolist())
         truth = langs.map(place).fillna(-1).to_numpy(np.int64)
         gaps = costs - costs.min(axis=1, keepdims=True)
         own = gaps[np.arange(len(truth)), truth]
@@ -287,10 +300,11 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        models, known = shared.value, {}
+        models = shared.value
+        scorer = TextCosts(models)
         languages = np.array(models.languages, dtype=object)
         for texts in batches:
-            parts = [models.cost_of_texts(texts.iloc[i:i + 500].tolist(), known)
+            parts = [scorer.of(texts.iloc[i:i + 500].tolist())
                      for i in range(0, len(texts), 500)]
             costs = np.concatenate(parts)
             none = np.isnan(costs[:, 0])
