@@ -109,12 +109,13 @@ def train_ratios(samples: DataFrame) -> list[float]:
     Null values count for nothing; without any samples all ratios are zero.
     """
     n = len(ALPHABET) + 1
-    codes = samples.filter("value is not null and is_random is not null").select(
-        "is_random", _codes(F.col("value")).alias("codes"))
-    pairs = codes.select("is_random", F.explode(F.zip_with(
+    codes = samples.filter("value is not null and is_random is not null").groupBy(
+        "value", "is_random").agg(F.count("*").alias("times")).select(
+        "is_random", "times", _codes(F.col("value")).alias("codes"))
+    pairs = codes.select("is_random", "times", F.explode(F.zip_with(
         "codes", F.slice("codes", 2, F.size("codes")), lambda a, b: a * n + b)).alias("pair"))
-    counts = {(r["is_random"], r["pair"]): r["count"]
-              for r in pairs.filter("pair is not null").groupBy("is_random", "pair").count().collect()}
+    counts = {(r["is_random"], r["pair"]): r["count"] for r in pairs.filter(
+        "pair is not null").groupBy("is_random", "pair").agg(F.sum("times").alias("count")).collect()}
 
     def chances(label: bool) -> list[float]:
         rows = [[counts.get((label, a * n + b), 0) for b in range(n)] for a in range(n)]
@@ -126,29 +127,31 @@ def train_ratios(samples: DataFrame) -> list[float]:
 
 
 def _identifiers(text: Column, pick: Column) -> Column:
-    """Ordinary identifiers made of all words of a text: slugs, paths, constants, rule lines.
+    """Parts of ordinary identifiers made of all words of a text.
 
-    Each run of some words is joined in one of these ways, in turn from
-    ``pick`` on.  Words that touch digits may be parts of keys and are left out.
+    Each run of some words is joined to a slug, path, constant or other name,
+    in turn from ``pick`` on, and one rule line leads to a date.  A name is
+    given word by word, each with the characters next to it: that holds the
+    same pairs of characters, and most words are repeated and counted once.
+    Words that touch digits may be parts of keys and are left out.
     """
     for _, pattern, *_ in KINDS:
         text = F.regexp_replace(text, pattern, " ")
     words = F.regexp_extract_all(text, F.lit(r"\b[A-Za-z]+\b"), F.lit(0))
     day = F.date_add(F.lit("1990-01-01").cast("date"), F.pmod(pick, F.lit(18_000)).cast("int"))
-    date = F.split(day.cast("string"), "-")
-
-    def name(some: Column, place: Column) -> Column:
-        way = F.pmod(place + pick, F.lit(len(SEPARATORS) + 2))
-        out = F.when(way == len(SEPARATORS), F.upper(F.array_join(some, "_"))).when(
-            way > len(SEPARATORS), F.regexp_replace(F.initcap(F.array_join(some, " ")), " ", ""))
-        for i, c in enumerate(SEPARATORS):
-            out = out.when(way == i, F.concat(F.repeat(F.lit(c), 20),
-                                              F.array_join(F.concat(date, some), c)))
-        return out
-
-    return F.transform(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(NAME_WORDS)),
-        lambda start: F.slice(words, start + 1, NAME_WORDS)), name)
+    marks = F.array(*map(F.lit, SEPARATORS))
+
+    def part(word: Column, place: Column) -> Column:
+        way = F.pmod(F.floor(place / NAME_WORDS) + pick, F.lit(len(SEPARATORS) + 2))
+        mark = F.get(marks, way)
+        return F.when(mark.isNotNull(), F.concat(mark, word, mark)).when(
+            way == len(SEPARATORS), F.concat(F.lit("_"), F.upper(word), F.lit("_"))).otherwise(
+            # In a name without separators a capital begins the next word.
+            F.concat(F.initcap(word), F.upper(F.substring(word, 1, 1))))
+
+    mark = F.get(marks, F.pmod(pick, F.lit(len(SEPARATORS))))
+    rule = F.concat(F.repeat(mark, 20), F.replace(day.cast("string"), F.lit("-"), mark), mark)
+    return F.concat(F.array(rule), F.transform(words, part))
 
 
 def label_samples(docs: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> DataFrame:
