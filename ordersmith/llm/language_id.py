@@ -315,6 +315,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
                 "lang_pred": np.where(none, UNKNOWN, languages[costs.argmin(axis=1)]),
                 "score": np.where(none, 0.0, score), "rejected": none | (least > models.limit)})
 
+    # Else a filter on the result is moved before it, with a second evaluation of its own.
+    judge = judge.asNondeterministic()
     return kept.withColumn("_found", judge(F.coalesce("text", F.lit("")))).select(
         *[F.col(f"`{c}`") for c in kept.columns], *[F.col(f"_found.{c}") for c in names])
 

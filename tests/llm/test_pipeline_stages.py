@@ -85,3 +85,9 @@ def test_encoding_and_empty_tables(spark, folder):
         assert stage(spark, docs.limit(0), folder).collect() == []
     docs.limit(0).write.parquet(f"{folder}/documents.parquet")
     assert pipeline.run(spark, folder).collect() == []
+
+
+def test_languages_are_judged_once(spark, folder):
+    known = documents(spark, [(i, prose(lang), lang) for i, lang in enumerate(["aa", "bb"] * 10)])
+    plan = pipeline.keep_known_languages(spark, known, folder)._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("ArrowEvalPython") == 1
