@@ -35,6 +35,10 @@ SENTENCES = {
     "apache-copy": "You may obtain a copy of the License at",
     "mit-notice": "Released under the MIT License.",
     "mit-notice-2": "Licensed under the MIT License.",
+    "mit-project": "This project is licensed under the MIT License.",
+    "apache-short": "Licensed under the Apache License 2.0.",
+    "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International "
+                  "License.",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of "
                  "this software and associated documentation files (the \"Software\"), to deal in "
                  "the Software without restriction, including without limitation the rights to "
@@ -85,7 +89,10 @@ RULES = (
     ("Apache-2.0", ("apache-foundation", "apache-use", "apache-copy")),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-notice-2",)),
+    ("MIT", ("mit-project",)),
     ("MIT", ("mit-grant", "mit-condition")),
+    ("Apache-2.0", ("apache-short",)),
+    ("CC-BY-4.0", ("cc-by-work",)),
     ("GPL-3.0-only", ("gpl3-notice",)),
     ("GPL-2.0-only", ("gpl2-notice",)),
     *((f"{key}-{v if '.' in v else v + '.0'}-{kind}", rule)
@@ -121,6 +128,9 @@ OPENINGS = "|".join(sorted({re.escape(" ".join(s.split()[:3])) for s in SENTENCE
                             if s[0].isupper()}))
 SENTENCE_END = rf"{STOPS}|\n(?={OPENINGS})"
 LINE_END = rf"{STOPS}|\n"
+# Many notices name their holder where the known sentence says "the copyright holder".
+HOLDER = (r"(?is)\b(neither\s+the\s+name)s?(\s+of\s+).{1,1000}?"
+          r"(\s+nor\s+the\s+names\s+of\s+its\s+contributors)")
 
 
 def normalised(sentence: Column) -> Column:
@@ -151,7 +161,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     none = F.array().cast("array<string>")
     hopeful = F.coalesce(text.rlike(ANCHORS), F.lit(False))
-    bare = F.regexp_replace(text, MARKS, "")
+    bare = F.regexp_replace(F.regexp_replace(text, MARKS, ""), HOLDER, "$1$2the copyright holder$3")
     found = docs.select(
         F.col("doc_id").cast("long"),
         F.when(hopeful, sentence_ids(bare, SENTENCE_END)).otherwise(none).alias("sentences"),

@@ -61,3 +61,20 @@ def test_usual_notices_are_found_however_they_are_set(spark):
 @pytest.mark.parametrize("name", licenses.SENTENCES)
 def test_no_known_sentence_is_cut(name):
     assert len(re.split(licenses.SENTENCE_END, licenses.SENTENCES[name])) == 1
+
+
+def test_named_holders_and_readme_sentences(spark):
+    grant, source, binary, names = (licenses.SENTENCES[f"bsd-{k}"] for k in (
+        "grant", "source", "binary", "names"))
+    texts = {
+        "BSD-3-Clause": [" ".join([grant, source, binary, names.replace("the copyright holder", who)])
+                         for who in ("the University", "Example, Inc. and\n * Sons", "the copyright holder")],
+        "BSD-2-Clause": [" ".join([grant, source, binary])],
+        "MIT": ["Tools.\nThis project is licensed under the MIT License.\n"],
+        "Apache-2.0": ["Licensed under the Apache License 2.0."],
+        "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0\nInternational License."],
+    }
+    rows = [(t, name) for name, some in texts.items() for t in some]
+    table = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in licenses.scan_licenses(table).collect()}
+    assert got == {i: [name] for i, (_, name) in enumerate(rows)}
