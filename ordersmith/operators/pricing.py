@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersmith.functions import any_true, line_amount, money_overflows, to_money
+from ordersmith.functions import line_amount, money_overflows, to_money
 from ordersmith.operators.dedup import distinct_rows
 from ordersmith.schema import MONEY, STORED_SCHEMAS
 from ordersmith.sources.snapshot import Tables
@@ -74,22 +74,42 @@ def orders_with_totals(food_order: DataFrame, lines: DataFrame) -> DataFrame:
     ``item_count`` is the number of lines, so a report needs one pass over
     the orders and one over the lines.
     """
-    line_flag = F.col("overflow") if "overflow" in lines.columns else F.lit(False)
-    per_order = (
-        lines.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.sum("subtotal").alias("_sum"), any_true(line_flag).alias("_line_overflow"),
-             F.count(F.lit(1)).alias("_lines"))
-    )
-    joined = distinct_rows(food_order, "food_order").join(per_order, "order_id", "left")
-    overflow = F.coalesce(F.col("_line_overflow"), F.lit(False)) | money_overflows("_sum")
-    total = F.coalesce(F.col("_sum"), F.lit(0)).cast("decimal(20,2)")
+    if "overflow" not in lines.columns:
+        lines = lines.withColumn("overflow", F.lit(False))
+    return orders_with_amounts(food_order, line_amounts(lines))
+
+
+def line_amounts(lines: DataFrame, sign: int = 1) -> DataFrame:
+    """What ``lines`` (order_id, subtotal, overflow) add to each order's amount.
+
+    ``amount`` is the sum of their subtotals, ``unfit`` the number of lines
+    whose amount does not fit, ``lines`` their number.  Such rows can be added
+    up: with ``sign`` -1 they take lines away that changed or went.
+    """
+    return lines.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        (F.sum("subtotal") * sign).cast("decimal(38,2)").alias("amount"),
+        (F.count_if("overflow") * sign).alias("unfit"),
+        (F.count(F.lit(1)) * sign).alias("lines"))
+
+
+def added_amounts(amounts: DataFrame) -> DataFrame:
+    """One row per order from any number of :func:`line_amounts`."""
+    return amounts.groupBy("order_id").agg(
+        F.sum("amount").cast("decimal(38,2)").alias("amount"), F.sum("unfit").alias("unfit"),
+        F.sum("lines").alias("lines"))
+
+
+def orders_with_amounts(food_order: DataFrame, amounts: DataFrame) -> DataFrame:
+    """:func:`orders_with_totals` from one row of amounts per order."""
+    joined = distinct_rows(food_order, "food_order").join(amounts, "order_id", "left")
+    overflow = F.coalesce(F.col("unfit") > 0, F.lit(False)) | money_overflows("amount")
+    total = F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(38,2)")
     return joined.select(
         "order_id", "customer_id", "order_date", "status",
         F.when(~overflow, total.try_cast(MONEY)).alias("total_amount"),
         F.col("total_amount").alias("stored_total"),
         overflow.alias("overflow"),
-        F.coalesce("_lines", F.lit(0)).cast("long").alias("item_count"),
+        F.coalesce("lines", F.lit(0)).cast("long").alias("item_count"),
     )
 
 

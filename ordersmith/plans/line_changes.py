@@ -24,6 +24,31 @@ from ordersmith.sources.snapshot import Tables, materialized, new_work_folder, r
 
 OPS = ("insert", "update", "delete")
 OUTCOME_COLUMNS = ("seq", "order_detail_id", "reason")
+GONE = "gone"
+
+
+def judge_alone(tables: Tables, changes: DataFrame) -> DataFrame:
+    """``changes`` plus ``_op`` and ``_own``: why a change fails whatever the others are, or null.
+
+    Whether its line is still there is left open, as is ``bad_op``.
+    """
+    op = text_key("op")
+    orders = distinct_rows(tables.food_order, "food_order").select(
+        "order_id", F.lit(True).alias("_order"))
+    items = tables.menu_item.select("item_id", "price", F.lit(True).alias("_item"))
+    writes = F.col("_op").isin("insert", "update")
+    return (
+        changes.withColumn("_op", F.when(op.isin(*OPS), op))
+        .join(orders, "order_id", "left").join(items, "item_id", "left")
+        .withColumn("_own", first_reason(
+            (writes & (F.col("order_id").isNull() | F.col("item_id").isNull()
+                       | F.col("quantity").isNull()), "missing_value"),
+            (writes & (F.col("quantity") <= 0), "bad_quantity"),
+            (writes & F.col("_order").isNull(), "unknown_order"),
+            (writes & F.col("_item").isNull(), "unknown_item"),
+            (writes & money_overflows(line_amount("quantity", "price")), "overflow")))
+        .select(*changes.columns, "_op", "_own")
+    )
 
 
 def decide_line_changes(tables: Tables, changes: DataFrame, line_start: int,
@@ -38,38 +63,21 @@ def decide_line_changes(tables: Tables, changes: DataFrame, line_start: int,
     """
     if present is None:
         present = distinct_rows(tables.order_line, "order_line").select("order_detail_id")
-    op = text_key("op")
-    ch = changes.withColumn("_op", F.when(op.isin(*OPS), op))
+    judged = judge_alone(tables, changes)
     names = F.col("_op").isin("update", "delete")
-    writes = F.col("_op").isin("insert", "update")
-    named = F.when(names, F.col("order_detail_id"))
     first_delete = (
-        ch.filter((F.col("_op") == "delete") & F.col("order_detail_id").isNotNull())
+        judged.filter((F.col("_op") == "delete") & F.col("order_detail_id").isNotNull())
         .groupBy("order_detail_id").agg(F.min("seq").alias("_deleted_at"))
     )
     lines = (present.select("order_detail_id", F.lit(True).alias("_present"))
-             .join(first_delete, "order_detail_id", "left"))
-    orders = distinct_rows(tables.food_order, "food_order").select(
-        "order_id", F.lit(True).alias("_order"))
-    items = tables.menu_item.select("item_id", "price", F.lit(True).alias("_item"))
-    judged = (
-        ch.withColumn("_line", named)
-        .join(lines.withColumnRenamed("order_detail_id", "_line"), "_line", "left")
-        .join(orders, "order_id", "left")
-        .join(items, "item_id", "left")
-    )
+             .join(first_delete, "order_detail_id", "left")
+             .withColumnRenamed("order_detail_id", "_line"))
+    judged = judged.withColumn("_line", F.when(names, F.col("order_detail_id"))).join(
+        lines, "_line", "left")
     gone = F.col("_present").isNull() | (F.col("seq") > F.col("_deleted_at"))
-    reason = first_reason(
+    judged = judged.withColumn("reason", F.coalesce(first_reason(
         (F.col("_op").isNull(), "bad_op"),
-        (names & (F.col("_line").isNull() | gone), "unknown_line"),
-        (writes & (F.col("order_id").isNull() | F.col("item_id").isNull()
-                   | F.col("quantity").isNull()), "missing_value"),
-        (writes & (F.col("quantity") <= 0), "bad_quantity"),
-        (writes & F.col("_order").isNull(), "unknown_order"),
-        (writes & F.col("_item").isNull(), "unknown_item"),
-        (writes & money_overflows(line_amount("quantity", "price")), "overflow"),
-    )
-    judged = judged.withColumn("reason", reason)
+        (names & (F.col("_line").isNull() | gone), "unknown_line")), F.col("_own")))
     inserted = assign_ids(
         judged.filter(F.col("reason").isNull() & (F.col("_op") == "insert")).select("seq"),
         "_new_line", line_start)
@@ -82,6 +90,24 @@ def decide_line_changes(tables: Tables, changes: DataFrame, line_start: int,
     )
 
 
+def lines_before(order_line: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored lines that ``changes`` name, as earlier changes left them.
+
+    ``earlier`` is what those left for the line: ``GONE``, or its order, item
+    and quantity as JSON; null when the line is still as stored.
+    """
+    named = changes.filter(F.col("order_detail_id").isNotNull()).groupBy("order_detail_id").agg(
+        F.max("earlier").alias("earlier"))
+    now = F.from_json("earlier", "order_id long, item_id long, quantity int")
+    return (
+        distinct_rows(order_line.join(named, "order_detail_id"), "order_line")
+        .filter(F.col("earlier").isNull() | (F.col("earlier") != GONE))
+        .select("order_detail_id", *[
+            F.when(F.col("earlier").isNull(), F.col(c)).otherwise(now[c]).alias(c)
+            for c in ("order_id", "item_id", "quantity")], "subtotal")
+    )
+
+
 def changed_lines(order_line: DataFrame, decided: DataFrame) -> DataFrame:
     """The line table after the applied changes (subtotals not yet derived)."""
     applied = decided.filter(F.col("reason").isNull())

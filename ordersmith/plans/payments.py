@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.functions import first_reason, label_in
@@ -34,6 +34,15 @@ def run_apply_defaults(spark: SparkSession, data_dir: str, as_of: datetime | Non
         "seq", "order_id", "payment_method", "payment_status", "payment_date")
 
 
+def own_fault() -> Column:
+    """Why a payment request fails whatever its order and other requests are, or null."""
+    method_ok = F.col("payment_method").isNull() | label_in("payment_method", PAYMENT_METHODS)
+    return first_reason(
+        (F.col("payment_status").isNull(), "missing_value"),
+        (~method_ok | ~label_in("payment_status", PAYMENT_STATUSES), "bad_value"),
+    )
+
+
 def decide_payments(food_order: DataFrame, payment: DataFrame, requests: DataFrame,
                     start_id: int) -> DataFrame:
     """``seq, payment_id, amount, reason`` for each payment request.
@@ -42,21 +51,17 @@ def decide_payments(food_order: DataFrame, payment: DataFrame, requests: DataFra
     ``bad_value`` (a label outside its list), ``missing_total`` (the order's
     stored total is NULL), ``duplicate_payment`` (already paid).  Among the
     rest the lowest ``seq`` per order is accepted, later ones are
-    ``duplicate_payment``.  ``payment`` may include payments a stream added.
+    ``duplicate_payment``.  Of ``payment`` only ``order_id`` is read.
     """
     orders = distinct_rows(food_order, "food_order").select(
         "order_id", "total_amount", F.lit(True).alias("_known"))
     paid = (payment.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
             .withColumn("_paid", F.lit(True)))
     req = requests.join(orders, "order_id", "left").join(paid, "order_id", "left")
-    method_ok = F.col("payment_method").isNull() | label_in("payment_method", PAYMENT_METHODS)
-    reason = first_reason(
-        (F.col("_known").isNull(), "unknown_order"),
-        (F.col("payment_status").isNull(), "missing_value"),
-        (~method_ok | ~label_in("payment_status", PAYMENT_STATUSES), "bad_value"),
-        (F.col("total_amount").isNull(), "missing_total"),
-        (F.col("_paid"), "duplicate_payment"),
-    )
+    reason = F.coalesce(
+        first_reason((F.col("_known").isNull(), "unknown_order")), own_fault(),
+        first_reason((F.col("total_amount").isNull(), "missing_total"),
+                     (F.col("_paid"), "duplicate_payment")))
     req = req.withColumn("_reason", reason)
     winners = (req.filter(F.col("_reason").isNull()).groupBy("order_id")
                .agg(F.min("seq").alias("seq")).select("seq", F.lit(True).alias("_won")))

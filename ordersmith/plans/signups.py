@@ -7,7 +7,7 @@ shuffle instead of probing per request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.functions import first_reason, text_key, too_long
@@ -20,6 +20,18 @@ DINER_COLUMNS = STORED_SCHEMAS["diner"].fieldNames()
 OUTCOME_COLUMNS = ("seq", "customer_id", "reason")
 
 
+def own_fault() -> Column:
+    """Why a sign-up request fails whatever other requests there are, or null."""
+    limits = LENGTH_LIMITS["diner"]
+    return first_reason(
+        (F.col("name").isNull() | F.col("email").isNull() | F.col("password_hash").isNull(),
+         "missing_value"),
+        (too_long("name", limits["name"]) | too_long("email", limits["email"])
+         | too_long("phone", limits["phone"]) | too_long("address", limits["address"])
+         | too_long("password_hash", limits["password_hash"]), "too_long"),
+    )
+
+
 def decide_signups(diner: DataFrame, requests: DataFrame, start_id: int,
                    claimed: DataFrame | None = None) -> DataFrame:
     """``seq, customer_id, reason`` for each sign-up request, plus ``_key``.
@@ -31,18 +43,10 @@ def decide_signups(diner: DataFrame, requests: DataFrame, start_id: int,
     same stream, which only the last rule consults.  Accepted requests get
     consecutive ids from ``start_id`` in ``seq`` order.
     """
-    limits = LENGTH_LIMITS["diner"]
     stored = (diner.select(text_key("email").alias("_key")).filter(F.col("_key").isNotNull())
               .distinct().withColumn("_stored", F.lit(True)))
     req = requests.withColumn("_key", text_key("email")).join(stored, "_key", "left")
-    reason = first_reason(
-        (F.col("_stored"), "duplicate_email"),
-        (F.col("name").isNull() | F.col("email").isNull() | F.col("password_hash").isNull(),
-         "missing_value"),
-        (too_long("name", limits["name"]) | too_long("email", limits["email"])
-         | too_long("phone", limits["phone"]) | too_long("address", limits["address"])
-         | too_long("password_hash", limits["password_hash"]), "too_long"),
-    )
+    reason = F.coalesce(first_reason((F.col("_stored"), "duplicate_email")), own_fault())
     req = req.withColumn("_reason", reason)
     valid = req.filter(F.col("_reason").isNull())
     if claimed is not None:

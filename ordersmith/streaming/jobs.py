@@ -8,9 +8,9 @@ Spark logs in the query's checkpoint before the batch runs, so:
 * every output of micro-batch ``b`` goes to a ``batch=b`` folder, written
   with overwrite: a micro-batch re-run after a failure replaces its own
   partial output instead of adding to it;
-* the state a micro-batch reads (next ids, keys claimed, current lines) comes
-  only from batches before it; next ids are a one-row record of the batch
-  before, so they cost the same however long the stream has run;
+* what a micro-batch needs to know of earlier ones costs the same however long
+  the stream has run: next ids are a one-row record of the batch before, and
+  keys claimed and current lines are in Spark's streaming state (``memory``);
 * a restarted query resumes after the last committed micro-batch, so no
   request is decided twice or skipped.
 
@@ -30,18 +30,19 @@ from ordersmith.functions import text_key
 from ordersmith.operators.dedup import distinct_rows
 from ordersmith.operators.ids import max_id
 from ordersmith.operators.pricing import (
+    LINE_COLUMNS, ORDER_COLUMNS, added_amounts, line_amounts, orders_with_amounts,
     orders_with_totals, refresh_amounts, reprice_lines,
 )
 from ordersmith.operators.requests import latest_arrival
 from ordersmith.plans import line_changes, ordering, payments, signups
 from ordersmith.plans.amounts import write_refreshed
 from ordersmith.plans.common import rejected_requests
-from ordersmith.schema import LOG_SCHEMAS, STORED_SCHEMAS, STORED_TABLES
-from ordersmith.sources.records import read_record, write_record
+from ordersmith.schema import LOG_SCHEMAS, STORED_SCHEMAS
+from ordersmith.sources.records import attempt_folder, read_record, write_record
 from ordersmith.sources.snapshot import (
-    conform, is_published, manifest_paths, materialized, new_work_folder, publish, read_log,
-    read_tables,
+    Tables, conform, materialized, new_work_folder, read_log, read_tables, write_tables,
 )
+from ordersmith.streaming.memory import with_earlier
 
 BASE = -1  # batch number of the stored rows a stream starts from
 
@@ -72,16 +73,16 @@ def _parts(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    df = _parts(spark, path)
-    return None if df is None else df.filter(
-        (F.col("batch") >= 0) & (F.col("batch") < batch_id)).drop("batch")
-
-
 def _write_part(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def _saved(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """The micro-batch written and read back, so that its streaming state is computed once."""
+    _write_part(batch, f"{out_dir}/requests", batch_id)
+    return batch.sparkSession.read.parquet(f"{out_dir}/requests/batch={batch_id}")
+
+
 def read_parts(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All batch parts of a stream output, without the batch column."""
     df = spark.read.parquet(path).drop("batch")
@@ -129,9 +130,9 @@ def stream_register_customers(spark: SparkSession, data_dir: str, out_dir: str,
     _start_from(stored, out_dir, "diner")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        added = _before(spark, f"{out_dir}/diner", batch_id)
-        claimed = None if added is None else added.select(
-            text_key("email").alias("_key")).filter(F.col("_key").isNotNull())
+        batch = _saved(batch, out_dir, batch_id)
+        claimed = batch.filter(F.col("earlier").isNotNull()).select(text_key("email").alias("_key"))
+        batch = batch.drop("earlier")
         next_id = _ids_after(spark, out_dir, batch_id - 1, diner=start)["diner"]
         outcomes = signups.decide_signups(stored, batch, next_id, claimed).drop("_key")
         _write_part(outcomes, f"{out_dir}/outcomes", batch_id)
@@ -142,8 +143,11 @@ def stream_register_customers(spark: SparkSession, data_dir: str, out_dir: str,
                     .select(*signups.DINER_COLUMNS), f"{out_dir}/diner", batch_id)
         _write_part(rejected_requests(batch, decided), f"{out_dir}/rejected", batch_id)
 
-    _run(log_stream(spark, source or stored_log_source(data_dir, "signup_request"),
-                    "signup_request", files_per_batch), handle, out_dir)
+    requests = log_stream(spark, source or stored_log_source(data_dir, "signup_request"),
+                          "signup_request", files_per_batch)
+    _run(with_earlier(requests, text_key("email"),
+                      F.when(signups.own_fault().isNull(), F.lit("claimed")), F.lit(0)),
+         handle, out_dir)
     return read_parts(spark, f"{out_dir}/outcomes").select(*signups.OUTCOME_COLUMNS)
 
 
@@ -238,8 +242,10 @@ def stream_record_payments(spark: SparkSession, data_dir: str, out_dir: str,
     _start_from(tables.payment, out_dir, "payment")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        added = _before(spark, f"{out_dir}/payment", batch_id)
-        paid = tables.payment if added is None else tables.payment.unionByName(added)
+        batch = _saved(batch, out_dir, batch_id)
+        paid = tables.payment.select("order_id").unionByName(
+            batch.filter(F.col("earlier").isNotNull()).select("order_id"))
+        batch = batch.drop("earlier")
         next_id = _ids_after(spark, out_dir, batch_id - 1, payment=start)["payment"]
         outcomes = payments.decide_payments(tables.food_order, paid, batch, next_id)
         _write_part(outcomes, f"{out_dir}/outcomes", batch_id)
@@ -249,110 +255,109 @@ def stream_record_payments(spark: SparkSession, data_dir: str, out_dir: str,
         _write_part(payments.new_payments(batch, decided, as_of), f"{out_dir}/payment", batch_id)
         _write_part(rejected_requests(batch, decided), f"{out_dir}/rejected", batch_id)
 
-    _run(log_stream(spark, source or stored_log_source(data_dir, "payment_request"),
-                    "payment_request", files_per_batch), handle, out_dir)
+    requests = log_stream(spark, source or stored_log_source(data_dir, "payment_request"),
+                          "payment_request", files_per_batch)
+    _run(with_earlier(requests, F.col("order_id"),
+                      F.when(payments.own_fault().isNull(), F.lit("claimed")), F.lit(0)),
+         handle, out_dir)
     return read_parts(spark, f"{out_dir}/outcomes").select(*payments.OUTCOME_COLUMNS)
 
 
 # Line changes ---------------------------------------------------------------
 
-DEFAULT_LINE_BUCKETS = 64
-
-
-def _bucket(column: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
-
-
-def _bucket_of_path(path: str) -> int:
-    return int(path.rstrip("/").rsplit("bucket=", 1)[1])
-
-
-def _write_buckets(df, folder: str, name: str, key: str, buckets: int) -> dict[int, str]:
-    """Write ``df`` hash-bucketed on ``key``; return the folder of each non-empty bucket."""
-    out = f"{folder}/{name}"
-    df.withColumn("bucket", _bucket(key, buckets)).write.mode("overwrite").partitionBy(
-        "bucket").parquet(out)
-    files = df.sparkSession.read.parquet(out).inputFiles()
-    return {b: f"{out}/bucket={b}" for b in {_bucket_of_path(f.rsplit("/", 1)[0]) for f in files}}
-
-
 def stream_line_changes(spark: SparkSession, data_dir: str, out_dir: str,
-                        source: str | None = None, files_per_batch: int = 1,
-                        buckets: int = DEFAULT_LINE_BUCKETS) -> DataFrame:
+                        source: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Apply line changes from the change stream; amounts are refreshed per micro-batch.
 
-    Lines and orders are kept in ``buckets`` hash buckets of ``order_id``, so
-    a line and its order share a bucket and an order's total depends only on
-    its bucket.  Prices are fixed during the stream, so refreshing a bucket no
-    change touched would change nothing: each micro-batch rewrites only the
-    buckets of the orders its changes touch (an updated line's old and new
-    order, an inserted line's order) and publishes ``tables/batch=<b>``, whose
-    manifest points at the rewritten buckets and at the unchanged ones where
-    they already are.  The last published set is the stream's result.
-    Choose ``buckets`` so a bucket of lines is around a hundred megabytes.
+    Nothing stored is rewritten.  A micro-batch appends to ``line_version``
+    the lines it changed, priced, and to ``order_amount`` what they add to or
+    take from their orders' amounts; prices are fixed during the stream, so
+    no other amount can change.  :func:`current_line_tables` reads the tables
+    as they stand after any micro-batch.  Once a run has consumed what had
+    arrived, it writes them once as a complete set (:func:`latest_line_tables`).
     """
     tables = read_tables(spark, data_dir)
     line_start = max_id(tables.order_line, "order_detail_id") + 1
-    base = f"{out_dir}/tables/base"
-    if not is_published(spark, base):
-        refreshed = refresh_amounts(tables).tables
-        lines = _write_buckets(refreshed.order_line, base, "order_line", "order_id", buckets)
-        orders = _write_buckets(refreshed.food_order, base, "food_order", "order_id", buckets)
-        publish(spark, base, list(STORED_TABLES), {
-            **{n: tables.stored_path(n) for n in ("restaurant", "menu_item", "diner", "payment")},
-            "order_line": tuple(lines.values()), "food_order": tuple(orders.values())})
+    _start_from(line_amounts(reprice_lines(tables.order_line, tables.menu_item)),
+                out_dir, "order_amount")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Every micro-batch publishes its set, so the one before holds the current lines.
-        now = f"{out_dir}/tables/batch={batch_id - 1}" if batch_id else base
-        state = read_tables(spark, now)
+        changes = _saved(batch, out_dir, batch_id)
+        before = line_changes.lines_before(tables.order_line, changes)
+        changes = changes.select(*LOG_SCHEMAS["line_change"].fieldNames())
         next_line = _ids_after(spark, out_dir, batch_id - 1, line=line_start)["line"]
-        # Only lines stored before the log began can be named by it.
-        present = state.order_line.filter(F.col("order_detail_id") < line_start)
-        line_changes.decide_line_changes(tables, batch, next_line, present).write.mode(
+        line_changes.decide_line_changes(tables, changes, next_line, before).write.mode(
             "overwrite").parquet(f"{out_dir}/decided/batch={batch_id}")
         decided = spark.read.parquet(f"{out_dir}/decided/batch={batch_id}")
         _write_part(decided.select(*line_changes.OUTCOME_COLUMNS), f"{out_dir}/outcomes",
                     batch_id)
-        _write_part(rejected_requests(batch, decided), f"{out_dir}/rejected", batch_id)
-
-        paths = manifest_paths(spark, now)
+        _write_part(rejected_requests(changes, decided), f"{out_dir}/rejected", batch_id)
         applied = decided.filter(F.col("reason").isNull())
         write_record(spark, out_dir, f"ids_after_{batch_id}",
                      line=next_line + applied.filter(F.col("_op") == "insert").count())
-        named = applied.filter(F.col("_op").isin("update", "delete")).select("order_detail_id")
-        touched_orders = state.order_line.join(named, "order_detail_id", "left_semi").select(
-            "order_id").unionByName(applied.filter(F.col("_op").isin("insert", "update"))
-                                    .select(F.col("_order_id").alias("order_id")))
-        touched = sorted(r[0] for r in touched_orders.select(
-            _bucket("order_id", buckets).alias("b")).distinct().collect())
-        folder = f"{out_dir}/tables/batch={batch_id}"
-        kept = {n: [p for p in paths.get(n, ()) if _bucket_of_path(p) not in touched]
-                for n in ("order_line", "food_order")}
-        new_paths = {n: tuple(paths.get(n, ())) for n in STORED_TABLES}
-        if touched:
-            in_touched = _bucket("order_id", buckets).isin(touched)
-            lines = line_changes.changed_lines(state.order_line.filter(in_touched), decided)
-            repriced = reprice_lines(lines, tables.menu_item).transform(materialized)
-            orders = orders_with_totals(state.food_order.filter(in_touched), repriced)
-            written_lines = _write_buckets(repriced.select(*STORED_SCHEMAS["order_line"].fieldNames()),
-                                           folder, "order_line", "order_id", buckets)
-            written_orders = _write_buckets(orders.select(*STORED_SCHEMAS["food_order"].fieldNames()),
-                                            folder, "food_order", "order_id", buckets)
-            new_paths["order_line"] = tuple(kept["order_line"]) + tuple(written_lines.values())
-            new_paths["food_order"] = tuple(kept["food_order"]) + tuple(written_orders.values())
-        publish(spark, folder, list(STORED_TABLES), new_paths)
-        write_record(spark, out_dir, "latest_tables", batch=batch_id)
-
-    _run(log_stream(spark, source or stored_log_source(data_dir, "line_change"),
-                    "line_change", files_per_batch), handle, out_dir)
+
+        old = before.join(applied, "order_detail_id", "left_semi")
+        new = reprice_lines(line_changes.changed_lines(old, decided), tables.menu_item)
+        gone = applied.filter(F.col("_op") == "delete").select("order_detail_id")
+        _write_part(new.withColumn("gone", F.lit(False)).unionByName(
+            gone.withColumn("gone", F.lit(True)), allowMissingColumns=True),
+            f"{out_dir}/line_version", batch_id)
+        written = spark.read.parquet(f"{out_dir}/line_version/batch={batch_id}")
+        _write_part(line_amounts(written.filter(~F.col("gone"))).unionByName(
+            line_amounts(reprice_lines(old, tables.menu_item), sign=-1)),
+            f"{out_dir}/order_amount", batch_id)
+        write_record(spark, out_dir, "last_batch", batch=batch_id)
+
+    changes = log_stream(spark, source or stored_log_source(data_dir, "line_change"),
+                         "line_change", files_per_batch)
+    changes = line_changes.judge_alone(tables, changes)
+    deletes = F.col("_op") == "delete"
+    version = F.to_json(F.struct("order_id", "item_id", "quantity"))
+    _run(with_earlier(changes, F.when(F.col("_op").isin("update", "delete"), F.col("order_detail_id")),
+                      F.when(deletes, F.lit(line_changes.GONE)).when(F.col("_own").isNull(), version),
+                      F.when(deletes, F.lit(2**63 - 1)).otherwise(F.col("seq"))), handle, out_dir)
+    _publish_lines(spark, tables, out_dir)
     return read_parts(spark, f"{out_dir}/outcomes").select(*line_changes.OUTCOME_COLUMNS)
 
 
-def latest_line_tables(spark: SparkSession, out_dir: str) -> str:
-    """The folder of the last table set a line-change stream published."""
+def current_line_tables(tables: Tables, out_dir: str, batch_id: int | None = None) -> Tables:
+    """The tables after a line-change stream's micro-batch ``batch_id`` (default: the last one).
+
+    ``tables`` are those the stream started from.  Of each changed line the
+    latest version counts; an order's amount is the sum of all its parts.
+    """
+    spark = tables.spark
+    amounts = spark.read.parquet(f"{out_dir}/order_amount")
+    versions = _parts(spark, f"{out_dir}/line_version")
+    lines = tables.order_line
+    if batch_id is None:
+        batch_id = (read_record(spark, out_dir, "last_batch") or {"batch": BASE})["batch"]
+    if versions is not None:
+        latest = versions.filter(F.col("batch") <= batch_id).groupBy("order_detail_id").agg(
+            F.max_by(F.struct("order_id", "item_id", "quantity", "subtotal", "gone"), "batch")
+            .alias("now")).select("order_detail_id", "now.*")
+        lines = lines.join(latest, "order_detail_id", "left_anti")
+    lines = reprice_lines(lines, tables.menu_item).select(*LINE_COLUMNS)
+    if versions is not None:
+        lines = lines.unionByName(latest.filter(~F.col("gone")).select(*LINE_COLUMNS))
+    orders = orders_with_amounts(
+        tables.food_order, added_amounts(amounts.filter(F.col("batch") <= batch_id)))
+    return tables.with_tables(order_line=lines, food_order=orders.select(*ORDER_COLUMNS))
+
+
+def _publish_lines(spark: SparkSession, tables: Tables, out_dir: str) -> None:
+    """Write the current tables as a complete set, unless that was done since the last change."""
+    last = (read_record(spark, out_dir, "last_batch") or {"batch": BASE})["batch"]
     latest = read_record(spark, out_dir, "latest_tables")
-    return f"{out_dir}/tables/batch={latest['batch']}" if latest else f"{out_dir}/tables/base"
+    if latest is None or latest["batch"] != last:
+        folder = write_tables(current_line_tables(tables, out_dir, last),
+                              attempt_folder(out_dir, "tables"))
+        write_record(spark, out_dir, "latest_tables", batch=last, folder=folder)
+
+
+def latest_line_tables(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the last complete table set a line-change stream wrote."""
+    return read_record(spark, out_dir, "latest_tables")["folder"]
 
 
 def run_stream_register_customers(spark: SparkSession, data_dir: str) -> DataFrame:

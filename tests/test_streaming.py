@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 
 from ordersmith.operators.ids import assign_ids
 from ordersmith.plans import line_changes, ordering, payments, signups
-from ordersmith.sources.snapshot import read_log, read_published
+from ordersmith.schema import LOG_SCHEMAS
+from ordersmith.sources.snapshot import read_log, read_published, read_tables, write_tables
 from ordersmith.streaming import jobs
+from ordersmith.streaming.memory import with_earlier
+from seed import AS_OF, log, seed_tables
 
 
 def split_log(spark, folder, name, out, pieces):
@@ -125,9 +128,9 @@ def test_stream_line_changes_equal_batch(spark, odd, tmp_path):
     source, files = split_log(spark, odd, "line_change", str(tmp_path / "src"), 3)
     later = hold_back(files, 1)
     out = str(tmp_path / "out")
-    jobs.stream_line_changes(spark, odd, out, source=source, buckets=8)
+    jobs.stream_line_changes(spark, odd, out, source=source)
     arrive(later)
-    got = jobs.stream_line_changes(spark, odd, out, source=source, buckets=8)
+    got = jobs.stream_line_changes(spark, odd, out, source=source)
     batch = line_changes.run_apply_line_changes(spark, odd, str(tmp_path / "batch"))
     assert rows(got) == rows(batch)
     mine = read_published(spark, jobs.latest_line_tables(spark, out))
@@ -141,31 +144,56 @@ def test_stream_reads_a_stored_log_file(spark, sf001):
     assert got.count() == read_log(spark, sf001, "signup_request").count()
 
 
-def test_line_stream_rewrites_only_touched_buckets(spark, tmp_path):
-    from seed import AS_OF, log, seed_tables
-    from ordersmith.sources.snapshot import manifest_paths, write_tables
+def arriving(spark, tmp_path, name, parts):
+    """A stream folder with one file per list of rows, oldest first."""
+    incoming = tmp_path / "incoming"
+    os.makedirs(incoming)
+    for k, part_rows in enumerate(parts):
+        log(spark, name, part_rows).coalesce(1).write.parquet(str(tmp_path / f"p{k}"))
+        part = next(f for f in os.listdir(tmp_path / f"p{k}") if f.endswith(".parquet"))
+        os.rename(tmp_path / f"p{k}" / part, incoming / f"{k:04d}.parquet")
+        os.utime(incoming / f"{k:04d}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+    return str(incoming)
+
 
+def test_line_stream_appends_and_can_be_read_after_every_micro_batch(spark, tmp_path):
     data = str(tmp_path / "data")
     write_tables(seed_tables(spark), data, copy_all=True)
-    incoming = tmp_path / "incoming"
-    changes = [[(1, "update", 5, 2, 9, 3, AS_OF)], [(2, "delete", 2, None, None, None, AS_OF)]]
-    for k, part_rows in enumerate(changes):
-        log(spark, "line_change", part_rows).coalesce(1).write.parquet(str(tmp_path / f"p{k}"))
-        part = next(f for f in os.listdir(tmp_path / f"p{k}") if f.endswith(".parquet"))
-        target = incoming / f"{k:04d}.parquet"
-        os.makedirs(incoming, exist_ok=True)
-        os.rename(tmp_path / f"p{k}" / part, target)
-        os.utime(target, (1_700_000_000 + k, 1_700_000_000 + k))
-    log(spark, "line_change", changes[0] + changes[1]).write.parquet(f"{data}/line_change.parquet")
+    tables = read_tables(spark, data)
+    # Line 5 moves to order 1, changes again, goes, and is named once more; two lines are new.
+    parts = [[(1, "update", 5, 1, 9, 3, AS_OF), (2, "insert", None, 2, 1, 1, AS_OF)],
+             [(3, "update", 5, 2, 1, 4, AS_OF), (4, "update", 5, 2, 1, 0, AS_OF)],
+             [(5, "delete", 5, None, None, None, AS_OF), (6, "update", 5, 2, 1, 1, AS_OF)],
+             [(7, "update", 5, 2, 1, 1, AS_OF), (8, "insert", 1, 1, 12, 1, AS_OF),
+              (9, "update", 6, 1, 1, 1, AS_OF)]]
     out = str(tmp_path / "out")
-    got = jobs.stream_line_changes(spark, data, out, source=str(incoming), buckets=16)
-    batch = line_changes.run_apply_line_changes(spark, data, str(tmp_path / "batch"))
-    assert rows(got) == rows(batch)
-    mine = read_published(spark, jobs.latest_line_tables(spark, out))
-    want = read_published(spark, str(tmp_path / "batch" / "tables"))
-    for name in ("food_order", "order_line"):
-        assert rows(mine.get(name)) == rows(want.get(name))
-    first = manifest_paths(spark, f"{out}/tables/batch=0")
-    base = set(manifest_paths(spark, f"{out}/tables/base")["order_line"])
-    assert any(p in base for p in first["order_line"])          # untouched buckets referenced
-    assert any("batch=0" in p for p in first["order_line"])     # the touched one rewritten
+    got = jobs.stream_line_changes(spark, data, out, source=arriving(
+        spark, tmp_path, "line_change", parts))
+    for k in range(len(parts)):
+        changes = log(spark, "line_change", sum(parts[:k + 1], []))
+        batch = line_changes.apply_line_changes(tables, changes)
+        want, mine = batch.final_tables(), jobs.current_line_tables(tables, out, k)
+        for name in ("food_order", "order_line"):
+            assert rows(mine.get(name)) == rows(want.get(name)), (k, name)
+    assert rows(got) == rows(batch.outcomes)
+    versions = spark.read.parquet(f"{out}/line_version").groupBy("batch").count().collect()
+    assert {r["batch"]: r["count"] for r in versions} == {0: 2, 1: 1, 2: 1, 3: 1}
+
+
+def test_keys_of_earlier_micro_batches_are_known(spark, tmp_path):
+    def ask(seq, order, status="pending"):
+        return seq, order, "Cash", status, AS_OF
+
+    stream = spark.readStream.schema(LOG_SCHEMAS["payment_request"]).option(
+        "maxFilesPerTrigger", 1).parquet(arriving(spark, tmp_path, "payment_request", [
+            [ask(1, 7), ask(2**60 + 1, None), ask(3, 8, None)], [ask(4, 7), ask(5, 8)],
+            [ask(6, 7), ask(7, 8), ask(8, None)]]))
+    marked = with_earlier(stream, F.col("order_id"), F.when(
+        F.col("payment_status").isNotNull(), F.col("seq").cast("string")), F.col("seq"))
+    out = str(tmp_path / "marked")
+    marked.writeStream.option("checkpointLocation", str(tmp_path / "progress")).trigger(
+        availableNow=True).start(out, format="parquet").awaitTermination()
+    found = spark.read.parquet(out)
+    assert {r.seq: r.earlier for r in found.collect()} == {
+        1: None, 2**60 + 1: None, 3: None, 4: "1", 5: None, 6: "4", 7: "5", 8: None}
+    assert {r.requested_at for r in found.collect()} == {AS_OF}
