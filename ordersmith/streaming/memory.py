@@ -41,12 +41,10 @@ def with_earlier(rows: DataFrame, key: Column, fact: Column, rank: Column) -> Da
         known = state.get if state.exists else None
         best = known
         for pdf in parts:
-            yield pd.DataFrame({"row": pdf["row"], "earlier": known[0] if known else None})
-            left = pdf[pdf["fact"].notna()]
-            if len(left):
-                top = left.loc[left["rank"].idxmax()]
-                if best is None or top["rank"] > best[1]:
-                    best = str(top["fact"]), int(top["rank"])
+            yield pd.DataFrame({"row": pdf["row"].array, "earlier": known[0] if known else None})
+            for new, order in zip(pdf["fact"].array, pdf["rank"].array):
+                if new is not None and (best is None or order > best[1]):
+                    best = new, int(order)
         if best is not known and group[0] is not None:
             state.update(best)
 
