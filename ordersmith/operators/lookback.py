@@ -34,3 +34,21 @@ def with_previous(rows: DataFrame, group: list[str], order: str, values: list[st
         same = same & F.col(g).eqNullSafe(F.col(f"_of_{i}"))
     return within.join(lasts, same, "left").select(
         *rows.columns, F.coalesce("previous", "_before").alias("previous"))
+
+
+def with_position(rows: DataFrame, group: list[str], order: str, name: str,
+                  bits: int = BUCKET_BITS) -> DataFrame:
+    """``rows`` with ``name``: the place of each row in its group by ``order``, from 1.
+
+    Rows are counted in the same buckets as in :func:`with_previous`; one row
+    per group and bucket says how many came before it.
+    """
+    bucketed = rows.withColumn("_bucket", F.shiftright(order, bits))
+    keys = [*group, "_bucket"]
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
+        *keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    here = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return bucketed.withColumn("_here", here).join(starts, keys).select(
+        *rows.columns, (F.col("_start") + F.col("_here")).alias(name))
