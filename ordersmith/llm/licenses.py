@@ -27,6 +27,7 @@ PUBLISHED = "as published by the Free Software Foundation"
 # Licence sentences by identifier, as their licences state them.  None contains
 # a place where texts are cut.
 SENTENCES = {
+    "spdx-tag": "SPDX-License-Identifier:",
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-header": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-foundation": "The ASF licenses this file to You under the Apache License, Version 2.0 "
@@ -111,6 +112,14 @@ RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
 )
+# Identifiers that may follow a tag, and the licences they stand for: those above,
+# some that are usually only tagged, and the older names of the GNU licences.
+IDENTIFIERS = {
+    **{name: name for name, _ in RULES},
+    **{name: name for name in ("0BSD", "BSL-1.0", "EPL-2.0", "Unlicense", "Zlib")},
+    **{f"{key}-{v if '.' in v else v + '.0'}": f"{key}-{v if '.' in v else v + '.0'}-only"
+       for key, (_, versions) in GNU.items() for v in versions},
+}
 # A rule that is part of a fuller one gives way to it.
 FULLER = {"BSD-2-Clause": "BSD-3-Clause"}
 
@@ -131,6 +140,10 @@ LINE_END = rf"{STOPS}|\n"
 # Many notices name their holder where the known sentence says "the copyright holder".
 HOLDER = (r"(?is)\b(neither\s+the\s+name)s?(\s+of\s+).{1,1000}?"
           r"(\s+nor\s+the\s+names\s+of\s+its\s+contributors)")
+# A tag may hold several identifiers, and "+" for later versions.
+TAG = SENTENCES["spdx-tag"]
+TAG_JOINT = rf"[ \t](?:OR|AND)[ \t]+(?<={TAG}[^\n]{{1,500}})"
+LATER = r"(GPL-[0-9.]+)\+"
 
 
 def normalised(sentence: Column) -> Column:
@@ -140,10 +153,11 @@ def normalised(sentence: Column) -> Column:
 
 def sentence_ids(text: Column, ends: str) -> Column:
     """Identifiers of the known sentences of a text, in order."""
-    names = list(SENTENCES)
-    known = F.transform(F.array(*[F.lit(SENTENCES[n]) for n in names]), normalised)
+    names = {text: name for name, text in SENTENCES.items()} | {
+        text: f"id-{name}" for text, name in IDENTIFIERS.items()}
+    known = F.transform(F.array(*map(F.lit, names)), normalised)
     # Constant folding leaves one map literal.
-    table = F.map_from_arrays(known, F.array(*map(F.lit, names)))
+    table = F.map_from_arrays(known, F.array(*map(F.lit, names.values())))
     found = F.transform(F.split(text, ends), lambda s: F.element_at(table, normalised(s)))
     return F.filter(found, lambda x: x.isNotNull())
 
@@ -154,14 +168,16 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``licenses`` lists the licences found, each once; ``sentences`` the
     identifiers of the known sentences in order.  Sentences may run over
     several lines, also in source comments, and a notice may follow a line
-    without a full stop.  Both lists are empty for a null text and for one
+    without a full stop.  Of a tag line every identifier known here counts.  Both lists are empty for a null text and for one
     that names no licence.  Repeated rows are scanned like any other, and
     other columns are ignored.
     """
     text = F.col("text")
     none = F.array().cast("array<string>")
     hopeful = F.coalesce(text.rlike(ANCHORS), F.lit(False))
-    bare = F.regexp_replace(F.regexp_replace(text, MARKS, ""), HOLDER, "$1$2the copyright holder$3")
+    single = F.when(text.contains(TAG), F.regexp_replace(
+        F.regexp_replace(text, TAG_JOINT, f"\n{TAG} "), LATER, "$1-or-later")).otherwise(text)
+    bare = F.regexp_replace(F.regexp_replace(single, MARKS, ""), HOLDER, "$1$2the copyright holder$3")
     found = docs.select(
         F.col("doc_id").cast("long"),
         F.when(hopeful, sentence_ids(bare, SENTENCE_END)).otherwise(none).alias("sentences"),
@@ -171,8 +187,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         joined = F.concat(F.lit(","), F.array_join(column, ","), F.lit(","))
         return joined.contains(f",{','.join(rule)},")
 
-    named = F.array_distinct(F.array_compact(F.array(*[
-        F.when(holds("sentences", rule) | holds("lines", rule), name) for name, rule in RULES])))
+    tagged = F.regexp_extract_all(F.array_join("lines", ","), F.lit("spdx-tag,id-([^,]+)"))
+    named = F.array_distinct(F.concat(F.array_compact(F.array(*[
+        F.when(holds("sentences", rule) | holds("lines", rule), name)
+        for name, rule in RULES])), tagged))
     full = F.create_map(*[F.lit(x) for pair in FULLER.items() for x in pair])
     return found.withColumn("named", named).select(
         "doc_id",

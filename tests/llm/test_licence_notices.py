@@ -78,3 +78,22 @@ def test_named_holders_and_readme_sentences(spark):
     table = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
     got = {r.doc_id: r.licenses for r in licenses.scan_licenses(table).collect()}
     assert got == {i: [name] for i, (_, name) in enumerate(rows)}
+
+
+def test_tag_lines(spark):
+    tag = "SPDX-License-Identifier:"
+    texts = {
+        f"// {tag} MIT": ["MIT"],
+        f"/* {tag} GPL-2.0 */\nint x;": ["GPL-2.0-only"],
+        f"# {tag} GPL-2.0+\nimport os": ["GPL-2.0-or-later"],
+        f"<!-- {tag} BSD-2-Clause -->\n<p>": ["BSD-2-Clause"],
+        f"# {tag} (MIT OR Apache-2.0) AND Zlib\n": ["MIT", "Apache-2.0", "Zlib"],
+        f"Copyright 2024 A. Writer\n{tag} LGPL-2.1-or-later\n\nMIT": ["LGPL-2.1-or-later"],
+        f"{tag} Unheard-Of-1.0": [],
+        "Our license list:\nMIT\nISC": [],
+        f"{tag}": [],
+        "Released under the\nMIT License.": ["MIT"],
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in licenses.scan_licenses(table).collect()}
+    assert got == dict(enumerate(texts.values()))
