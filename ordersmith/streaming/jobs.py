@@ -15,7 +15,8 @@ Spark logs in the query's checkpoint before the batch runs, so:
   request is decided twice or skipped.
 
 Rows must arrive in ``seq`` order (later files hold later requests); the
-arrival timestamps play no part.
+arrival timestamps play no part.  A log stored beside the tables has arrived
+as a whole, in files of no particular order, so it is one micro-batch.
 """
 
 from __future__ import annotations
@@ -48,20 +49,27 @@ BASE = -1  # batch number of the stored rows a stream starts from
 
 
 def stored_log_source(data_dir: str, name: str) -> str:
-    """A path pattern for a log kept as one Parquet file in a data folder.
+    """A path pattern for a log stored in a data folder, as one Parquet file or a folder of them.
 
     The file stream source watches folders or patterns, not single files; the
-    one-character class makes the file's own path a pattern that matches
+    one-character class makes the log's own path a pattern that matches
     only it.
     """
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def log_stream(spark: SparkSession, source: str, name: str, files_per_batch: int = 1
-               ) -> DataFrame:
-    """A request log read as a stream of micro-batches of ``files_per_batch`` files."""
-    return (spark.readStream.schema(LOG_SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+def log_stream(spark: SparkSession, data_dir: str, name: str, source: str | None = None,
+               files_per_batch: int = 1) -> DataFrame:
+    """A request log read as a stream of micro-batches of ``files_per_batch`` files.
+
+    Without a ``source`` it is the log stored in ``data_dir``.  Its files may
+    hold later requests before earlier ones, and every micro-batch reads stored
+    tables, so all files that are there make one micro-batch.
+    """
+    stream = spark.readStream.schema(LOG_SCHEMAS[name])
+    if source is None:
+        return stream.parquet(stored_log_source(data_dir, name))
+    return stream.option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def _parts(spark: SparkSession, path: str) -> DataFrame | None:
@@ -143,8 +151,8 @@ def stream_register_customers(spark: SparkSession, data_dir: str, out_dir: str,
                     .select(*signups.DINER_COLUMNS), f"{out_dir}/diner", batch_id)
         _write_part(rejected_requests(batch, decided), f"{out_dir}/rejected", batch_id)
 
-    requests = log_stream(spark, source or stored_log_source(data_dir, "signup_request"),
-                          "signup_request", files_per_batch)
+    requests = log_stream(spark, data_dir, "signup_request", source or stored_log_source(
+        data_dir, "signup_request"), files_per_batch)
     _run(with_earlier(requests, text_key("email"),
                       F.when(signups.own_fault().isNull(), F.lit("claimed")), F.lit(0)),
          handle, out_dir)
@@ -161,8 +169,8 @@ def stream_match_logins(spark: SparkSession, data_dir: str, out_dir: str,
     restart neither drops nor repeats matches.
     """
     diner = read_tables(spark, data_dir).diner
-    attempts = log_stream(spark, source or stored_log_source(data_dir, "login_attempt"),
-                          "login_attempt", files_per_batch)
+    attempts = log_stream(spark, data_dir, "login_attempt", source or stored_log_source(
+        data_dir, "login_attempt"), files_per_batch)
     query = (signups.match_logins(diner, attempts).writeStream.format("parquet")
              .option("path", f"{out_dir}/matches")
              .option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -225,8 +233,8 @@ def stream_place_orders(spark: SparkSession, data_dir: str, out_dir: str,
         _write_part(orders.select(*STORED_SCHEMAS["food_order"].fieldNames()),
                     f"{out_dir}/food_order", batch_id)
 
-    _run(log_stream(spark, source or stored_log_source(data_dir, "order_request"),
-                    "order_request", files_per_batch), handle, out_dir)
+    _run(log_stream(spark, data_dir, "order_request", source or stored_log_source(
+        data_dir, "order_request"), files_per_batch), handle, out_dir)
     return read_parts(spark, f"{out_dir}/outcomes").select(*ordering.OUTCOME_COLUMNS)
 
 
@@ -255,8 +263,7 @@ def stream_record_payments(spark: SparkSession, data_dir: str, out_dir: str,
         _write_part(payments.new_payments(batch, decided, as_of), f"{out_dir}/payment", batch_id)
         _write_part(rejected_requests(batch, decided), f"{out_dir}/rejected", batch_id)
 
-    requests = log_stream(spark, source or stored_log_source(data_dir, "payment_request"),
-                          "payment_request", files_per_batch)
+    requests = log_stream(spark, data_dir, "payment_request", source, files_per_batch)
     _run(with_earlier(requests, F.col("order_id"),
                       F.when(payments.own_fault().isNull(), F.lit("claimed")), F.lit(0)),
          handle, out_dir)
@@ -308,8 +315,8 @@ def stream_line_changes(spark: SparkSession, data_dir: str, out_dir: str,
             f"{out_dir}/order_amount", batch_id)
         write_record(spark, out_dir, "last_batch", batch=batch_id)
 
-    changes = log_stream(spark, source or stored_log_source(data_dir, "line_change"),
-                         "line_change", files_per_batch)
+    changes = log_stream(spark, data_dir, "line_change", source or stored_log_source(
+        data_dir, "line_change"), files_per_batch)
     changes = line_changes.judge_alone(tables, changes)
     deletes = F.col("_op") == "delete"
     version = F.to_json(F.struct("order_id", "item_id", "quantity"))

@@ -197,3 +197,35 @@ def test_keys_of_earlier_micro_batches_are_known(spark, tmp_path):
     assert {r.seq: r.earlier for r in found.collect()} == {
         1: None, 2**60 + 1: None, 3: None, 4: "1", 5: None, 6: "4", 7: "5", 8: None}
     assert {r.requested_at for r in found.collect()} == {AS_OF}
+
+
+def test_stored_log_in_several_files_is_decided_in_seq_order(spark, tmp_path):
+    data = str(tmp_path / "data")
+    tables = seed_tables(spark)
+    write_tables(tables.with_tables(
+        payment=tables.payment.limit(0),
+        food_order=tables.food_order.withColumn("total_amount", F.lit(9).cast("decimal(10,2)")),
+    ), data, copy_all=True)
+    ask = [(seq, order, "Cash", "pending", AS_OF) for seq, order in ((1, 1), (2, 2), (3, 1), (4, 2))]
+    # The files' times run against seq: the later requests were written first.
+    os.rename(arriving(spark, tmp_path, "payment_request", [ask[2:], ask[:2]]),
+              f"{data}/payment_request.parquet")
+    got = jobs.run_stream_record_payments(spark, data)
+    assert {r.seq: r.reason for r in got.collect()} == {
+        1: None, 2: None, 3: "duplicate_payment", 4: "duplicate_payment"}
+
+
+def test_state_is_kept_for_groups_of_keys(spark, tmp_path):
+    parts = [[(seq, seq, "Cash", "pending", AS_OF) for seq in range(start, start + 20_000)]
+             for start in (0, 10_000)]
+    stream = spark.readStream.schema(LOG_SCHEMAS["payment_request"]).option(
+        "maxFilesPerTrigger", 1).parquet(arriving(spark, tmp_path, "payment_request", parts))
+    query = with_earlier(stream, F.col("order_id"), F.lit("asked"), F.lit(0)).writeStream.option(
+        "checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start(
+        str(tmp_path / "marked"), format="parquet")
+    query.awaitTermination()
+    found = spark.read.parquet(str(tmp_path / "marked"))
+    assert found.filter("earlier = 'asked'").count() == 10_000
+    # 30,000 keys, far fewer states: Python is called once for each state.
+    states = query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"]
+    assert 0 < states <= 10_000
