@@ -151,8 +151,7 @@ def stream_register_customers(spark: SparkSession, data_dir: str, out_dir: str,
                     .select(*signups.DINER_COLUMNS), f"{out_dir}/diner", batch_id)
         _write_part(rejected_requests(batch, decided), f"{out_dir}/rejected", batch_id)
 
-    requests = log_stream(spark, data_dir, "signup_request", source or stored_log_source(
-        data_dir, "signup_request"), files_per_batch)
+    requests = log_stream(spark, data_dir, "signup_request", source, files_per_batch)
     _run(with_earlier(requests, text_key("email"),
                       F.when(signups.own_fault().isNull(), F.lit("claimed")), F.lit(0)),
          handle, out_dir)
