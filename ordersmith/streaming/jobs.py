@@ -314,8 +314,7 @@ def stream_line_changes(spark: SparkSession, data_dir: str, out_dir: str,
             f"{out_dir}/order_amount", batch_id)
         write_record(spark, out_dir, "last_batch", batch=batch_id)
 
-    changes = log_stream(spark, data_dir, "line_change", source or stored_log_source(
-        data_dir, "line_change"), files_per_batch)
+    changes = log_stream(spark, data_dir, "line_change", source, files_per_batch)
     changes = line_changes.judge_alone(tables, changes)
     deletes = F.col("_op") == "delete"
     version = F.to_json(F.struct("order_id", "item_id", "quantity"))
