@@ -232,8 +232,7 @@ def stream_place_orders(spark: SparkSession, data_dir: str, out_dir: str,
         _write_part(orders.select(*STORED_SCHEMAS["food_order"].fieldNames()),
                     f"{out_dir}/food_order", batch_id)
 
-    _run(log_stream(spark, data_dir, "order_request", source or stored_log_source(
-        data_dir, "order_request"), files_per_batch), handle, out_dir)
+    _run(log_stream(spark, data_dir, "order_request", source, files_per_batch), handle, out_dir)
     return read_parts(spark, f"{out_dir}/outcomes").select(*ordering.OUTCOME_COLUMNS)
 
 
