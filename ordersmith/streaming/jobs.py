@@ -168,8 +168,7 @@ def stream_match_logins(spark: SparkSession, data_dir: str, out_dir: str,
     restart neither drops nor repeats matches.
     """
     diner = read_tables(spark, data_dir).diner
-    attempts = log_stream(spark, data_dir, "login_attempt", source or stored_log_source(
-        data_dir, "login_attempt"), files_per_batch)
+    attempts = log_stream(spark, data_dir, "login_attempt", source, files_per_batch)
     query = (signups.match_logins(diner, attempts).writeStream.format("parquet")
              .option("path", f"{out_dir}/matches")
              .option("checkpointLocation", f"{out_dir}/checkpoint")
