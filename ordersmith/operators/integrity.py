@@ -103,9 +103,10 @@ def _shared(df: DataFrame, table: str, group: Column, column: str, rule: str,
     key = PRIMARY_KEY[table]
     keyed = df.select(F.col(key).alias("row_key"), group.alias("_g")).filter(
         F.col("_g").isNotNull())
-    shared = (keyed.groupBy("_g").agg(F.countDistinct("row_key").alias("_n"),
-                                      F.min("row_key").alias("_first"))
-              .filter(F.col("_n") > 1).select("_g", "_first"))
+    # Two ids differ when the lowest and the highest do; counting them would hold every id.
+    shared = (keyed.groupBy("_g").agg(F.min("row_key").alias("_first"),
+                                      F.max("row_key").alias("_last"))
+              .filter(F.col("_first") < F.col("_last")).select("_g", "_first"))
     hits = keyed.join(shared, "_g")
     if spare_first:
         hits = hits.filter(F.col("row_key") != F.col("_first"))

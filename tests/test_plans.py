@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from ordersmith.operators.integrity import check_unique
 from ordersmith.operators.requests import parse_order_lines
 from ordersmith.plans import analytics, reports, snapshots
 from ordersmith.sources.snapshot import read_tables
@@ -95,3 +96,7 @@ def test_parse_matches_brute_force_on_random_odd_tokens(spark):
            for r in parse_order_lines(log(spark, "order_request", rows)).collect()}
     want = {(seq, k): (i, q) for seq, _, a, b, _ in rows for k, i, q in reference_parse(a, b)}
     assert got == want
+
+
+def test_shared_values_are_found_without_counting_ids(spark, sf001):
+    assert "distinct" not in plan_text(check_unique(read_tables(spark, sf001))).lower()
