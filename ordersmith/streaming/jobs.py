@@ -8,9 +8,9 @@ Spark logs in the query's checkpoint before the batch runs, so:
 * every output of micro-batch ``b`` goes to a ``batch=b`` folder, written
   with overwrite: a micro-batch re-run after a failure replaces its own
   partial output instead of adding to it;
-* what a micro-batch needs to know of earlier ones costs the same however long
-  the stream has run: next ids are a one-row record of the batch before, and
-  keys claimed and current lines are in Spark's streaming state (``memory``);
+* no micro-batch reads the requests of earlier ones: next ids are a one-row
+  record of the batch before, and keys claimed and current lines are short
+  facts in Spark's streaming state (``memory``);
 * a restarted query resumes after the last committed micro-batch, so no
   request is decided twice or skipped.
 
