@@ -35,8 +35,10 @@ SLACK = 1.5
 WORD = re.compile(r"[^\W\d_]+")
 LETTERS = regex.compile(r"\p{L}+")
 CACHED_WORDS = 1_000_000
-# How many characters times languages are scored at once.
-COST_CELLS = 4_000_000
+# How many characters times languages are scored at once: small enough for a processor's cache.
+COST_CELLS = 250_000
+# How many characters of texts are split into words at once.
+SPLIT_CHARS = 1_000_000
 # Cost of a character that no language knows.
 FLOOR = float(np.log(1 << 16))
 
@@ -146,6 +148,10 @@ class TextCosts:
 
     def of(self, texts: list[str]) -> np.ndarray:
         """Cross-entropy per character of each text in each language; nan without letters."""
+        parts = [self._of_few(texts[part]) for part in text_slices(texts, SPLIT_CHARS)]
+        return np.concatenate(parts or [np.zeros((0, len(self.models.languages)))])
+
+    def _of_few(self, texts: list[str]) -> np.ndarray:
         words = [words_of(t) for t in texts]
         met = set().union(*words)
         new = list(met - self.place.keys())
@@ -304,9 +310,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
         scorer = TextCosts(models)
         languages = np.array(models.languages, dtype=object)
         for texts in batches:
-            parts = [scorer.of(texts.iloc[i:i + 500].tolist())
-                     for i in range(0, len(texts), 500)]
-            costs = np.concatenate(parts)
+            costs = scorer.of(texts.tolist())
             none = np.isnan(costs[:, 0])
             costs[none] = 0.0
             least = costs.min(axis=1)
