@@ -15,7 +15,10 @@ container: it gives atomic task commits on any storage Spark can write.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,9 +38,12 @@ CACHED_CHUNKS = 600_000
 CACHED_CHUNK_CHARS = 40
 MARKED_CHUNKS = 64
 SLICE_CHARS = 8_000_000
+COUNTED_BYTES = 4_000_000
+LOWER = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+PLAIN_WORD = re.compile(f"[{LOWER}]+")
 
-# Four two-bit length codes per control byte -> four byte lengths.
-LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.int64) + 1
+# The four two-bit length codes of each control byte: how many bytes follow an integer's first.
+CODES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8)
 
 
 class ChunkTokenizer:
@@ -49,7 +55,8 @@ class ChunkTokenizer:
     before needs no work.
 
     New chunks are tokenized many at a time, with a special token between
-    them that shows where each one's ids end.
+    them that shows where each one's ids end.  Plain lower-case words need
+    neither that token nor normalization if the vocabulary marks word ends.
     """
 
     def __init__(self, path: str):
@@ -60,8 +67,39 @@ class ChunkTokenizer:
         self.mark_id, self.mark = next(
             (i, t.content) for i, t in added.items()
             if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word))
+        marks = set(string.punctuation) - {"'", *"".join(t.content for t in added.values())}
+        self.word_end = rf"([A-Za-zÀ-ÖØ-öø-ÿ])([{re.escape(''.join(sorted(marks)))}]+) "
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        normalizer = self.tokenizer.normalizer
+        self.words = None
+        if suffix and (normalizer is None or normalizer.normalize_str(LOWER) == LOWER):
+            self.words = Tokenizer.from_file(path)
+            self.words.normalizer = None
+            vocabulary = self.tokenizer.get_vocab()
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _tokenize_words(self, words: list[str]) -> bool:
+        """Cache the ids of plain words; False if their ends don't show in the ids."""
+        groups = [" ".join(words[i:i + MARKED_CHUNKS]) for i in range(0, len(words), MARKED_CHUNKS)]
+        ids = [np.array(e.ids, dtype="<u4")
+               for e in self.words.encode_batch_fast(groups, add_special_tokens=False)]
+        flat = np.concatenate(ids) if ids else np.zeros(0, dtype="<u4")
+        ends = np.flatnonzero(self.ends_word[flat]) + 1
+        if len(ends) != len(words):
+            return False
+        data = flat.tobytes()
+        start = 0
+        for word, end in zip(words, (ends * 4).tolist()):
+            self.cache[word] = data[start:end]
+            start = end
+        return True
 
     def _tokenize(self, chunks: list[str]) -> None:
+        if self.words is not None:
+            words = [c for c in chunks if PLAIN_WORD.fullmatch(c)]
+            if self._tokenize_words(words):
+                chunks = [c for c in chunks if c not in self.cache]
         plain = [c for c in chunks if self.mark not in c]
         groups = [self.mark.join(plain[i:i + MARKED_CHUNKS])
                   for i in range(0, len(plain), MARKED_CHUNKS)]
@@ -79,12 +117,11 @@ class ChunkTokenizer:
                 self.cache[c] = np.array(found, dtype="<u4").tobytes()
 
     def _chunk_ids(self, chunks: list[str]) -> pa.Array:
-        # Words that differ only in the case of ASCII letters share their ids.
-        keys = [c.lower() if c.isascii() and c.isalpha() else c for c in chunks]
+        # Words that differ only in the case of Latin letters share their ids.
+        keys = [c if c.islower() or not c.isalpha() or max(c) > "ÿ" else c.lower() for c in chunks]
         new = {c for c in keys if c not in self.cache}
         if len(self.cache) + len(new) > CACHED_CHUNKS:
-            self.cache = {"": b""}
-            new = {c for c in keys if c}
+            self.cache = {"": b""} | {c: self.cache[c] for c in keys if c in self.cache}
         self._tokenize(list(new))
         ids = pa.array([self.cache[c] for c in keys], pa.large_binary())
         for c in new:
@@ -95,9 +132,9 @@ class ChunkTokenizer:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
         spaced = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
-        # A full stop or comma that ends a word is a chunk of its own.
+        # Punctuation that ends a word is a chunk of its own.
         words = pc.split_pattern(
-            pc.replace_substring_regex(spaced, r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,]) ", r"\1 \2 "), " ")
+            pc.replace_substring_regex(spaced, self.word_end, r"\1 \2 "), " ")
         coded = words.flatten().dictionary_encode()
         ids = self._chunk_ids(coded.dictionary.to_pylist()).take(coded.indices)
         _, offsets, data = ids.buffers()
@@ -112,29 +149,33 @@ def chunk_tokenizer(path: str) -> ChunkTokenizer:
     return ChunkTokenizer(path)
 
 
+def stored_bytes(codes: np.ndarray, width: int) -> np.ndarray:
+    """Which bytes of integers of ``width`` bytes are stored, by their length codes."""
+    stored = np.ones(len(codes) * width, dtype=bool)
+    for k in range(1, width):
+        stored[k::width] = codes >= k
+    return stored
+
+
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned integers below 2**32."""
-    values = values.astype("<u4")
-    sizes = 1 + (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
+    width = 2 if not len(values) or values.max() <= 0xFFFF else 4
+    values = values.astype(f"<u{width}")
     codes = np.zeros(-(-len(values) // 4) * 4, dtype=np.uint8)
-    codes[:len(values)] = sizes - 1
+    for k in range(1, width):
+        codes[:len(values)] += values >= 1 << 8 * k
     control = codes[0::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
-    keep = np.arange(4) < sizes[:, None]
-    return control.tobytes(), values.view(np.uint8).reshape(-1, 4)[keep].tobytes()
+    stored = stored_bytes(codes[:len(values)], width)
+    return control.tobytes(), values.view(np.uint8)[stored].tobytes()
 
 
 def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     """The ``n`` integers that :func:`pack` stored."""
-    sizes = LENGTHS[np.frombuffer(control, dtype=np.uint8)].ravel()[:n]
-    starts = np.cumsum(sizes) - sizes
-    raw = np.frombuffer(data + b"\0\0\0", dtype=np.uint8)
-    out = raw[starts].astype(np.uint32)
-    for k in (1, 2, 3):
-        longer = np.flatnonzero(sizes > k)
-        if not len(longer):
-            break
-        out[longer] |= raw[starts[longer] + k].astype(np.uint32) << np.uint32(8 * k)
-    return out
+    codes = CODES[np.frombuffer(control, dtype=np.uint8)].ravel()[:n]
+    width = 2 if not n or codes.max() <= 1 else 4
+    raw = np.zeros(n * width, dtype=np.uint8)
+    raw[stored_bytes(codes, width)] = np.frombuffer(data, dtype=np.uint8)
+    return raw.view(f"<u{width}").astype(np.uint32)
 
 
 def id_type(tokenizer_path: str, end_id: int) -> str:
@@ -164,8 +205,9 @@ def token_counts(tokens: DataFrame, kind: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, dtype=np.int64)
         for pdf in batches:
-            for ids in pdf["ids"]:
-                c = np.bincount(np.frombuffer(ids, dtype=kind))
+            rows = pdf["ids"].tolist()
+            for part in text_slices(rows, COUNTED_BYTES):
+                c = np.bincount(np.frombuffer(b"".join(rows[part]), dtype=kind))
                 if len(c) > len(total):
                     total = np.concatenate([total, np.zeros(len(c) - len(total), np.int64)])
                 total[:len(c)] += c
