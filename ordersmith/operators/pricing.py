@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.functions import line_amount, money_overflows, to_money
 from ordersmith.operators.dedup import distinct_rows
-from ordersmith.schema import MONEY, STORED_SCHEMAS
+from ordersmith.schema import COPIED_TABLES, MONEY, STORED_SCHEMAS
 from ordersmith.sources.snapshot import Tables
 
 LINE_COLUMNS = STORED_SCHEMAS["order_line"].fieldNames()
@@ -51,7 +51,11 @@ def reprice_lines(order_line: DataFrame, menu_item: DataFrame) -> DataFrame:
     quantity or price gives NULL; a product that does not fit gives NULL and
     ``overflow`` true.
     """
-    lines = distinct_rows(order_line, "order_line")
+    return reprice(distinct_rows(order_line, "order_line"), menu_item)
+
+
+def reprice(lines: DataFrame, menu_item: DataFrame) -> DataFrame:
+    """:func:`reprice_lines` for lines without copies."""
     items = menu_item.select("item_id", "price", F.lit(True).alias("_known"))
     joined = lines.join(items, "item_id", "left")
     amount = line_amount("quantity", "price")
@@ -76,7 +80,7 @@ def orders_with_totals(food_order: DataFrame, lines: DataFrame) -> DataFrame:
     """
     if "overflow" not in lines.columns:
         lines = lines.withColumn("overflow", F.lit(False))
-    return orders_with_amounts(food_order, line_amounts(lines))
+    return with_amounts(distinct_rows(food_order, "food_order"), line_amounts(lines))
 
 
 def line_amounts(lines: DataFrame, sign: int = 1) -> DataFrame:
@@ -101,7 +105,12 @@ def added_amounts(amounts: DataFrame) -> DataFrame:
 
 def orders_with_amounts(food_order: DataFrame, amounts: DataFrame) -> DataFrame:
     """:func:`orders_with_totals` from one row of amounts per order."""
-    joined = distinct_rows(food_order, "food_order").join(amounts, "order_id", "left")
+    return with_amounts(distinct_rows(food_order, "food_order"), amounts)
+
+
+def with_amounts(orders: DataFrame, amounts: DataFrame) -> DataFrame:
+    """:func:`orders_with_amounts` for orders without copies."""
+    joined = orders.join(amounts, "order_id", "left")
     overflow = F.coalesce(F.col("unfit") > 0, F.lit(False)) | money_overflows("amount")
     total = F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(38,2)")
     return joined.select(
@@ -127,7 +136,7 @@ def order_totals(food_order: DataFrame, order_line: DataFrame) -> DataFrame:
 def current_orders(tables: Tables) -> DataFrame:
     """Every order with its total at current prices, as :func:`orders_with_totals` gives it."""
     return orders_with_totals(
-        tables.food_order, reprice_lines(tables.order_line, tables.menu_item))
+        tables.food_order, reprice(tables.rows("order_line"), tables.menu_item))
 
 
 @dataclass(frozen=True)
@@ -143,10 +152,10 @@ def refresh_amounts(tables: Tables) -> Refreshed:
     quantities and current prices, and lines of unknown items keep the
     subtotal they already have.
     """
-    lines = reprice_lines(tables.order_line, tables.menu_item)
-    orders = orders_with_totals(tables.food_order, lines)
+    lines = reprice(tables.rows("order_line"), tables.menu_item)
+    orders = with_amounts(tables.rows("food_order"), line_amounts(lines))
     return Refreshed(
-        tables.with_tables(order_line=lines.select(*LINE_COLUMNS),
+        tables.with_tables(single=COPIED_TABLES, order_line=lines.select(*LINE_COLUMNS),
                            food_order=orders.select(*ORDER_COLUMNS)),
         orders.select("order_id", "total_amount", "overflow"),
     )

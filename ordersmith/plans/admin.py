@@ -34,10 +34,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.functions import first_reason, money_overflows, text_key, too_long
-from ordersmith.operators.dedup import distinct_rows
 from ordersmith.operators.ids import assign_ids, max_id
 from ordersmith.plans.common import JobResult, rejected_requests, write_result
-from ordersmith.schema import LENGTH_LIMITS, MONEY, PRIMARY_KEY
+from ordersmith.schema import COPIED_TABLES, LENGTH_LIMITS, MONEY, PRIMARY_KEY
 from ordersmith.sources.snapshot import Tables, materialized, new_work_folder, read_log, read_tables
 
 BEFORE_LOG = -(2 ** 63)   # the time of stored rows: before every seq
@@ -124,20 +123,27 @@ def delete_requests(log: DataFrame, targets: tuple[str, ...]) -> DataFrame:
 
 def _judge(requests: DataFrame, target: str, ids: DataFrame, blockers: DataFrame | None,
            dependants: DataFrame | None) -> DataFrame:
-    """Outcome of the deletes of one target: not_found, blocked or deleted."""
+    """Outcome of the deletes of one target: not_found, blocked or deleted.
+
+    Only rows that name a requested key are grouped, however large the tables
+    are; they may hold copies.
+    """
     req = requests.filter(F.col("target") == target)
-    req = req.join(ids.select(F.col(ids.columns[0]).alias("key_id"),
-                              F.lit(True).alias("_exists")).distinct(), "key_id", "left")
+    asked = req.select("key_id")
+
+    def named(rows: DataFrame, column: str) -> DataFrame:
+        return rows.withColumnRenamed(column, "key_id").join(asked, "key_id", "left_semi")
+
+    req = req.join(named(ids, ids.columns[0]).select("key_id", F.lit(True).alias("_exists"))
+                   .distinct(), "key_id", "left")
     if blockers is not None:
-        req = req.join(blockers.select(F.col(blockers.columns[0]).alias("key_id"))
-                       .filter(F.col("key_id").isNotNull()).distinct()
+        req = req.join(named(blockers, blockers.columns[0]).select("key_id").distinct()
                        .withColumn("_blocked", F.lit(True)), "key_id", "left")
     else:
         req = req.withColumn("_blocked", F.lit(None).cast("boolean"))
     if dependants is not None:
-        counts = (dependants.filter(F.col("_parent").isNotNull()).groupBy("_parent")
-                  .agg(F.countDistinct("_child").alias("_deps"))
-                  .withColumnRenamed("_parent", "key_id"))
+        counts = named(dependants, "_parent").groupBy("key_id").agg(
+            F.countDistinct("_child").alias("_deps"))
         req = req.join(counts, "key_id", "left")
     else:
         req = req.withColumn("_deps", F.lit(0).cast("long"))
@@ -161,20 +167,20 @@ def delete_cascade(tables: Tables, log: DataFrame) -> JobResult:
 
 def cascade_deletes(tables: Tables, req: DataFrame) -> JobResult:
     """Judge ``(target, key_id)`` deletes of restaurants and orders together and apply them."""
-    lines = distinct_rows(tables.order_line, "order_line")
-    orders = distinct_rows(tables.food_order, "food_order")
-    ordered_items = lines.select("item_id").filter(F.col("item_id").isNotNull()).distinct()
+    lines, orders = tables.rows("order_line"), tables.rows("food_order")
+    ordered_items = tables.order_line.select("item_id").filter(F.col("item_id").isNotNull()).distinct()
     busy_restaurants = tables.menu_item.join(ordered_items, "item_id", "left_semi").select(
         "restaurant_id")
     outcomes = _judge(req, "restaurant", tables.restaurant, busy_restaurants,
                       tables.menu_item.select(F.col("restaurant_id").alias("_parent"),
                                               F.col("item_id").alias("_child"))).unionByName(
-        _judge(req, "food_order", orders, tables.payment.select("order_id"),
-               lines.select(F.col("order_id").alias("_parent"),
+        _judge(req, "food_order", tables.food_order, tables.payment.select("order_id"),
+               tables.order_line.select(F.col("order_id").alias("_parent"),
                             F.col("order_detail_id").alias("_child")))).transform(materialized)
     gone_restaurants = _deleted_keys(outcomes, "restaurant", "restaurant_id")
     gone_orders = _deleted_keys(outcomes, "food_order", "order_id")
     new = tables.with_tables(
+        single=COPIED_TABLES,
         restaurant=tables.restaurant.join(gone_restaurants, "restaurant_id", "left_anti"),
         menu_item=tables.menu_item.join(gone_restaurants, "restaurant_id", "left_anti"),
         food_order=orders.join(gone_orders, "order_id", "left_anti"),
@@ -293,8 +299,7 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
     def del_req(target):
         return deletes.filter(F.col("_tgt") == target).select("seq", "key_id")
 
-    lines = distinct_rows(tables.order_line, "order_line")
-    orders = distinct_rows(tables.food_order, "food_order")
+    lines, orders = tables.rows("order_line"), tables.rows("food_order")
 
     # Payments: never blocked.
     pay_keys = _keys(tables.payment.select(F.col("payment_id").alias("key_id")),
@@ -432,6 +437,7 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
     )
     order_gone = gone(order_deleted, "order_id")
     new = tables.with_tables(
+        single=COPIED_TABLES,
         restaurant=restaurants,
         menu_item=items,
         diner=tables.diner.join(gone(diner_deleted, "customer_id"), "customer_id", "left_anti"),

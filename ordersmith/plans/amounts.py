@@ -2,33 +2,42 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.operators import pricing
 from ordersmith.plans.reports import CURRENT_TOTALS_CTE
 from ordersmith.sources.snapshot import (
-    Tables, materialized, new_work_folder, publish, read_tables, write_table,
+    Tables, new_work_folder, publish, read_table, read_tables, write_table,
 )
-from ordersmith.schema import STORED_TABLES
+from ordersmith.schema import COPIED_TABLES, STORED_TABLES
 
 
 def write_refreshed(tables: Tables, folder: str) -> Tables:
     """Reprice all lines, recompute all totals, and write the six tables as a set.
 
-    The repriced lines feed both the written order_line and the totals, so
-    they are written once, with their overflow flag, as a stage of their own.
+    The repriced lines are written once, and the totals are summed from the
+    stored lines.  Which amounts did not fit is not stored, but such a line has
+    no subtotal, so only lines without one are priced again to tell.
     """
     spark = tables.spark
-    lines = materialized(pricing.reprice_lines(tables.order_line, tables.menu_item))
     paths = {}
     for name in ("restaurant", "menu_item", "diner", "payment"):
         paths[name] = tables.stored_path(name) or write_table(tables.get(name), folder, name)
+    lines = pricing.reprice(tables.rows("order_line"), tables.menu_item)
     paths["order_line"] = write_table(lines.select(*pricing.LINE_COLUMNS), folder, "order_line")
-    orders = pricing.orders_with_totals(tables.food_order, lines)
+    stored = read_table(spark, folder, "order_line")
+    amounts = pricing.line_amounts(
+        stored.filter("subtotal is not null").select("order_id", "subtotal", F.lit(False).alias(
+            "overflow")).unionByName(
+            pricing.reprice(stored.filter("subtotal is null"), tables.menu_item).select(
+                "order_id", "subtotal", "overflow")))
+    orders = pricing.with_amounts(tables.rows("food_order"), amounts)
     paths["food_order"] = write_table(orders.select(*pricing.ORDER_COLUMNS), folder, "food_order")
     publish(spark, folder, list(STORED_TABLES), paths)
-    return read_tables(spark, folder)
+    return replace(read_tables(spark, folder), single=COPIED_TABLES)
 
 
 def refreshed_totals(tables: Tables) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.operators.pricing import refresh_amounts
 from ordersmith.plans.amounts import write_refreshed
+from ordersmith.schema import COPIED_TABLES
 from ordersmith.sources.snapshot import (
     Tables, read_tables, table_path, write_table, write_tables,
 )
@@ -29,6 +30,10 @@ class JobResult:
     tables: Tables
     refresh: bool = False
 
+    def single(self) -> frozenset[str]:
+        """The tables that hold one copy of every row once the result is written."""
+        return COPIED_TABLES if self.refresh else self.tables.single
+
     def final_tables(self) -> Tables:
         """The new state with amounts derived when the job changed lines."""
         return refresh_amounts(self.tables).tables if self.refresh else self.tables

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from ordersmith.operators.dedup import distinct_rows
 from ordersmith.schema import LOG_SCHEMAS, STORED_SCHEMAS, STORED_TABLES
 
 MANIFEST = "_manifest"
@@ -37,7 +38,8 @@ class Tables:
 
     ``paths`` records, for tables still exactly as read, where they are
     stored (one or more folders per table); replacing a table drops its
-    entry.
+    entry.  ``single`` names the tables known to hold one copy of every row,
+    so that no later step looks for copies again.
     """
 
     restaurant: DataFrame
@@ -47,13 +49,20 @@ class Tables:
     order_line: DataFrame
     payment: DataFrame
     paths: tuple = ()
+    single: frozenset[str] = frozenset()
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def with_tables(self, **changes: DataFrame) -> "Tables":
+    def with_tables(self, single: frozenset[str] = frozenset(), **changes: DataFrame) -> "Tables":
+        """The set with some tables replaced; ``single`` names those without copies."""
         kept = tuple((n, p) for n, p in self.paths if n not in changes)
-        return replace(self, paths=kept, **changes)
+        known = self.single - changes.keys() | single
+        return replace(self, paths=kept, single=known, **changes)
+
+    def rows(self, name: str) -> DataFrame:
+        """One copy of every row of a table."""
+        return self.get(name) if name in self.single else distinct_rows(self.get(name), name)
 
     def stored_path(self, name: str) -> tuple[str, ...] | None:
         return dict(self.paths).get(name)

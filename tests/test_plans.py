@@ -7,12 +7,14 @@ import re
 
 import pytest
 
+from ordersmith.operators.changes import row_changes
 from ordersmith.operators.integrity import check_unique
 from ordersmith.operators.requests import parse_order_lines
-from ordersmith.plans import analytics, reports, snapshots
+from ordersmith.plans import admin, analytics, line_changes, reports, snapshots
+from ordersmith.schema import COPIED_TABLES
 from ordersmith.sources.snapshot import read_tables
 
-from seed import AS_OF, log
+from seed import AS_OF, log, seed_tables
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas")
@@ -100,3 +102,20 @@ def test_parse_matches_brute_force_on_random_odd_tokens(spark):
 
 def test_shared_values_are_found_without_counting_ids(spark, sf001):
     assert "distinct" not in plan_text(check_unique(read_tables(spark, sf001))).lower()
+
+
+def line_groupings(df) -> int:
+    """How often a plan groups all lines by their id; looking for copies once takes two."""
+    return len(re.findall(r"Keys \[1\]: \[order_detail_id#\d+L?\]", plan_text(df)))
+
+
+def test_deleting_orders_looks_for_copied_lines_once(spark):
+    t = seed_tables(spark)
+    t = t.with_tables(payment=t.payment.filter("order_id <> 2"),
+                      order_line=t.order_line.unionByName(t.order_line))
+    requests = spark.createDataFrame([("food_order", 2)], "target string, key_id bigint")
+    result = admin.cascade_deletes(t, requests)
+    assert [tuple(r) for r in result.outcomes.collect()] == [("food_order", 2, "deleted", 3)]
+    lines = result.final_tables().order_line
+    assert line_groupings(lines) == 2
+    assert sorted(r.order_detail_id for r in lines.collect()) == [1, 2, 3]
