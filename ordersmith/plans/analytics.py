@@ -70,18 +70,21 @@ def restaurant_sales(t: Tables) -> DataFrame:
     orders = distinct_rows(t.food_order, "food_order").select(
         "order_id", text_key("status").alias("status"))
     amount = line_amount("quantity", "price")
-    joined = (
-        lines.join(items, "item_id")
-        .join(orders, "order_id")
-        .select("restaurant_id", "status", "order_id", "order_detail_id", "quantity",
-                to_money(amount).alias("subtotal"), money_overflows(amount).alias("overflow"))
+    # Summed per order and restaurant first, each order counts once without its id being kept.
+    parts = (
+        lines.filter(F.col("order_id").isNotNull()).join(items, "item_id")
+        .groupBy("order_id", "restaurant_id").agg(
+            F.count("order_detail_id").alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.sum(to_money(amount)).alias("amount"),
+            F.count_if(money_overflows(amount)).alias("overflow_lines"))
     )
-    return joined.groupBy("restaurant_id", "status").agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.count("order_detail_id").alias("lines"),
-        F.sum("quantity").cast("long").alias("units"),
-        F.sum("subtotal").cast(MONEY_SUM).alias("amount"),
-        F.count(F.when(F.col("overflow"), 1)).alias("overflow_lines"),
+    return parts.join(orders, "order_id").groupBy("restaurant_id", "status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").cast("long").alias("units"),
+        F.sum("amount").cast(MONEY_SUM).alias("amount"),
+        F.sum("overflow_lines").alias("overflow_lines"),
     )
 
 

@@ -119,3 +119,11 @@ def test_deleting_orders_looks_for_copied_lines_once(spark):
     lines = result.final_tables().order_line
     assert line_groupings(lines) == 2
     assert sorted(r.order_detail_id for r in lines.collect()) == [1, 2, 3]
+
+
+def test_restaurant_sales_keep_no_order_ids_per_restaurant(spark):
+    t = seed_tables(spark)
+    sales = analytics.restaurant_sales(t.with_tables(order_line=t.order_line.unionByName(t.order_line)))
+    assert "distinct" not in plan_text(sales).lower()
+    assert {(r.restaurant_id, r.status, r.orders, r.lines, r.units, int(r.amount))
+            for r in sales.collect()} == {(1, "completed", 1, 3, 7, 980), (2, "pending", 1, 2, 3, 770)}
