@@ -33,8 +33,7 @@ def judge_alone(tables: Tables, changes: DataFrame) -> DataFrame:
     Whether its line is still there is left open, as is ``bad_op``.
     """
     op = text_key("op")
-    orders = distinct_rows(tables.food_order, "food_order").select(
-        "order_id", F.lit(True).alias("_order"))
+    orders = tables.rows("food_order").select("order_id", F.lit(True).alias("_order"))
     items = tables.menu_item.select("item_id", "price", F.lit(True).alias("_item"))
     writes = F.col("_op").isin("insert", "update")
     return (
@@ -62,7 +61,7 @@ def decide_line_changes(tables: Tables, changes: DataFrame, line_start: int,
     Applied inserts get consecutive ids from ``line_start`` in ``seq`` order.
     """
     if present is None:
-        present = distinct_rows(tables.order_line, "order_line").select("order_detail_id")
+        present = tables.rows("order_line").select("order_detail_id")
     judged = judge_alone(tables, changes)
     names = F.col("_op").isin("update", "delete")
     first_delete = (
@@ -110,6 +109,11 @@ def lines_before(order_line: DataFrame, changes: DataFrame) -> DataFrame:
 
 def changed_lines(order_line: DataFrame, decided: DataFrame) -> DataFrame:
     """The line table after the applied changes (subtotals not yet derived)."""
+    return change_lines(distinct_rows(order_line, "order_line"), decided)
+
+
+def change_lines(lines: DataFrame, decided: DataFrame) -> DataFrame:
+    """:func:`changed_lines` for lines without copies."""
     applied = decided.filter(F.col("reason").isNull())
     deleted = applied.filter(F.col("_op") == "delete").select("order_detail_id")
     updates = (
@@ -117,8 +121,7 @@ def changed_lines(order_line: DataFrame, decided: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct("_order_id", "_item_id", "_quantity"), "seq").alias("_u"))
     )
     lines = (
-        distinct_rows(order_line, "order_line")
-        .join(deleted, "order_detail_id", "left_anti")
+        lines.join(deleted, "order_detail_id", "left_anti")
         .join(updates, "order_detail_id", "left")
         .select(
             "order_detail_id",
@@ -148,7 +151,8 @@ def apply_decided(tables: Tables, changes: DataFrame, decided: DataFrame) -> Job
     return JobResult(
         outcomes=decided.select(*OUTCOME_COLUMNS),
         rejected=rejected_requests(changes, decided),
-        tables=tables.with_tables(order_line=changed_lines(tables.order_line, decided)),
+        tables=tables.with_tables(single=frozenset({"order_line"}), order_line=change_lines(
+            tables.rows("order_line"), decided)),
         refresh=True,
     )
 

@@ -121,6 +121,15 @@ def test_deleting_orders_looks_for_copied_lines_once(spark):
     assert sorted(r.order_detail_id for r in lines.collect()) == [1, 2, 3]
 
 
+def test_line_changes_look_for_copied_lines_once(spark):
+    t = seed_tables(spark)
+    t = t.with_tables(order_line=t.order_line.unionByName(t.order_line))
+    changes = log(spark, "line_change", [(1, "delete", 2, None, None, None, AS_OF)])
+    lines = line_changes.apply_line_changes(t, changes).final_tables().order_line
+    assert line_groupings(lines) == 4  # two of them group the log's updates
+    assert sorted(r.order_detail_id for r in lines.collect()) == [1, 3, 4, 5]
+
+
 def test_restaurant_sales_keep_no_order_ids_per_restaurant(spark):
     t = seed_tables(spark)
     sales = analytics.restaurant_sales(t.with_tables(order_line=t.order_line.unionByName(t.order_line)))
