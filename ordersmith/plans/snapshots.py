@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from ordersmith.operators import integrity
 from ordersmith.operators.dedup import exact_distinct
 from ordersmith.operators.pricing import (
-    LINE_COLUMNS, ORDER_COLUMNS, orders_with_totals, reprice_lines,
+    LINE_COLUMNS, ORDER_COLUMNS, line_amounts, reprice, with_amounts,
 )
-from ordersmith.schema import PRIMARY_KEY, STORED_SCHEMAS, STORED_TABLES
+from ordersmith.schema import COPIED_TABLES, PRIMARY_KEY, STORED_SCHEMAS, STORED_TABLES
 from ordersmith.sources.snapshot import (
-    Tables, new_work_folder, publish, read_log, read_table, read_tables, table_path,
+    Tables, materialized, new_work_folder, publish, read_log, read_table, read_tables, table_path,
     write_table, write_tables,
 )
 
@@ -92,7 +92,8 @@ def run_validate_snapshot(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def collapse(tables: Tables) -> Tables:
     """The tables with exact repeated rows collapsed to one copy."""
-    return Tables(**{name: exact_distinct(df, name) for name, df in tables.items()})
+    return Tables(**{name: df if name in tables.single else exact_distinct(df, name)
+                     for name, df in tables.items()}, single=COPIED_TABLES)
 
 
 def quarantine_reasons(tables: Tables) -> DataFrame:
@@ -146,9 +147,12 @@ def bootstrap_database(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     rejected, or when its order's total does not fit.  Each table is written
     as soon as it is loaded and read back by the tables that reference it, so
     every step starts from stored data instead of recomputing the steps
-    before it.  The loaded set is published after all six tables.
+    before it.  Copies are collapsed and stored once, for all checks to read.
+    The loaded set is published after all six tables.
     """
-    tables = read_tables(spark, data_dir)
+    tables = collapse(read_tables(spark, data_dir))
+    tables = tables.with_tables(single=COPIED_TABLES, **{
+        name: materialized(tables.get(name)) for name in COPIED_TABLES})
     write_table(quarantine_reasons(tables), out_dir, "quarantine")
     quarantined = spark.read.parquet(table_path(out_dir, "quarantine"))
     clean = clean_rows(tables, quarantined)
@@ -166,13 +170,18 @@ def bootstrap_database(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     diner = load("diner", clean.diner)
     orders = load("orders", _keep_known(clean.food_order, "customer_id", diner, "customer_id"),
                   work)
-    lines = _keep_known(_keep_known(clean.order_line, "order_id", orders, "order_id"),
-                        "item_id", menu_item, "item_id")
-    priced = load("priced_lines", reprice_lines(lines, menu_item), work)
-    totaled = orders_with_totals(orders, priced)
+    # Rows that share an id are quarantined, so neither lines nor orders hold copies here.
+    lines = reprice(_keep_known(clean.order_line, "item_id", menu_item, "item_id"), menu_item)
+    # Lines of unknown orders are quarantined, so only the few rejected orders are looked up.
+    lost = load("rejected_orders", tables.food_order.select("order_id").join(
+        orders, "order_id", "left_anti"), work)
+    priced = load("priced_lines", lines.join(lost, "order_id", "left_anti"), work)
+    totaled = with_amounts(orders, line_amounts(priced))
     food_order = load("food_order", totaled.filter(~F.col("overflow")).select(*ORDER_COLUMNS))
     fitting = food_order.select("order_id", "total_amount")
-    load("order_line", _keep_known(priced, "order_id", fitting, "order_id").select(*LINE_COLUMNS))
+    overflowed = load("overflowed", orders.select("order_id").join(
+        fitting, "order_id", "left_anti"), work)
+    load("order_line", priced.join(overflowed, "order_id", "left_anti").select(*LINE_COLUMNS))
     # Payments copy their order's derived total, as a payment does when made.
     load("payment", _keep_known(clean.payment, "order_id", fitting, "order_id").drop("amount")
          .join(fitting.withColumnRenamed("total_amount", "amount"), "order_id")
@@ -180,12 +189,11 @@ def bootstrap_database(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     publish(spark, database, list(STORED_TABLES))
 
     written = read_tables(spark, database)
-    rows = collapse(tables)
-    overflowed = totaled.filter(F.col("overflow")).select(F.col("order_id").alias("row_key"))
+    overflowed = overflowed.withColumnRenamed("order_id", "row_key")
     rejected = []
     for name in STORED_TABLES:
         key = PRIMARY_KEY[name]
-        gone = rows.get(name).select(F.col(key).alias("row_key")).join(
+        gone = tables.get(name).select(F.col(key).alias("row_key")).join(
             written.get(name).select(F.col(key).alias("row_key")), "row_key", "left_anti")
         reasons = quarantined.filter(F.col("table_name") == name).select("row_key", "reasons")
         fallback = F.array(F.lit("rejected_reference"))

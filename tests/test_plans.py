@@ -136,3 +136,9 @@ def test_restaurant_sales_keep_no_order_ids_per_restaurant(spark):
     assert "distinct" not in plan_text(sales).lower()
     assert {(r.restaurant_id, r.status, r.orders, r.lines, r.units, int(r.amount))
             for r in sales.collect()} == {(1, "completed", 1, 3, 7, 980), (2, "pending", 1, 2, 3, 770)}
+
+
+def test_collapsed_tables_are_not_collapsed_again(spark):
+    rows = snapshots.collapse(seed_tables(spark))
+    stored = rows.with_tables(single=rows.single, order_line=seed_tables(spark).order_line)
+    assert "Aggregate" not in plan_text(snapshots.collapse(stored).order_line)
