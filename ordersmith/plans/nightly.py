@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -44,7 +45,8 @@ def nightly_request_batch(spark: SparkSession, data_dir: str, out_dir: str,
 
     def step(folder: str, result, outcome_name: str) -> Tables:
         write_result(spark, result, f"{out_dir}/{folder}", outcome_name)
-        return read_published(spark, f"{out_dir}/{folder}/tables")
+        return replace(read_published(spark, f"{out_dir}/{folder}/tables"),
+                       single=result.single())
 
     tables = step("1_register_customers", signups.register_customers(
         tables, read_log(spark, data_dir, "signup_request")), "outcomes")

@@ -32,11 +32,10 @@ def first_payments(payment: DataFrame) -> DataFrame:
     )
 
 
-def line_counts(order_line: DataFrame) -> DataFrame:
-    """Per order, the number of distinct lines (not units, not distinct items)."""
+def line_counts(lines: DataFrame) -> DataFrame:
+    """Per order, the number of its lines, which hold no copies (not units, not items)."""
     return (
-        distinct_rows(order_line, "order_line")
-        .filter(F.col("order_id").isNotNull())
+        lines.filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.count("order_detail_id").alias("item_count"))
     )
@@ -56,8 +55,8 @@ def summarize(orders: DataFrame, tables: Tables) -> DataFrame:
 
 def order_summary(tables: Tables) -> DataFrame:
     """Per order of a known diner: who, when, status, stored total, payment, lines."""
-    orders = distinct_rows(tables.food_order, "food_order")
-    return summarize(orders.join(line_counts(tables.order_line), "order_id", "left"), tables)
+    return summarize(tables.rows("food_order").join(
+        line_counts(tables.rows("order_line")), "order_id", "left"), tables)
 
 
 def refreshed_order_summary(tables: Tables) -> DataFrame:

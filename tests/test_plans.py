@@ -142,3 +142,10 @@ def test_collapsed_tables_are_not_collapsed_again(spark):
     rows = snapshots.collapse(seed_tables(spark))
     stored = rows.with_tables(single=rows.single, order_line=seed_tables(spark).order_line)
     assert "Aggregate" not in plan_text(snapshots.collapse(stored).order_line)
+
+
+def test_summary_of_refreshed_tables_looks_for_no_copies(spark):
+    t = seed_tables(spark)
+    summary = reports.order_summary(t.with_tables(single=COPIED_TABLES, order_line=t.order_line))
+    assert line_groupings(summary) == 0
+    assert {(r.order_id, r.item_count) for r in summary.collect()} == {(1, 3), (2, 2)}
