@@ -11,21 +11,24 @@ from ordersmith.schema import PRIMARY_KEY, STORED_SCHEMAS
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
 
-def row_changes(old: DataFrame, new: DataFrame, table: str) -> DataFrame:
+def row_changes(old: DataFrame, new: DataFrame, table: str, single: bool = False) -> DataFrame:
     """One row per changed row of a stored table, matched by id.
 
     ``change`` says how; ``changed_columns`` names an updated row's columns
     that differ, in alphabetical order, and is NULL otherwise.  The table's own
     columns follow, with the new values; a deleted row has only its id.  NULL
-    equals NULL only, and text is compared exactly.  Repeated rows count once.
+    equals NULL only, and text is compared exactly.  Repeated rows count once;
+    ``single`` says that ``new`` holds none.
     """
     key, *others = columns = STORED_SCHEMAS[table].fieldNames()
 
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return exact_distinct(df.select(*columns), table).select(
+    def side(df: DataFrame, name: str, single: bool = False) -> DataFrame:
+        # Laid out by id, rows meet their copies and their other state in one shuffle.
+        rows = df.select(*columns).repartition(key)
+        return (rows if single else exact_distinct(rows, table)).select(
             F.col(key).alias(f"_{name}"), F.struct(*columns).alias(name))
 
-    both = side(old, "old").join(side(new, "new"), F.col("_old") == F.col("_new"), "full")
+    both = side(old, "old").join(side(new, "new", single), F.col("_old") == F.col("_new"), "full")
     differing = F.sort_array(F.array_compact(F.array(*[
         F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in others])))
     change = F.when(F.col("_old").isNull(), INSERTED).when(F.col("_new").isNull(), DELETED).when(

@@ -6,6 +6,7 @@ names each inserted, updated and deleted row, and beside it lie the new values.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.operators.changes import row_changes
 from ordersmith.plans.nightly import nightly_request_batch
-from ordersmith.schema import PRIMARY_KEY
+from ordersmith.schema import COPIED_TABLES, PRIMARY_KEY
 from ordersmith.sources.snapshot import (
     Tables, new_work_folder, read_published, read_tables, table_path, write_table,
 )
@@ -31,7 +32,8 @@ def write_change_feed(old: Tables, new: Tables, folder: str,
     """
     feed = []
     for name in names:
-        write_table(row_changes(old.get(name), new.get(name), name), folder, name)
+        write_table(row_changes(old.get(name), new.get(name), name, name in new.single),
+                    folder, name)
         feed.append(old.spark.read.parquet(table_path(folder, name)).select(
             F.lit(name).alias("table_name"), F.col(PRIMARY_KEY[name]).alias("row_key"), "change",
             "changed_columns"))
@@ -43,5 +45,6 @@ def run_nightly_change_feed(spark: SparkSession, data_dir: str, out_dir: str | N
     """Run the nightly batch and publish what it changed, under ``changes``."""
     out = out_dir or new_work_folder(spark, "change_feed")
     nightly_request_batch(spark, data_dir, f"{out}/night", as_of)
-    new = read_published(spark, f"{out}/night/4_apply_line_changes/tables")
+    new = replace(read_published(spark, f"{out}/night/4_apply_line_changes/tables"),
+                  single=COPIED_TABLES)
     return write_change_feed(read_tables(spark, data_dir), new, f"{out}/changes")

@@ -144,6 +144,14 @@ def test_collapsed_tables_are_not_collapsed_again(spark):
     assert "Aggregate" not in plan_text(snapshots.collapse(stored).order_line)
 
 
+def test_row_changes_move_each_state_once(spark):
+    t = seed_tables(spark)
+    changes = row_changes(t.order_line.unionByName(t.order_line),
+                          t.order_line.filter("order_detail_id > 1"), "order_line")
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_text(changes), re.M)) == 2
+    assert [(r.order_detail_id, r.change) for r in changes.collect()] == [(1, "deleted")]
+
+
 def test_summary_of_refreshed_tables_looks_for_no_copies(spark):
     t = seed_tables(spark)
     summary = reports.order_summary(t.with_tables(single=COPIED_TABLES, order_line=t.order_line))
