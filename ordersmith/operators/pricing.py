@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.functions import line_amount, money_overflows, to_money
 from ordersmith.operators.dedup import distinct_rows
+from ordersmith.operators.layout import dealt, run_of
 from ordersmith.schema import COPIED_TABLES, MONEY, STORED_SCHEMAS
 from ordersmith.sources.snapshot import Tables
 
@@ -83,14 +84,14 @@ def orders_with_totals(food_order: DataFrame, lines: DataFrame) -> DataFrame:
     return with_amounts(distinct_rows(food_order, "food_order"), line_amounts(lines))
 
 
-def line_amounts(lines: DataFrame, sign: int = 1) -> DataFrame:
+def line_amounts(lines: DataFrame, sign: int = 1, by: tuple[str, ...] = ("order_id",)) -> DataFrame:
     """What ``lines`` (order_id, subtotal, overflow) add to each order's amount.
 
     ``amount`` is the sum of their subtotals, ``unfit`` the number of lines
     whose amount does not fit, ``lines`` their number.  Such rows can be added
     up: with ``sign`` -1 they take lines away that changed or went.
     """
-    return lines.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+    return lines.filter(F.col("order_id").isNotNull()).groupBy(*by).agg(
         (F.sum("subtotal") * sign).cast("decimal(38,2)").alias("amount"),
         (F.count_if("overflow") * sign).alias("unfit"),
         (F.count(F.lit(1)) * sign).alias("lines"))
@@ -103,6 +104,19 @@ def added_amounts(amounts: DataFrame) -> DataFrame:
         F.sum("lines").alias("lines"))
 
 
+def dealt_amounts(lines: DataFrame, parts: int | None) -> DataFrame:
+    """:func:`line_amounts` of lines with ids, dealt into ``parts`` if there are many.
+
+    Lines are added up within runs of ids first, so no task holds all lines of
+    an order of very many.
+    """
+    if parts is None:
+        return line_amounts(lines)
+    by = ("order_id", "_run")
+    runs = lines.filter(F.col("order_id").isNotNull()).withColumn("_run", run_of("order_detail_id"))
+    return added_amounts(dealt(line_amounts(dealt(runs, parts, *by), by=by), parts, "order_id"))
+
+
 def orders_with_amounts(food_order: DataFrame, amounts: DataFrame) -> DataFrame:
     """:func:`orders_with_totals` from one row of amounts per order."""
     return with_amounts(distinct_rows(food_order, "food_order"), amounts)

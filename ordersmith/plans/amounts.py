@@ -29,11 +29,12 @@ def write_refreshed(tables: Tables, folder: str) -> Tables:
     lines = pricing.reprice(tables.rows("order_line"), tables.menu_item)
     paths["order_line"] = write_table(lines.select(*pricing.LINE_COLUMNS), folder, "order_line")
     stored = read_table(spark, folder, "order_line")
-    amounts = pricing.line_amounts(
-        stored.filter("subtotal is not null").select("order_id", "subtotal", F.lit(False).alias(
-            "overflow")).unionByName(
-            pricing.reprice(stored.filter("subtotal is null"), tables.menu_item).select(
-                "order_id", "subtotal", "overflow")))
+    columns = ("order_detail_id", "order_id", "subtotal", "overflow")
+    amounts = pricing.dealt_amounts(
+        stored.filter("subtotal is not null").withColumn("overflow", F.lit(False)).select(
+            *columns).unionByName(
+            pricing.reprice(stored.filter("subtotal is null"), tables.menu_item).select(*columns)),
+        tables.parts())
     orders = pricing.with_amounts(tables.rows("food_order"), amounts)
     paths["food_order"] = write_table(orders.select(*pricing.ORDER_COLUMNS), folder, "food_order")
     publish(spark, folder, list(STORED_TABLES), paths)

@@ -16,14 +16,19 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ordersmith.operators.dedup import distinct_rows
-from ordersmith.schema import LOG_SCHEMAS, STORED_SCHEMAS, STORED_TABLES
+from ordersmith.operators.layout import dealt, part_count
+from ordersmith.schema import (
+    COPIED_TABLES, LOG_SCHEMAS, PRIMARY_KEY, STORED_SCHEMAS, STORED_TABLES,
+)
 
 MANIFEST = "_manifest"
 
@@ -39,7 +44,8 @@ class Tables:
     ``paths`` records, for tables still exactly as read, where they are
     stored (one or more folders per table); replacing a table drops its
     entry.  ``single`` names the tables known to hold one copy of every row,
-    so that no later step looks for copies again.
+    so that no later step looks for copies again.  ``parts`` says into how many
+    parts orders and lines are dealt, None where Spark chooses.
     """
 
     restaurant: DataFrame
@@ -50,6 +56,7 @@ class Tables:
     payment: DataFrame
     paths: tuple = ()
     single: frozenset[str] = frozenset()
+    parts: Callable[[], int | None] = lambda: None
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -62,7 +69,11 @@ class Tables:
 
     def rows(self, name: str) -> DataFrame:
         """One copy of every row of a table."""
-        return self.get(name) if name in self.single else distinct_rows(self.get(name), name)
+        df = self.get(name)
+        if name in self.single or name not in COPIED_TABLES:
+            return df
+        parts = self.parts()
+        return distinct_rows(df if parts is None else dealt(df, parts, PRIMARY_KEY[name]), name)
 
     def stored_path(self, name: str) -> tuple[str, ...] | None:
         return dict(self.paths).get(name)
@@ -117,9 +128,10 @@ def read_tables(spark: SparkSession, folder: str) -> Tables:
     elsewhere are found.
     """
     paths = manifest_paths(spark, folder) or {n: (table_path(folder, n),) for n in STORED_TABLES}
+    tables = {n: read_paths(spark, paths.get(n, ()), n) for n in STORED_TABLES}
     return Tables(
-        **{n: read_paths(spark, paths.get(n, ()), n) for n in STORED_TABLES},
-        paths=tuple((n, paths.get(n, ())) for n in STORED_TABLES),
+        **tables, paths=tuple((n, paths.get(n, ())) for n in STORED_TABLES),
+        parts=cache(lambda: part_count(tables["order_line"])),
     )
 
 
