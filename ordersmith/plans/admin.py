@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.functions import first_reason, money_overflows, text_key, too_long
+from ordersmith.operators.dedup import distinct_rows
 from ordersmith.operators.ids import assign_ids, max_id
 from ordersmith.plans.common import JobResult, rejected_requests, write_result
 from ordersmith.schema import COPIED_TABLES, LENGTH_LIMITS, MONEY, PRIMARY_KEY
@@ -299,7 +300,9 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
     def del_req(target):
         return deletes.filter(F.col("_tgt") == target).select("seq", "key_id")
 
-    lines, orders = tables.rows("order_line"), tables.rows("food_order")
+    # Only keys that the log names are grouped; latest times need no search for copies.
+    asked_orders = del_req("food_order").select(F.col("key_id").alias("order_id"))
+    asked_diners = del_req("diner").select(F.col("key_id").alias("customer_id"))
 
     # Payments: never blocked.
     pay_keys = _keys(tables.payment.select(F.col("payment_id").alias("key_id")),
@@ -308,19 +311,21 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
 
     # Orders: blocked until their last payment is deleted.
     order_block = _last_removal(
-        tables.payment.select(F.col("order_id").alias("_parent"),
-                              F.col("payment_id").alias("_child_key")),
+        tables.payment.join(asked_orders, "order_id", "left_semi").select(
+            F.col("order_id").alias("_parent"), F.col("payment_id").alias("_child_key")),
         pay_deleted.select(F.col("key_id").alias("_child_key"),
                            F.col("deleted_at").alias("_removed_at")))
-    order_keys = _keys(orders.select(F.col("order_id").alias("key_id")), F.lit(BEFORE_LOG),
-                       order_block)
+    order_keys = _keys(
+        distinct_rows(tables.food_order.join(asked_orders, "order_id", "left_semi"), "food_order")
+        .select(F.col("order_id").alias("key_id")), F.lit(BEFORE_LOG), order_block)
     order_deleted = _first_delete(del_req("food_order"), order_keys).transform(materialized)
     order_removal = order_deleted.select(F.col("key_id").alias("_child_key"),
                                          F.col("deleted_at").alias("_removed_at"))
 
     # Stored items: blocked until every line naming them left with its order.
     item_block = _last_removal(
-        lines.select(F.col("item_id").alias("_parent"), F.col("order_id").alias("_child_key")),
+        tables.order_line.select(F.col("item_id").alias("_parent"),
+                                 F.col("order_id").alias("_child_key")),
         order_removal).transform(materialized)
 
     # Restaurants: blocked until their stored items are unblocked.
@@ -366,15 +371,18 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
 
     # Diners: blocked until their last order is deleted.
     diner_block = _last_removal(
-        orders.select(F.col("customer_id").alias("_parent"), F.col("order_id").alias("_child_key")),
+        tables.food_order.join(asked_diners, "customer_id", "left_semi").select(
+            F.col("customer_id").alias("_parent"), F.col("order_id").alias("_child_key")),
         order_removal)
     diner_keys = _keys(tables.diner.select(F.col("customer_id").alias("key_id")),
                        F.lit(BEFORE_LOG), diner_block)
     diner_deleted = _first_delete(del_req("diner"), diner_keys).transform(materialized)
 
     # Removed rows per successful delete.
-    line_counts = (lines.filter(F.col("order_id").isNotNull()).groupBy("order_id")
-                   .agg(F.count("order_detail_id").alias("_deps"))
+    order_gone = order_deleted.select(F.col("key_id").alias("order_id"))
+    gone_lines = distinct_rows(tables.order_line.join(order_gone, "order_id", "left_semi"),
+                               "order_line").transform(materialized)
+    line_counts = (gone_lines.groupBy("order_id").agg(F.count("order_detail_id").alias("_deps"))
                    .withColumnRenamed("order_id", "key_id"))
     swept_items = (
         item_ids.join(item_deleted.select("key_id", F.lit(True).alias("_gone")), "key_id", "left")
@@ -435,17 +443,16 @@ def apply_admin_changes(tables: Tables, log: DataFrame) -> JobResult:
         .join(gone(item_deleted, "item_id"), "item_id", "left_anti")
         .join(restaurant_gone, "restaurant_id", "left_anti")
     )
-    order_gone = gone(order_deleted, "order_id")
     new = tables.with_tables(
         single=COPIED_TABLES,
         restaurant=restaurants,
         menu_item=items,
         diner=tables.diner.join(gone(diner_deleted, "customer_id"), "customer_id", "left_anti"),
-        food_order=orders.join(order_gone, "order_id", "left_anti"),
-        order_line=lines.join(order_gone, "order_id", "left_anti"),
+        food_order=tables.rows("food_order").join(order_gone, "order_id", "left_anti"),
+        order_line=tables.rows("order_line").join(order_gone, "order_id", "left_anti"),
         payment=tables.payment.join(gone(pay_deleted, "payment_id"), "payment_id", "left_anti"),
     )
-    lines_removed = lines.join(order_gone, "order_id", "left_semi").limit(1).count() > 0
+    lines_removed = gone_lines.limit(1).count() > 0
     rejected = rejected_requests(log, outcomes.filter(F.col("outcome") == "rejected"))
     return JobResult(outcomes, rejected, new, refresh=lines_removed)
 

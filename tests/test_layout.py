@@ -37,3 +37,33 @@ def test_line_changes_of_large_tables(spark, odd, tmp_path, large):
     final = read_tables(spark, f"{resumable.finished_folder(spark, str(tmp_path))}/tables")
     again = refresh_amounts(seed_tables(spark).with_tables(**dict(final.items()))).tables
     assert as_rows(final.food_order.collect()) == as_rows(again.food_order.collect())
+
+
+def test_back_office_log_on_large_tables(spark, odd, monkeypatch):
+    def run():
+        result = admin.apply_admin_changes(read_tables(spark, odd), read_log(spark, odd, "admin_change"))
+        return [as_rows(df.collect()) for df in (
+            result.outcomes, *(df for _, df in result.final_tables().items()))]
+
+    plain = run()
+    monkeypatch.setattr(layout, "LARGE_ROWS", 0)
+    monkeypatch.setattr(layout, "PART_ROWS", 200)
+    assert run() == plain
+
+
+def test_back_office_log_groups_only_the_rows_it_names(spark, monkeypatch):
+    searched = {}
+
+    def search(df, table):
+        searched[table] = df.count()
+        return distinct_rows(df, table)
+
+    monkeypatch.setattr(admin, "distinct_rows", search)
+    t = seed_tables(spark)
+    t = t.with_tables(payment=t.payment.filter("order_id <> 2"),
+                      order_line=t.order_line.unionByName(t.order_line))
+    changes = log(spark, "admin_change", [
+        (1, "delete", "food_order", 2, None, None, None, None, None, None, AS_OF)])
+    result = admin.apply_admin_changes(t, changes)
+    assert [(r.outcome, r.removed_rows) for r in result.outcomes.collect()] == [("deleted", 3)]
+    assert searched == {"food_order": 1, "order_line": 4}
