@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersmith.functions import label_in, line_amount, to_money
-from ordersmith.operators.dedup import distinct_rows
+from ordersmith.operators.layout import dealt, run_of
 from ordersmith.schema import MONEY
 from ordersmith.sources.snapshot import (
     Tables, new_work_folder, read_tables, table_path, write_table,
@@ -22,22 +22,29 @@ def restaurant_payouts(tables: Tables) -> DataFrame:
     lines above zero only.  Shares are rounded down to the cent; the cents left
     go one each to those that lost most by it, then to the lower restaurant_id.
     A payment whose order has no such line stays whole, with a NULL restaurant.
-    Lines are summed per order and restaurant before they meet payments, so
-    an order of very many lines costs no task more.
+    Lines are summed per order and restaurant, within runs of ids first, before
+    they meet payments, so an order of very many lines costs no task more.
 
     Returns payment_id, order_id, restaurant_id, share and payment_date.
     """
     items = tables.menu_item.filter("restaurant_id is not null").select(
         "item_id", "restaurant_id", "price")
-    parts = (
-        distinct_rows(tables.order_line, "order_line").join(items, "item_id")
-        .withColumn("cost", to_money(line_amount("quantity", "price")))
-        .filter("cost > 0 and order_id is not null")
-        .groupBy("order_id", "restaurant_id").agg((F.sum("cost") * 100).cast(WHOLE).alias("part"))
+    count = tables.parts()
+    runs = tables.order_line.filter("order_id is not null").withColumn(
+        "run", run_of("order_detail_id"))
+    costs = (
+        dealt(runs, count, "order_id", "run")
+        .dropDuplicates(["order_id", "run", "order_detail_id"]).join(items, "item_id")
+        .withColumn("cost", to_money(line_amount("quantity", "price"))).filter("cost > 0")
+        .groupBy("order_id", "run", "restaurant_id").agg(F.sum("cost").alias("cost"))
     )
-    paid = tables.payment.filter(
+    parts = dealt(costs, count, "order_id").groupBy("order_id", "restaurant_id").agg(
+        (F.sum("cost") * 100).cast(WHOLE).alias("part"))
+    completed = tables.payment.filter(
         label_in("payment_status", ["completed"]) & F.col("amount").isNotNull())
-    each = Window.partitionBy("payment_id")
+    paid = dealt(completed.filter("order_id is not null"), count, "order_id")
+    # A payment has one order; naming it keeps its rows where they met the order's.
+    each = Window.partitionBy("order_id", "payment_id")
     product = (F.col("amount") * 100).cast(WHOLE) * F.col("part")
     split = (
         paid.join(parts, "order_id", "left")
@@ -52,7 +59,9 @@ def restaurant_payouts(tables: Tables) -> DataFrame:
     return split.select(
         "payment_id", "order_id", "restaurant_id",
         F.coalesce((cents.cast("decimal(18,0)") / 100).cast(MONEY), "amount").alias("share"),
-        "payment_date")
+        "payment_date").unionByName(completed.filter("order_id is null").select(
+            "payment_id", "order_id", F.lit(None).cast("long").alias("restaurant_id"),
+            F.col("amount").alias("share"), "payment_date"))
 
 
 def run_restaurant_payouts(spark: SparkSession, data_dir: str, out_dir: str | None = None

@@ -67,3 +67,11 @@ def test_back_office_log_groups_only_the_rows_it_names(spark, monkeypatch):
     result = admin.apply_admin_changes(t, changes)
     assert [(r.outcome, r.removed_rows) for r in result.outcomes.collect()] == [("deleted", 3)]
     assert searched == {"food_order": 1, "order_line": 4}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_payouts_of_large_tables(spark, request, folder, large):
+    d = request.getfixturevalue(folder)
+    assert "REPARTITION_BY_NUM" in plan_text(payouts.restaurant_payouts(read_tables(spark, d)))
+    assert assert_same_rows(payouts.run_restaurant_payouts(spark, d),
+                            payouts.RESTAURANT_PAYOUTS_SQL, d) > 0
